@@ -49,7 +49,7 @@ def reject_reason(payload: Column, parsed: Column) -> Column:
     )
 
 
-def _datasets_with_points(parsed: Column) -> Column:
+def datasets_with_points(parsed: Column) -> Column:
     """All datasets of all buckets, in order, keeping those with at least one point."""
     buckets = F.coalesce(parsed["bucket"], F.array().cast(T.ArrayType(PAYLOAD_BUCKET)))
     no_datasets = F.array().cast(T.ArrayType(PAYLOAD_DATASET))
@@ -57,29 +57,32 @@ def _datasets_with_points(parsed: Column) -> Column:
     return F.filter(datasets, lambda d: F.coalesce(F.size(d["point"]) > 0, F.lit(False)))
 
 
-def _first_value(dataset: Column) -> Column:
+def first_value(dataset: Column) -> Column:
     """The first value entry of the first point; NULL when either list is missing or empty."""
     return F.get(F.get(dataset["point"], 0)["value"], 0)
 
 
 def metric_value(dataset: Column, metric: Column) -> Column:
     """A dataset's value for its metric, as extracted: rounded fpVal or intVal, 0 when missing."""
-    first = _first_value(dataset)
+    first = first_value(dataset)
     fp = F.round(F.coalesce(first["fpVal"], F.lit(0.0)), 1)
     iv = F.coalesce(first["intVal"], F.lit(0)).cast("double")
     return F.when(metric.isin("calories", "distance"), fp).when(metric.isin("steps", "active_minutes"), iv)
 
 
+def _is_metric(metric: str):
+    """Predicate over a dataset: does its source id name ``metric``? (missing id counts as '')."""
+    return lambda d: metric_of(F.coalesce(d["dataSourceId"], F.lit(""))) == F.lit(metric)
+
+
 def extract_metric_columns(parsed: Column) -> list[Column]:
     """The four daily metric columns of a parsed body; metrics never set are NULL."""
-    with_points = _datasets_with_points(parsed)
+    with_points = datasets_with_points(parsed)
     out = []
     for metric, (column, whole) in params.METRIC_COLUMN.items():
-        matches = F.filter(
-            with_points, lambda d, m=metric: metric_of(F.coalesce(d["dataSourceId"], F.lit(""))) == m
-        )
+        matches = F.filter(with_points, _is_metric(metric))
         last = F.try_element_at(matches, F.lit(-1))
-        first = _first_value(last)
+        first = first_value(last)
         if whole:
             value = F.coalesce(first["intVal"], F.lit(0)).cast("bigint")
         else:

@@ -8,10 +8,26 @@ table as written.
 
 from __future__ import annotations
 
+import datetime as dt
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from burnline import params
-from burnline.plans import activity, supply
+from burnline.functions.dates import check_range, lookback_window
+from burnline.operators.upsert import (
+    create_daily_table,
+    months_between,
+    months_of,
+    ntz_literal,
+    read_daily_table,
+    upsert_daily_table,
+    write_daily_table,
+)
+from burnline.plans import activity, loads, supply
+from burnline.schemas import DAILY_COLUMNS, METRIC_COLUMNS
+from burnline.session import run_folder
 from burnline.sources.tables import read_table
 
 
@@ -141,3 +157,193 @@ def activity_gap_days(spark: SparkSession, base_dir: str) -> DataFrame:
 def calorie_quantiles_approx(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate 10th, 50th and 90th percentile of daily calories per user."""
     return activity.calorie_quantiles_approx(staged_activity(spark, base_dir))
+
+
+# Loads. Jobs that maintain the stored daily table copy it from ``base_dir`` into a working table
+# under the shared checkpoint folder (partitioned by month), apply the load there and return the
+# table as written. The default clock values describe one reproducible run over the landed data:
+# the full load runs after the last stored day, the scheduled refresh on an ordinary morning.
+
+AS_OF_NOW = dt.datetime(2026, 3, 1, 5, 0, 0)  # UTC wall time, 06:00 in Copenhagen
+REFRESH_TODAY = dt.date(2025, 11, 20)
+REFRESH_NOW = dt.datetime(2025, 11, 20, 5, 0, 0)
+BACKFILL_START, BACKFILL_END = dt.date(2025, 1, 1), dt.date(2025, 1, 31)
+POINTS_START, POINTS_END = dt.date(2025, 2, 1), dt.date(2025, 2, 28)
+FRESHNESS_MAX_AGE_HOURS = 72.0
+
+log = logging.getLogger(__name__)
+
+
+def responses(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_table(spark, base_dir, "activity_responses")
+
+
+def extract_daily_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The four daily metrics of every valid landed response."""
+    return loads.extract_daily_metrics(responses(spark, base_dir))
+
+
+def rejected_payloads(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Landed responses that are not valid JSON or carry mistyped numbers."""
+    return loads.rejected_payloads(responses(spark, base_dir))
+
+
+def payload_dataset_values(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every dataset with points of every valid response, with its metric and value."""
+    return loads.payload_dataset_values(responses(spark, base_dir))
+
+
+def latest_response_per_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The newest valid response per (user, day, family): the batch for loads."""
+    return loads.latest_response_per_day(responses(spark, base_dir))
+
+
+def late_correction_days(spark: SparkSession, base_dir: str, days: int = params.LOOKBACK_DAYS) -> DataFrame:
+    """Valid responses fetched too late for the scheduled lookback window."""
+    return loads.late_correction_days(responses(spark, base_dir), days)
+
+
+def empty_response_erasures(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Newest empty responses that would erase stored values on the next upsert."""
+    return loads.empty_response_erasures(
+        loads.latest_response_per_day(responses(spark, base_dir)), staged_activity(spark, base_dir)
+    )
+
+
+def working_daily_table(spark: SparkSession, base_dir: str, label: str) -> str:
+    """Copy the stored daily table of ``base_dir`` into a fresh month-partitioned working table."""
+    path = run_folder(spark, label)
+    write_daily_table(staged_activity(spark, base_dir), path, whole=True)
+    return path
+
+
+def activity_initial_load(spark: SparkSession, base_dir: str, now: dt.datetime = AS_OF_NOW) -> DataFrame:
+    """Create the daily table from all landed responses, every row stamped with ``now``."""
+    path = run_folder(spark, "initial-load")
+    batch = loads.stamped_batch(loads.latest_response_per_day(responses(spark, base_dir)), ntz_literal(now))
+    create_daily_table(spark, path, batch)
+    return read_daily_table(spark, path).select(*DAILY_COLUMNS)
+
+
+def activity_merge_upsert(spark: SparkSession, base_dir: str, now: dt.datetime = AS_OF_NOW) -> DataFrame:
+    """Upsert the newest response of every key into the stored daily table."""
+    path = working_daily_table(spark, base_dir, "merge")
+    resp = responses(spark, base_dir)
+    batch = loads.stamped_batch(loads.latest_response_per_day(resp), ntz_literal(now))
+    affected = upsert_daily_table(spark, path, batch, F.col("_b_ingested_at"), months=months_of(resp))
+    log.info("activity_merge_upsert: %d rows updated or inserted into %s", affected, path)
+    return read_daily_table(spark, path).select(*DAILY_COLUMNS)
+
+
+def refresh_window(
+    spark: SparkSession,
+    table_path: str,
+    landed: DataFrame,
+    start: dt.date,
+    end: dt.date,
+    now: dt.datetime,
+    quarantine_path: str | None = None,
+) -> int:
+    """Upsert the newest valid responses of local days [start, end] fetched by ``now``.
+
+    Invalid responses of the window go to ``quarantine_path`` (appended). Returns the number of
+    stored rows updated plus inserted. Keys without a landed response are left untouched.
+    """
+    now_col = ntz_literal(now)
+    window = loads.responses_in_window(landed, start, end, now_col)
+    if quarantine_path:
+        loads.rejected_payloads(window).write.mode("append").parquet(quarantine_path)
+    batch = loads.stamped_batch(loads.latest_response_per_day(window), now_col)
+    return upsert_daily_table(
+        spark, table_path, batch, F.col("_b_ingested_at"), months=months_between(start, end)
+    )
+
+
+def lookback_refresh(
+    spark: SparkSession,
+    base_dir: str,
+    today: dt.date = REFRESH_TODAY,
+    now: dt.datetime = REFRESH_NOW,
+    days: int = params.LOOKBACK_DAYS,
+) -> DataFrame:
+    """The scheduled load: re-read the last ``days`` full local days before ``today``."""
+    start, end = lookback_window(today, days)
+    path = working_daily_table(spark, base_dir, "lookback")
+    affected = refresh_window(
+        spark, path, responses(spark, base_dir), start, end, now, quarantine_path=f"{path}-rejects"
+    )
+    log.info("lookback_refresh %s..%s: %d rows updated or inserted", start, end, affected)
+    return read_daily_table(spark, path).select(*DAILY_COLUMNS)
+
+
+def range_backfill(
+    spark: SparkSession,
+    base_dir: str,
+    start: dt.date | None = BACKFILL_START,
+    end: dt.date | None = BACKFILL_END,
+    now: dt.datetime = AS_OF_NOW,
+) -> DataFrame:
+    """Backfill an explicit inclusive range of local days; the range is checked before reading."""
+    start, end = check_range(start, end)
+    path = working_daily_table(spark, base_dir, "backfill")
+    affected = refresh_window(
+        spark, path, responses(spark, base_dir), start, end, now, quarantine_path=f"{path}-rejects"
+    )
+    log.info("range_backfill %s..%s: %d rows updated or inserted", start, end, affected)
+    return read_daily_table(spark, path).select(*DAILY_COLUMNS)
+
+
+def points(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_table(spark, base_dir, "activity_points")
+
+
+def local_day_rollup(spark: SparkSession, base_dir: str, tz: str = params.LOCAL_TZ) -> DataFrame:
+    """Daily metric totals per user, family and local day from raw device points."""
+    return loads.local_day_rollup(points(spark, base_dir), tz).select(
+        "user_id", "source_family", "activity_date", *METRIC_COLUMNS
+    )
+
+
+def points_refresh_upsert(
+    spark: SparkSession,
+    base_dir: str,
+    start: dt.date | None = POINTS_START,
+    end: dt.date | None = POINTS_END,
+    now: dt.datetime = AS_OF_NOW,
+) -> DataFrame:
+    """Roll raw points up to local days of [start, end] and upsert those days.
+
+    A point without a device family rolls up into a day without one; such a row can never match
+    a stored key and is inserted as a new row.
+    """
+    start, end = check_range(start, end)
+    path = working_daily_table(spark, base_dir, "points-refresh")
+    rollup = loads.local_day_rollup(loads.points_in_days(points(spark, base_dir), start, end))
+    batch = loads.rounded_rollup(rollup).withColumn("ingested_at", ntz_literal(now))
+    affected = upsert_daily_table(
+        spark,
+        path,
+        batch,
+        F.col("_b_ingested_at"),
+        months=months_between(start, end),
+        fail_on_null_key=False,
+    )
+    log.info("points_refresh_upsert %s..%s: %d rows updated or inserted", start, end, affected)
+    return read_daily_table(spark, path).select(*DAILY_COLUMNS)
+
+
+def rollup_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored days that disagree with, or are missing from, the totals of raw points."""
+    return loads.rollup_reconciliation(
+        loads.local_day_rollup(points(spark, base_dir)), staged_activity(spark, base_dir)
+    )
+
+
+def source_freshness(
+    spark: SparkSession,
+    base_dir: str,
+    now: dt.datetime = AS_OF_NOW,
+    max_age_hours: float = FRESHNESS_MAX_AGE_HOURS,
+) -> DataFrame:
+    """Latest write per user and family, flagged stale when older than the allowed age."""
+    return activity.source_freshness(staged_activity(spark, base_dir), now, max_age_hours)
