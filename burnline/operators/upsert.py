@@ -125,6 +125,7 @@ def read_daily_table(spark: SparkSession, path: str, months: Sequence[str] | Non
 
 
 def daily_table_exists(spark: SparkSession, path: str) -> bool:
+    """True when a stored table is present at ``path``."""
     try:
         spark.read.schema(STORED_SCHEMA).parquet(path).schema
         return True

@@ -25,10 +25,13 @@ from burnline.operators.upsert import (
     upsert_daily_table,
     write_daily_table,
 )
-from burnline.plans import activity, loads, supply
-from burnline.schemas import DAILY_COLUMNS, METRIC_COLUMNS
+from burnline.plans import activity, loads, quality, supply
+from burnline.schemas import DAILY_COLUMNS, FOOD_BALANCE, METRIC_COLUMNS
 from burnline.session import run_folder
-from burnline.sources.tables import read_table
+from burnline.sources import csv_chunks
+from burnline.sources.tables import read_table, replace_table
+from burnline.streaming.points import read_rollup_table, start_points_rollup
+from burnline.streaming.responses import start_response_upsert
 
 
 # World side.
@@ -347,3 +350,164 @@ def source_freshness(
 ) -> DataFrame:
     """Latest write per user and family, flagged stale when older than the allowed age."""
     return activity.source_freshness(staged_activity(spark, base_dir), now, max_age_hours)
+
+
+# Bulk CSV load of the supply statistics.
+
+
+def supply_csv_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_table(spark, base_dir, "fbs_chunk_lines")
+
+
+def supply_csv_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load every matching CSV chunk into the typed raw supply table, replacing it."""
+    folder = run_folder(spark, "supply-csv")
+    table_path, rejects_path = f"{folder}/food_balance", f"{folder}/food_balance_rejects"
+    csv_chunks.load_supply_csv(supply_csv_lines(spark, base_dir), table_path, rejects_path)
+    return spark.read.schema(FOOD_BALANCE).parquet(table_path)
+
+
+def supply_csv_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Data lines of matching CSV chunks that the bulk load rejects."""
+    return csv_chunks.supply_csv_rejects(supply_csv_lines(spark, base_dir))
+
+
+# Data tests.
+
+
+def check_supply_not_null(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.check_supply_not_null(staged_supply(spark, base_dir))
+
+
+def check_supply_accepted_codes(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.check_supply_accepted_codes(staged_supply(spark, base_dir))
+
+
+def check_activity_key_unique(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.check_activity_key_unique(staged_activity(spark, base_dir))
+
+
+def check_country_year_unique(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.check_country_year_unique(country_years(spark, base_dir))
+
+
+def check_supply_fact_unique(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.check_supply_fact_unique(world_supply_fact(spark, base_dir))
+
+
+def check_class_accepted(
+    spark: SparkSession, base_dir: str, min_count: int = params.MIN_COVERAGE, factor: float = params.CLASS_FACTOR
+) -> DataFrame:
+    return quality.check_class_accepted(personal_vs_world(spark, base_dir, min_count, factor))
+
+
+def check_match_not_null(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.check_match_not_null(nearest_country_match(spark, base_dir))
+
+
+def check_range_exceeds(
+    spark: SparkSession, base_dir: str, min_count: int = params.MIN_COVERAGE, factor: float = params.CLASS_FACTOR
+) -> DataFrame:
+    cy = country_years(spark, base_dir)
+    fact = activity.personal_vs_world(
+        staged_activity(spark, base_dir), cy, supply.world_baseline(cy, min_count), factor
+    )
+    return quality.check_range_exceeds(fact, supply.world_supply_fact(cy))
+
+
+def model_relations(
+    spark: SparkSession, base_dir: str, min_count: int = params.MIN_COVERAGE, factor: float = params.CLASS_FACTOR
+) -> dict[str, DataFrame]:
+    """The staged, intermediate and fact relations of the model, built once and shared."""
+    staged = staged_supply(spark, base_dir)
+    daily = staged_activity(spark, base_dir)
+    cy = supply.country_year_supply(staged, read_table(spark, base_dir, "area_exclusions"))
+    baseline = supply.world_baseline(cy, min_count)
+    return {
+        "staged_supply": staged,
+        "staged_activity": daily,
+        "country_year": cy,
+        "nearest_match": activity.nearest_country_match(daily, cy),
+        "baseline": baseline,
+        "supply_fact": supply.world_supply_fact(cy),
+        "daily_fact": activity.personal_vs_world(daily, cy, baseline, factor),
+    }
+
+
+def model_test_suite(
+    spark: SparkSession, base_dir: str, min_count: int = params.MIN_COVERAGE, factor: float = params.CLASS_FACTOR
+) -> DataFrame:
+    """All twenty-five declared data tests with their failing-row counts."""
+    return quality.model_test_suite(model_relations(spark, base_dir, min_count, factor))
+
+
+def marts_build(
+    spark: SparkSession, base_dir: str, min_count: int = params.MIN_COVERAGE, factor: float = params.CLASS_FACTOR
+) -> DataFrame:
+    """Build the model: write both fact tables, then run every declared test over them.
+
+    The country-year relation feeds the baseline, the matches and the world fact, so it is
+    written once (a small table) and read back by all three. The two facts are written as tables,
+    replacing earlier content, and the tests run over the tables as written. Returns the test
+    results with the row counts of the two published tables.
+    """
+    folder = run_folder(spark, "marts")
+    rel = model_relations(spark, base_dir, min_count, factor)
+    replace_table(rel["country_year"], f"{folder}/country_year")
+    cy = spark.read.parquet(f"{folder}/country_year")
+    daily = rel["staged_activity"]
+    baseline = supply.world_baseline(cy, min_count)
+    replace_table(supply.world_supply_fact(cy), f"{folder}/world_supply_fact")
+    replace_table(activity.personal_vs_world(daily, cy, baseline, factor), f"{folder}/personal_vs_world")
+    supply_fact = spark.read.parquet(f"{folder}/world_supply_fact")
+    daily_fact = spark.read.parquet(f"{folder}/personal_vs_world")
+    built = dict(rel)
+    built.update(
+        {
+            "country_year": cy,
+            "baseline": baseline,
+            "nearest_match": activity.nearest_country_match(daily, cy),
+            "supply_fact": supply_fact,
+            "daily_fact": daily_fact,
+        }
+    )
+    sizes = supply_fact.agg(F.count(F.lit(1)).alias("n")).select(
+        F.lit("world_supply_fact").alias("table_name"), "n"
+    ).unionByName(
+        daily_fact.agg(F.count(F.lit(1)).alias("n")).select(F.lit("personal_vs_world").alias("table_name"), "n")
+    )
+    suite = quality.model_test_suite(built)
+    table_of = {"supply_fact": "world_supply_fact", "daily_fact": "personal_vs_world"}
+    mapping = F.create_map(*[F.lit(x) for kv in table_of.items() for x in kv])
+    return suite.withColumn("table_name", mapping[F.col("relation")]).join(
+        F.broadcast(sizes.withColumnRenamed("n", "table_rows")), "table_name", "left"
+    ).drop("table_name")
+
+
+# Streaming loads. Each runs its stream over the files landed so far and stops; the same
+# functions in ``burnline.streaming`` run continuously with a processing-time trigger.
+
+
+def stream_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Incremental load of landed responses into the stored daily table, order-independent."""
+    path = working_daily_table(spark, base_dir, "stream-upsert")
+    query = start_response_upsert(
+        spark, base_dir, path, f"{path}-work", file_glob="activity_responses.parquet"
+    )
+    query.awaitTermination()
+    return read_daily_table(spark, path).select(*DAILY_COLUMNS)
+
+
+def stream_points_rollup(spark: SparkSession, base_dir: str, late_days: int = 30) -> DataFrame:
+    """Local-day totals maintained from the point stream, counting late points."""
+    folder = run_folder(spark, "stream-points")
+    query = start_points_rollup(
+        spark,
+        base_dir,
+        f"{folder}/rollup",
+        f"{folder}/checkpoint",
+        file_glob="activity_points.parquet",
+        late_days=late_days,
+    )
+    query.awaitTermination()
+    return read_rollup_table(spark, f"{folder}/rollup")
