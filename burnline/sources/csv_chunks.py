@@ -108,8 +108,7 @@ def read_landed_lines(spark: SparkSession, folder: str, pattern: str = params.SU
     export is chunked so that files stay small.
     """
     files = (
-        spark.read.option("wholetext", "true")
-        .text(folder)
+        spark.read.text(folder, wholetext=True)
         .select(F.col("_metadata.file_name").alias("file_name"), F.col("value"))
         .where(file_matches(F.col("file_name"), pattern))
     )

@@ -100,6 +100,7 @@ def start_points_rollup(
     late_days: int = 30,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
+    recursive: bool = False,
     tz: str = params.LOCAL_TZ,
 ) -> StreamingQuery:
     """Start maintaining day totals at ``table_path`` from point files landing in ``source_dir``."""
@@ -108,6 +109,8 @@ def start_points_rollup(
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if recursive:
+        reader = reader.option("recursiveFileLookup", "true")
     totals = rollup_stream(reader.parquet(source_dir), late_days, tz)
     ensure_rollup_table(spark, table_path)
 

@@ -119,6 +119,7 @@ def start_response_upsert(
     file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
+    recursive: bool = False,
 ) -> StreamingQuery:
     """Start the incremental load of landed response files in ``source_dir`` (Parquet).
 
@@ -131,6 +132,8 @@ def start_response_upsert(
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if recursive:
+        reader = reader.option("recursiveFileLookup", "true")
     stream = reader.parquet(source_dir)
     state_path, quarantine_path = f"{work_dir}/latest", f"{work_dir}/rejects"
     ensure_state_table(spark, state_path)
