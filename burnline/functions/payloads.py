@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from burnline import params
 from burnline.functions.columns import metric_of
+from burnline.operators.relational import with_column_once
 from burnline.schemas import PAYLOAD, PAYLOAD_BUCKET, PAYLOAD_DATASET
 
 # Strict JSON: reject single quotes and bare NaN/Infinity, which Spark accepts by default.
@@ -92,6 +93,6 @@ def extract_metric_columns(parsed: Column) -> list[Column]:
 
 
 def with_parsed(responses: DataFrame, payload_col: str = "payload") -> DataFrame:
-    """Add ``_parsed`` and ``reject_reason`` columns to landed responses."""
-    parsed = responses.withColumn("_parsed", parse_payload(F.col(payload_col)))
+    """Add ``_parsed`` and ``reject_reason`` columns to landed responses (each body parsed once)."""
+    parsed = with_column_once(responses, "_parsed", parse_payload(F.col(payload_col)))
     return parsed.withColumn("reject_reason", reject_reason(F.col(payload_col), F.col("_parsed")))

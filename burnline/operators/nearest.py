@@ -24,11 +24,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from burnline.functions.columns import nulls_last
-
 DEFAULT_ACCURACY = 10000
 
 
@@ -53,6 +51,11 @@ def _bucketize(df: DataFrame, col: str, bounds: list[float]) -> DataFrame:
     return bucketed.withColumn("_b", F.col("_bd").cast("int")).drop("_bd")
 
 
+def _q(name: str) -> str:
+    """A column name quoted for use inside a SQL expression."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def nearest_value_match(
     probes: DataFrame,
     probe_col: str,
@@ -70,22 +73,28 @@ def nearest_value_match(
     Among equally distant candidates the least ``tie_break`` columns win, in order and with NULL
     after every value, then the smaller candidate value. NaN values and NULLs take no part.
     Without candidates the result is empty.
+
+    Expressions are written as SQL text: each is parsed once inside Spark, which keeps the
+    building of this plan cheap for the driver however often a job calls it.
     """
     spark = probes.sparkSession
     n_buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     # 1. One representative per distinct candidate value; distinct probe values.
-    best_fields = [nulls_last(F.col(c)).alias(f"_tb{i}") for i, c in enumerate(tie_break)]
-    best_fields.append(F.struct(*[F.col(c) for c in carry]).alias("_row"))
-    cand_value = F.col(value_col).cast("double")
+    cand_value = f"CAST({_q(value_col)} AS DOUBLE)"
+    tb = [f"'_tb{i}', named_struct('is_null', {_q(c)} IS NULL, 'v', {_q(c)})" for i, c in enumerate(tie_break)]
+    carried_row = (
+        "named_struct(" + ", ".join(f"'{c}', {_q(c)}" for c in carry) + ")" if carry else "struct()"
+    )
+    best = "named_struct(" + ", ".join([*tb, f"'_row', {carried_row}"]) + ")"
     reps = (
-        candidates.where(cand_value.isNotNull() & ~F.isnan(cand_value))
-        .groupBy(cand_value.alias("_v"))
-        .agg(F.min(F.struct(*best_fields)).alias("_best"))
+        candidates.where(f"{cand_value} IS NOT NULL AND NOT isnan({cand_value})")
+        .groupBy(F.expr(cand_value).alias("_v"))
+        .agg(F.expr(f"min({best})").alias("_best"))
     )
-    probe_value = F.col(probe_col).cast("double")
-    probe_rows = probes.where(probe_value.isNotNull() & ~F.isnan(probe_value)).select(
-        probe_value.alias("_v")
+    probe_value = f"CAST({_q(probe_col)} AS DOUBLE)"
+    probe_rows = probes.where(f"{probe_value} IS NOT NULL AND NOT isnan({probe_value})").select(
+        F.expr(probe_value).alias("_v")
     )
 
     # 2. Quantile buckets over the probe rows (row-weighted, so hot values shrink their bucket).
@@ -96,65 +105,43 @@ def nearest_value_match(
 
     # 3. Carry the nearest candidates of the other buckets into each bucket.
     ext = cand_b.groupBy("_b").agg(
-        F.min(F.struct("_v", "_best")).alias("_lo"), F.max(F.struct("_v", "_best")).alias("_hi")
+        F.expr("min(struct(_v, _best))").alias("_lo"), F.expr("max(struct(_v, _best))").alias("_hi")
     )
-    ids = spark.range(n_b).select(F.col("id").cast("int").alias("_b"))
-    edges = ids.join(ext, "_b", "left")
-    before = Window.orderBy(F.col("_b").asc()).rowsBetween(Window.unboundedPreceding, -1)
-    after = Window.orderBy(F.col("_b").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    neighbours = edges.select(
+    edges = spark.range(n_b).selectExpr("CAST(id AS INT) AS _b").join(ext, "_b", "left")
+    carried = edges.selectExpr(
         "_b",
-        F.last("_hi", ignorenulls=True).over(before).alias("_prev"),
-        F.last("_lo", ignorenulls=True).over(after).alias("_next"),
-    )
-    carried = neighbours.select(
-        "_b",
-        F.explode(F.filter(F.array("_prev", "_next"), lambda c: c.isNotNull())).alias("_c"),
-    ).select("_b", F.col("_c._v").alias("_v"), F.col("_c._best").alias("_best"))
+        "last(_hi, true) OVER (ORDER BY _b ASC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS _prev",
+        "last(_lo, true) OVER (ORDER BY _b DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS _next",
+    ).selectExpr("_b", "inline(filter(array(_prev, _next), c -> c IS NOT NULL))", "false AS _probe")
 
     # 4. Sweep each bucket both ways; candidates sort before probes at equal values.
-    best_type = cand_b.schema["_best"].dataType
     rows = (
-        cand_b.select("_b", "_v", "_best", F.lit(False).alias("_probe"))
-        .unionByName(carried.withColumn("_probe", F.lit(False)))
-        .unionByName(
-            probe_b.select(
-                "_b", "_v", F.lit(None).cast(best_type).alias("_best"), F.lit(True).alias("_probe")
-            )
-        )
-    )
-    cand = F.when(~F.col("_probe"), F.struct("_v", "_best"))
-    up = (
-        Window.partitionBy("_b")
-        .orderBy(F.col("_v").asc(), F.col("_probe").asc())
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        cand_b.selectExpr("_b", "_v", "_best", "false AS _probe")
+        .unionByName(carried)
+        .unionByName(probe_b.selectExpr("_b", "_v", "true AS _probe"), allowMissingColumns=True)
     )
-    down = (
-        Window.partitionBy("_b")
-        .orderBy(F.col("_v").desc(), F.col("_probe").asc())
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    swept = rows.select(
+    cand = "CASE WHEN NOT _probe THEN struct(_v, _best) END"
+    frame = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
+    swept = rows.selectExpr(
         "_v",
         "_probe",
-        F.last(cand, ignorenulls=True).over(up).alias("_below"),
-        F.last(cand, ignorenulls=True).over(down).alias("_above"),
-    ).where(F.col("_probe"))
+        f"last({cand}, true) OVER (PARTITION BY _b ORDER BY _v ASC, _probe ASC {frame}) AS _below",
+        f"last({cand}, true) OVER (PARTITION BY _b ORDER BY _v DESC, _probe ASC {frame}) AS _above",
+    ).where("_probe")
 
     # 5. The better of predecessor and successor.
-    def ranked(c: Column) -> Column:
-        fields = [F.abs(F.col("_v") - c["_v"]).alias("distance")]
-        fields += [c["_best"][f"_tb{i}"].alias(f"_tb{i}") for i in range(len(tie_break))]
-        fields += [c["_v"].alias("_value"), c["_best"]["_row"].alias("_row")]
-        return F.when(c.isNotNull(), F.struct(*fields))
-
-    chosen = swept.select(
-        F.col("_v").alias(probe_col),
-        F.least(ranked(F.col("_below")), ranked(F.col("_above"))).alias("_m"),
-    ).where(F.col("_m").isNotNull())
-    return chosen.select(
-        probe_col,
-        F.col("_m.distance").alias("distance"),
-        F.col("_m._value").alias(value_col),
-        *[F.col(f"_m._row.{c}").alias(c) for c in carry],
+    def ranked(c: str) -> str:
+        fields = [f"'distance', abs(_v - {c}._v)"]
+        fields += [f"'_tb{i}', {c}._best._tb{i}" for i in range(len(tie_break))]
+        fields += [f"'_value', {c}._v", f"'_row', {c}._best._row"]
+        return f"CASE WHEN {c} IS NOT NULL THEN named_struct({', '.join(fields)}) END"
+
+    chosen = swept.selectExpr("_v", f"least({ranked('_below')}, {ranked('_above')}) AS _m").where(
+        "_m IS NOT NULL"
+    )
+    return chosen.selectExpr(
+        f"_v AS {_q(probe_col)}",
+        "_m.distance AS distance",
+        f"_m._value AS {_q(value_col)}",
+        *[f"_m._row.{_q(c)} AS {_q(c)}" for c in carry],
     )

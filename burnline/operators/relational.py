@@ -48,3 +48,15 @@ def explode_flags(df: DataFrame, flags: Mapping[str, Column], name: str = "flag"
     """One output row per (input row, flag name) whose condition holds, in a single pass."""
     tags = F.array(*[F.when(cond, F.lit(label)) for label, cond in flags.items()])
     return df.withColumn(name, F.explode(F.filter(tags, lambda t: t.isNotNull())))
+
+
+def with_column_once(df: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a column computed exactly once per row, however often later steps refer to it.
+
+    The optimizer pushes filters below projections and, while doing so, copies a projected
+    expression into every place the filter names it. For a parser (``from_json``, ``from_csv``)
+    referred to a dozen times that means parsing every row a dozen times. Emitting the value
+    from a one-element ``explode`` makes it the output of a generator, which filters cannot be
+    pushed beneath, so the parse runs once, inside the same scan stage.
+    """
+    return df.select("*", F.explode(F.array(value)).alias(name))

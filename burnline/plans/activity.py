@@ -33,7 +33,9 @@ MATCH_KEYS = ["user_id", "activity_date"]
 
 def stage_activity(raw: DataFrame) -> DataFrame:
     """Typed pass-through of the stored daily table: no filter, no deduplication."""
-    return raw.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in DAILY_ACTIVITY.fields])
+    return raw.selectExpr(
+        *[f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in DAILY_ACTIVITY.fields]
+    )
 
 
 def match_candidates(country_year: DataFrame) -> DataFrame:
@@ -41,12 +43,13 @@ def match_candidates(country_year: DataFrame) -> DataFrame:
     return country_year.where(F.col(KCAL).isNotNull()).select("country_name", "year", KCAL)
 
 
-def _value_matches(daily: DataFrame, country_year: DataFrame, buckets: int | None = None) -> DataFrame:
+def value_matches(daily: DataFrame, country_year: DataFrame, buckets: int | None = None) -> DataFrame:
     """The nearest candidate of every distinct calorie value in ``daily``.
 
     Matching runs once per distinct value, so a value held by many rows costs one match. Joining
     back is an equi-join on that value, which adaptive execution turns into a broadcast when the
-    value table is small at run time and splits when one value is hot.
+    value table is small at run time and splits when one value is hot. Jobs that need both the
+    per-key matches and the daily fact write this table once and pass it to both.
     """
     return nearest_value_match(
         daily.select(CALORIES),
@@ -72,14 +75,20 @@ def _match_order() -> F.Column:
 
 
 def nearest_country_match(
-    daily: DataFrame, country_year: DataFrame, keys: Sequence[str] = MATCH_KEYS, buckets: int | None = None
+    daily: DataFrame,
+    country_year: DataFrame,
+    keys: Sequence[str] = MATCH_KEYS,
+    buckets: int | None = None,
+    matches: DataFrame | None = None,
 ) -> DataFrame:
     """Nearest country-year of each (user, day) by |calories - kcal supply|, over all its rows.
 
     A key with two families or repeated rows takes the best pair over all of them. Zero calories
-    is a value like any other; days without calories get no row.
+    is a value like any other; days without calories get no row. ``matches`` is the result of
+    ``value_matches`` for the same inputs when it has been computed already.
     """
-    matches = _value_matches(daily, country_year, buckets)
+    if matches is None:
+        matches = value_matches(daily, country_year, buckets)
     rows = daily.where(F.col(CALORIES).isNotNull()).join(matches, CALORIES, "inner")
     best = rows.groupBy(*keys).agg(F.min(_match_order()).alias("m"))
     return best.select(
@@ -98,6 +107,7 @@ def personal_vs_world(
     factor: float = params.CLASS_FACTOR,
     keys: Sequence[str] = MATCH_KEYS,
     buckets: int | None = None,
+    matches: DataFrame | None = None,
 ) -> DataFrame:
     """The flagship fact: every stored day with its match, the world baseline and its class.
 
@@ -106,7 +116,9 @@ def personal_vs_world(
     an aggregate joined back; the one-row baseline is attached as a scalar subquery. An empty
     baseline empties the fact.
     """
-    matches = _value_matches(daily, country_year, buckets).withColumn("_m", _match_order())
+    if matches is None:
+        matches = value_matches(daily, country_year, buckets)
+    matches = matches.withColumn("_m", _match_order())
     rows = daily.join(matches.select(CALORIES, "_m"), CALORIES, "left")
     per_key = Window.partitionBy(*keys)
     best = F.min("_m").over(per_key)

@@ -178,7 +178,8 @@ log = logging.getLogger(__name__)
 
 
 def responses(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, "activity_responses")
+    """Landed responses; every body is parsed, so the scan is spread over the cluster's cores."""
+    return read_table(spark, base_dir, "activity_responses", spread=True)
 
 
 def extract_daily_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -356,7 +357,8 @@ def source_freshness(
 
 
 def supply_csv_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, "fbs_chunk_lines")
+    """Staged CSV lines; every line is parsed, so the scan is spread over the cluster's cores."""
+    return read_table(spark, base_dir, "fbs_chunk_lines", spread=True)
 
 
 def supply_csv_load(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -416,29 +418,51 @@ def check_range_exceeds(
 
 
 def model_relations(
-    spark: SparkSession, base_dir: str, min_count: int = params.MIN_COVERAGE, factor: float = params.CLASS_FACTOR
+    spark: SparkSession,
+    base_dir: str,
+    min_count: int = params.MIN_COVERAGE,
+    factor: float = params.CLASS_FACTOR,
+    folder: str | None = None,
 ) -> dict[str, DataFrame]:
-    """The staged, intermediate and fact relations of the model, built once and shared."""
+    """The staged, intermediate and fact relations of the model, built once and shared.
+
+    The country-year relation feeds the baseline, the matches and the world fact, and the matches
+    per calorie value feed both the per-key matches and the daily fact. With ``folder`` both are
+    written there once (small tables: one row per country-year and per distinct calorie value)
+    and every consumer reads them back, so the matching runs once however many tests read it.
+    """
     staged = staged_supply(spark, base_dir)
     daily = staged_activity(spark, base_dir)
     cy = supply.country_year_supply(staged, read_table(spark, base_dir, "area_exclusions"))
+    if folder:
+        replace_table(cy, f"{folder}/country_year")
+        cy = spark.read.parquet(f"{folder}/country_year")
+    matches = activity.value_matches(daily, cy)
+    if folder:
+        replace_table(matches, f"{folder}/value_matches")
+        matches = spark.read.parquet(f"{folder}/value_matches")
     baseline = supply.world_baseline(cy, min_count)
     return {
         "staged_supply": staged,
         "staged_activity": daily,
         "country_year": cy,
-        "nearest_match": activity.nearest_country_match(daily, cy),
+        "nearest_match": activity.nearest_country_match(daily, cy, matches=matches),
         "baseline": baseline,
         "supply_fact": supply.world_supply_fact(cy),
-        "daily_fact": activity.personal_vs_world(daily, cy, baseline, factor),
+        "daily_fact": activity.personal_vs_world(daily, cy, baseline, factor, matches=matches),
     }
 
 
 def model_test_suite(
     spark: SparkSession, base_dir: str, min_count: int = params.MIN_COVERAGE, factor: float = params.CLASS_FACTOR
 ) -> DataFrame:
-    """All twenty-five declared data tests with their failing-row counts."""
-    return quality.model_test_suite(model_relations(spark, base_dir, min_count, factor))
+    """All twenty-five declared data tests with their failing-row counts.
+
+    The shared intermediate tables are written to a fresh folder under the shared checkpoint
+    folder first, so the tests read them instead of recomputing the matching per test.
+    """
+    folder = run_folder(spark, "model-tests")
+    return quality.model_test_suite(model_relations(spark, base_dir, min_count, factor, folder))
 
 
 def marts_build(
@@ -446,31 +470,19 @@ def marts_build(
 ) -> DataFrame:
     """Build the model: write both fact tables, then run every declared test over them.
 
-    The country-year relation feeds the baseline, the matches and the world fact, so it is
-    written once (a small table) and read back by all three. The two facts are written as tables,
-    replacing earlier content, and the tests run over the tables as written. Returns the test
-    results with the row counts of the two published tables.
+    The country-year relation and the matches per calorie value are written once (small tables)
+    and read back by the baseline, the per-key matches and both facts. The two facts are written
+    as tables, replacing earlier content, and the tests run over the tables as written. Returns
+    the test results with the row counts of the two published tables.
     """
     folder = run_folder(spark, "marts")
-    rel = model_relations(spark, base_dir, min_count, factor)
-    replace_table(rel["country_year"], f"{folder}/country_year")
-    cy = spark.read.parquet(f"{folder}/country_year")
-    daily = rel["staged_activity"]
-    baseline = supply.world_baseline(cy, min_count)
-    replace_table(supply.world_supply_fact(cy), f"{folder}/world_supply_fact")
-    replace_table(activity.personal_vs_world(daily, cy, baseline, factor), f"{folder}/personal_vs_world")
+    rel = model_relations(spark, base_dir, min_count, factor, folder)
+    replace_table(rel["supply_fact"], f"{folder}/world_supply_fact")
+    replace_table(rel["daily_fact"], f"{folder}/personal_vs_world")
     supply_fact = spark.read.parquet(f"{folder}/world_supply_fact")
     daily_fact = spark.read.parquet(f"{folder}/personal_vs_world")
     built = dict(rel)
-    built.update(
-        {
-            "country_year": cy,
-            "baseline": baseline,
-            "nearest_match": activity.nearest_country_match(daily, cy),
-            "supply_fact": supply_fact,
-            "daily_fact": daily_fact,
-        }
-    )
+    built.update({"supply_fact": supply_fact, "daily_fact": daily_fact})
     sizes = supply_fact.agg(F.count(F.lit(1)).alias("n")).select(
         F.lit("world_supply_fact").alias("table_name"), "n"
     ).unionByName(

@@ -79,79 +79,103 @@ def check_range_exceeds(fact: DataFrame, supply_fact: DataFrame) -> DataFrame:
     ).where(F.col("personal_range_kcal") <= F.col("world_range_kcal"))
 
 
+# The declared tests: (relation, kind, columns, accepted values). Names follow the pattern
+# ``<kind>_<relation>_<columns joined by _>``.
+DECLARED_TESTS: list[tuple[str, str, tuple[str, ...], tuple[str, ...]]] = [
+    ("staged_supply", "not_null", ("area_code",), ()),
+    ("staged_supply", "not_null", ("area_name",), ()),
+    ("staged_supply", "not_null", ("element_code",), ()),
+    ("staged_supply", "not_null", ("year",), ()),
+    ("staged_supply", "accepted_values", ("item_code",), tuple(ACCEPTED_ITEM_CODES)),
+    ("staged_supply", "accepted_values", ("element_code",), tuple(ACCEPTED_ELEMENT_CODES)),
+    ("staged_activity", "not_null", ("activity_date",), ()),
+    ("staged_activity", "not_null", ("source_family",), ()),
+    ("staged_activity", "unique", ("user_id", "activity_date"), ()),
+    ("country_year", "not_null", ("area_code",), ()),
+    ("country_year", "not_null", ("country_name",), ()),
+    ("country_year", "not_null", ("year",), ()),
+    ("country_year", "unique_combination", ("area_code", "year"), ()),
+    ("nearest_match", "not_null", ("activity_date",), ()),
+    ("nearest_match", "not_null", ("closest_year",), ()),
+    ("nearest_match", "unique", ("user_id", "activity_date"), ()),
+    ("baseline", "not_null", ("baseline_year",), ()),
+    ("baseline", "not_null", ("world_avg_kcal_per_capita_per_day",), ()),
+    ("supply_fact", "not_null", ("country_name",), ()),
+    ("supply_fact", "not_null", ("year",), ()),
+    ("supply_fact", "unique_combination", ("country_name", "year"), ()),
+    ("daily_fact", "not_null", ("activity_date",), ()),
+    ("daily_fact", "unique", ("user_id", "activity_date"), ()),
+    ("daily_fact", "accepted_values", ("world_sustainability_class",), tuple(params.CLASS_LABELS)),
+    ("daily_fact", "range_exceeds", ("calories_burned_kcal", "kcal_per_capita_per_day"), ()),
+]
+
+
+def declared_test_name(relation: str, kind: str, columns: tuple[str, ...]) -> str:
+    return f"{kind}_{relation}_{'_'.join(columns)}"
+
+
+def _sql_text(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _row_sql(relation: str, kind: str, columns: tuple[str, ...], failures_sql: str) -> str:
+    """One result row as a SQL struct; the whole row is one expression parsed by Spark."""
+    return (
+        f"named_struct('test_name', {_sql_text(declared_test_name(relation, kind, columns))}, "
+        f"'relation', {_sql_text(relation)}, 'test_kind', {_sql_text(kind)}, "
+        f"'columns', {_sql_text(','.join(columns))}, 'failures', CAST({failures_sql} AS BIGINT))"
+    )
+
+
+def _row_tests(df: DataFrame, relation: str, tests: list[tuple[str, tuple[str, ...], tuple[str, ...]]]) -> DataFrame:
+    """All not-NULL and accepted-values tests of one relation in a single aggregate pass.
+
+    A not-NULL test fails once per NULL row; an accepted-values test fails once per distinct
+    value outside its list (NULL passes), as its violations are grouped by value.
+    """
+    rows = []
+    for kind, columns, accepted in tests:
+        col = f"`{columns[0]}`"
+        if kind == "not_null":
+            failures = f"count_if({col} IS NULL)"
+        else:
+            value = f"CAST({col} AS STRING)"
+            listed = ", ".join(_sql_text(v) for v in accepted)
+            failures = f"count(DISTINCT CASE WHEN {value} NOT IN ({listed}) THEN {value} END)"
+        rows.append(_row_sql(relation, kind, columns, failures))
+    return df.agg(F.expr(f"inline(array({', '.join(rows)}))"))
+
+
+def _count_test(violations: DataFrame, relation: str, kind: str, columns: tuple[str, ...]) -> DataFrame:
+    return violations.agg(F.expr(f"inline(array({_row_sql(relation, kind, columns, 'count(1)')}))"))
+
+
 def model_test_suite(relations: Mapping[str, DataFrame]) -> DataFrame:
     """Run the twenty-five declared tests; one row per test with its failing-row count.
 
     ``relations`` holds ``staged_supply``, ``staged_activity``, ``country_year``,
-    ``nearest_match``, ``baseline``, ``supply_fact`` and ``daily_fact``. The tests form one query
-    whose aggregates share the scans and shuffles of the relations they read.
+    ``nearest_match``, ``baseline``, ``supply_fact`` and ``daily_fact``. Tests that look at rows
+    one at a time (not NULL, accepted values) share one aggregate pass per relation; each
+    uniqueness test is one grouped count, and the range test compares two aggregates. All of
+    them form one query, so a relation read by several tests shares its scans and shuffles.
     """
     r = relations
-    tests: list[tuple[str, str, str, str, DataFrame]] = []
-
-    def not_null(rel: str, col: str) -> None:
-        tests.append((f"not_null_{rel}_{col}", rel, "not_null", col, r[rel].where(F.col(col).isNull())))
-
-    def unique(rel: str, cols: list[str], kind: str = "unique") -> None:
-        name = f"{kind}_{rel}_{'_'.join(cols)}"
-        tests.append((name, rel, kind, ",".join(cols), duplicate_keys(r[rel], cols)))
-
-    def accepted_values(rel: str, col: str, values: list[str]) -> None:
-        tests.append(
-            (f"accepted_values_{rel}_{col}", rel, "accepted_values", col, unaccepted_values(r[rel], {col: values}))
-        )
-
-    for col in ["area_code", "area_name", "element_code", "year"]:
-        not_null("staged_supply", col)
-    accepted_values("staged_supply", "item_code", ACCEPTED_ITEM_CODES)
-    accepted_values("staged_supply", "element_code", ACCEPTED_ELEMENT_CODES)
-    not_null("staged_activity", "activity_date")
-    not_null("staged_activity", "source_family")
-    tests.append(
-        (
-            "unique_staged_activity_user_id_activity_date",
-            "staged_activity",
-            "unique",
-            "user_id,activity_date",
-            check_activity_key_unique(r["staged_activity"]),
-        )
-    )
-    for col in ["area_code", "country_name", "year"]:
-        not_null("country_year", col)
-    unique("country_year", ["area_code", "year"], "unique_combination")
-    not_null("nearest_match", "activity_date")
-    not_null("nearest_match", "closest_year")
-    unique("nearest_match", ["user_id", "activity_date"])
-    not_null("baseline", "baseline_year")
-    not_null("baseline", "world_avg_kcal_per_capita_per_day")
-    not_null("supply_fact", "country_name")
-    not_null("supply_fact", "year")
-    unique("supply_fact", ["country_name", "year"], "unique_combination")
-    not_null("daily_fact", "activity_date")
-    unique("daily_fact", ["user_id", "activity_date"])
-    accepted_values("daily_fact", "world_sustainability_class", params.CLASS_LABELS)
-    tests.append(
-        (
-            "range_exceeds_daily_fact_supply_fact",
-            "daily_fact",
-            "range_exceeds",
-            "calories_burned_kcal,kcal_per_capita_per_day",
-            check_range_exceeds(r["daily_fact"], r["supply_fact"]),
-        )
-    )
-
-    results = [
-        violations.agg(F.count(F.lit(1)).alias("failures")).select(
-            F.lit(name).alias("test_name"),
-            F.lit(rel).alias("relation"),
-            F.lit(kind).alias("test_kind"),
-            F.lit(cols).alias("columns"),
-            F.col("failures"),
-        )
-        for name, rel, kind, cols, violations in tests
-    ]
-    suite = results[0]
-    for more in results[1:]:
+    parts: list[DataFrame] = []
+    per_relation: dict[str, list[tuple[str, tuple[str, ...], tuple[str, ...]]]] = {}
+    for relation, kind, columns, accepted in DECLARED_TESTS:
+        if kind in ("not_null", "accepted_values"):
+            per_relation.setdefault(relation, []).append((kind, columns, accepted))
+        elif kind == "range_exceeds":
+            violations = check_range_exceeds(r["daily_fact"], r["supply_fact"])
+            parts.append(_count_test(violations, relation, kind, columns))
+        elif relation == "staged_activity":
+            parts.append(_count_test(check_activity_key_unique(r[relation]), relation, kind, columns))
+        else:
+            parts.append(_count_test(duplicate_keys(r[relation], list(columns)), relation, kind, columns))
+    for relation, tests in per_relation.items():
+        parts.append(_row_tests(r[relation], relation, tests))
+    suite = parts[0]
+    for more in parts[1:]:
         suite = suite.unionByName(more)
     return suite.withColumn(
         "status", F.when(F.col("failures") == 0, F.lit("pass")).otherwise(F.lit("fail"))

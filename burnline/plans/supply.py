@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from burnline import params
-from burnline.functions.columns import code_text, strip_leading
+from burnline.functions.columns import code_text
 from burnline.operators.relational import pivot_max, weighted_mean_parts
 
 KCAL = "kcal_per_capita_per_day"
@@ -32,23 +32,23 @@ def stage_supply(raw: DataFrame) -> DataFrame:
     at the grand-total item and vice versa) are dropped. Flags, NULL values and aggregate areas
     are kept.
     """
-    element, item = F.col("element_code"), F.col("item_code")
     kept = raw.where(
-        ((element == params.SUPPLY_ELEMENT) & (item == params.SUPPLY_ITEM))
-        | ((element == params.POPULATION_ELEMENT) & (item == params.POPULATION_ITEM))
+        f"(element_code = {params.SUPPLY_ELEMENT} AND item_code = {params.SUPPLY_ITEM})"
+        f" OR (element_code = {params.POPULATION_ELEMENT} AND item_code = {params.POPULATION_ITEM})"
     )
-    return kept.select(
-        code_text(F.col("area_code")).alias("area_code"),
-        F.col("area").alias("area_name"),
-        strip_leading(F.col("area_code_m49"), "'").alias("m49_code"),
-        code_text(F.col("item_code")).alias("item_code"),
-        F.col("item").alias("item_name"),
-        code_text(F.col("element_code")).alias("element_code"),
-        F.col("element").alias("element_name"),
-        F.col("year").cast("int").alias("year"),
-        F.col("unit"),
-        F.col("value").cast("double").alias("value"),
-        F.col("flag"),
+    # Codes become their decimal text ('664'); the M49 code loses its leading apostrophes only.
+    return kept.selectExpr(
+        "CAST(CAST(area_code AS BIGINT) AS STRING) AS area_code",
+        "area AS area_name",
+        "TRIM(LEADING '\\'' FROM area_code_m49) AS m49_code",
+        "CAST(CAST(item_code AS BIGINT) AS STRING) AS item_code",
+        "item AS item_name",
+        "CAST(CAST(element_code AS BIGINT) AS STRING) AS element_code",
+        "element AS element_name",
+        "CAST(year AS INT) AS year",
+        "unit",
+        "CAST(value AS DOUBLE) AS value",
+        "flag",
     )
 
 

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from burnline import params
+from burnline.operators.relational import with_column_once
 from burnline.schemas import FOOD_BALANCE
 
 # Columns that must be empty or a whole number, and the one that must be empty or a decimal.
@@ -57,7 +58,7 @@ def data_lines(lines: DataFrame, pattern: str = params.SUPPLY_CSV_PATTERN) -> Da
 
 def _parsed(lines: DataFrame, pattern: str) -> DataFrame:
     fields = F.from_csv(F.col("line"), TEXT_SCHEMA.simpleString(), CSV_OPTIONS)
-    return data_lines(lines, pattern).withColumn("_f", fields)
+    return with_column_once(data_lines(lines, pattern), "_f", fields)
 
 
 def _field(name: str) -> Column:

@@ -20,15 +20,32 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, base_dir: str, name: str, spread: bool = False) -> DataFrame:
     """Read a raw table stored as ``<base_dir>/<name>.parquet`` with its fixed schema.
 
     Filters and projections applied later reach the Parquet scan (pushed filters, pruned
-    columns), so callers never need to select columns up front.
+    columns), so callers never need to select columns up front. ``spread`` is for tables whose
+    rows each cost real work (parsing a text body): see ``spread_splits``.
     """
     schema = TABLE_SCHEMAS.get(name)
     reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(table_path(base_dir, name))
+    df = reader.parquet(table_path(base_dir, name))
+    return spread_splits(df) if spread else df
+
+
+def spread_splits(df: DataFrame, min_splits: int | None = None) -> DataFrame:
+    """Make sure per-row work over ``df`` runs in at least ``min_splits`` tasks.
+
+    A scan gets one task per file split, and a file written as one row group cannot be split,
+    so a small landing table can arrive as a single task and leave every other core idle while
+    it parses. Only then are rows dealt round-robin to ``min_splits`` tasks (default: the
+    cluster's parallelism). A large table already has more splits than that and is left as it
+    is, so the extra exchange never touches big inputs.
+    """
+    target = min_splits or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
 
 
 def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:

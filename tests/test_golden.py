@@ -9,6 +9,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from burnline.plans import activity, quality, supply
 from burnline.schemas import AREA_EXCLUSIONS, DAILY_ACTIVITY, FOOD_BALANCE
@@ -171,3 +172,39 @@ def test_model_suite_reports_planted_faults(spark, world):
     assert results["unique_staged_activity_user_id_activity_date"] == 1
     assert results["unique_daily_fact_user_id_activity_date"] == 1
     assert sum(v for k, v in results.items() if "unique" not in k) == 0
+
+
+def test_model_suite_counts_equal_single_tests(spark, world):
+    """The fused suite reports, per test, exactly the violations of the test run on its own."""
+    _, staged, cy = world
+    odd_staged = staged.unionByName(
+        staged.limit(1).withColumn("item_code", F.lit("9999")).withColumn("area_name", F.lit(None).cast("string"))
+    )
+    daily = daily_rows(spark).unionByName(daily_rows(spark, [(dt.date(2024, 9, 20), 2400.0)], "phone"))
+    baseline = supply.world_baseline(cy, 3)
+    rel = {
+        "staged_supply": odd_staged,
+        "staged_activity": daily,
+        "country_year": cy,
+        "nearest_match": activity.nearest_country_match(daily, cy),
+        "baseline": baseline,
+        "supply_fact": supply.world_supply_fact(cy),
+        "daily_fact": activity.personal_vs_world(daily, cy, baseline),
+    }
+    results = {r.test_name: r.failures for r in quality.model_test_suite(rel).collect()}
+    assert len(results) == len(quality.DECLARED_TESTS) == 25
+    for relation, kind, columns, accepted in quality.DECLARED_TESTS:
+        df = rel[relation]
+        if kind == "not_null":
+            expected = df.where(F.col(columns[0]).isNull()).count()
+        elif kind == "accepted_values":
+            expected = df.where(~F.col(columns[0]).cast("string").isin(list(accepted))).select(columns[0]).distinct().count()
+        elif kind == "range_exceeds":
+            expected = quality.check_range_exceeds(rel["daily_fact"], rel["supply_fact"]).count()
+        elif relation == "staged_activity":
+            expected = quality.check_activity_key_unique(df).count()
+        else:
+            expected = df.groupBy(*columns).count().where("count > 1").count()
+        assert results[quality.declared_test_name(relation, kind, columns)] == expected, (relation, kind, columns)
+    assert results["not_null_staged_supply_area_name"] == 1
+    assert results["accepted_values_staged_supply_item_code"] == 1
