@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from burnline.schemas import DAILY_ACTIVITY, DAILY_COLUMNS, DAILY_KEY, METRIC_COLUMNS
+from burnline.sources.tables import grouped_for_write
 
 PARTITION_COL = "activity_month"
 ACTION_UPDATED = "updated"
@@ -137,7 +138,7 @@ def write_daily_table(df: DataFrame, path: str, whole: bool = False) -> None:
     """Write daily rows by month; ``whole`` replaces the table, otherwise only the months present."""
     mode = "static" if whole else "dynamic"
     (
-        with_month(df.select(*DAILY_COLUMNS))
+        grouped_for_write(with_month(df.select(*DAILY_COLUMNS)), [PARTITION_COL])
         .write.mode("overwrite")
         .option("partitionOverwriteMode", mode)
         .partitionBy(PARTITION_COL)

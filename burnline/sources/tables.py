@@ -48,12 +48,26 @@ def spread_splits(df: DataFrame, min_splits: int | None = None) -> DataFrame:
     return df.repartition(target)
 
 
+def grouped_for_write(df: DataFrame, partition_by: list[str]) -> DataFrame:
+    """Gather the rows of each output partition into few tasks before a partitioned write.
+
+    Without this every task writes a file into every partition it holds rows of, so a table
+    partitioned by month gets tasks x months small files. The rebalance hint shuffles by the
+    partition columns and lets adaptive execution size the tasks: small partitions share one
+    task and a very large partition is split over several, so no single task ever holds a
+    month that happens to carry a third of the rows.
+    """
+    return df.hint("rebalance", *partition_by)
+
+
 def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Fully rebuild a published table at ``path`` (Parquet), replacing its previous content.
 
     The write commits only when every task succeeds, so a failed job leaves the previous
     content in place.
     """
+    if partition_by:
+        df = grouped_for_write(df, partition_by)
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -20,6 +20,7 @@ from burnline import params
 from burnline.functions.columns import metric_of
 from burnline.functions.dates import local_date
 from burnline.schemas import ACTIVITY_POINTS, DAILY_ACTIVITY, METRIC_COLUMNS
+from burnline.sources.tables import grouped_for_write
 
 ROLLUP_KEY = ["user_id", "source_family", "activity_date"]
 MONTH = "activity_month"
@@ -78,7 +79,8 @@ def replace_days(spark: SparkSession, path: str, updated: DataFrame) -> None:
         kept = old.join(rows, _same_key(old, rows), "left_anti").select(*rows.columns)
         rows_out = kept.unionByName(rows)
         (
-            rows_out.write.mode("overwrite")
+            grouped_for_write(rows_out, [MONTH])
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(MONTH)
             .parquet(path)

@@ -29,6 +29,7 @@ from burnline.functions.payloads import extract_metric_columns, with_parsed
 from burnline.operators.upsert import PARTITION_COL, months_of, upsert_daily_table
 from burnline.plans.loads import ENVELOPE
 from burnline.schemas import ACTIVITY_RESPONSES, DAILY_ACTIVITY, DAILY_KEY, METRIC_COLUMNS
+from burnline.sources.tables import grouped_for_write, spread_splits
 
 WINNER_COLUMNS = [*DAILY_KEY, "fetched_at", "payload", *METRIC_COLUMNS]
 _FIELDS = {f.name: f for f in [*ACTIVITY_RESPONSES.fields, *DAILY_ACTIVITY.fields]}
@@ -56,7 +57,7 @@ def apply_response_batch(
     quarantine_path: str,
 ) -> int:
     """Apply one micro-batch of landed responses; returns stored rows updated plus inserted."""
-    parsed = with_parsed(batch.select(*ENVELOPE, "payload")).persist()
+    parsed = with_parsed(spread_splits(batch.select(*ENVELOPE, "payload"))).persist()
     try:
         rejects = parsed.where(F.col("reject_reason").isNotNull()).select(
             *ENVELOPE, "payload", F.col("reject_reason").alias("reason")
@@ -104,7 +105,8 @@ def _write_state(spark: SparkSession, path: str, winners: DataFrame, months: lis
     kept = old.join(winners.select(*DAILY_KEY), DAILY_KEY, "left_anti")
     new = kept.select(*WINNER_COLUMNS, PARTITION_COL).unionByName(new.select(*WINNER_COLUMNS, PARTITION_COL))
     (
-        new.write.mode("overwrite")
+        grouped_for_write(new, [PARTITION_COL])
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(PARTITION_COL)
         .parquet(path)
