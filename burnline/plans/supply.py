@@ -161,13 +161,19 @@ def supply_area_count(raw: DataFrame) -> DataFrame:
     return raw.agg(F.count_distinct(F.col("area")).alias("area_count"))
 
 
-def approx_area_count(raw: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Distinct area names estimated with a HyperLogLog++ sketch in one bounded-memory pass.
-
-    With a relative standard deviation of 1% the estimate stays well inside 5% of the exact
-    count; sketches merge map-side, so no name list is ever gathered in one place.
+def approx_area_count(raw: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Distinct area names estimated with a HyperLogLog sketch in one bounded-memory pass.
+
+    ``lg_k`` = 14 keeps 2^14 buckets (about 8 KiB per sketch) for a relative standard error of
+    about 0.8%, so the 5% bound is more than six standard errors away; below a few thousand
+    names the sketch still counts exactly. Sketches merge map-side, so no name list is ever
+    gathered in one place, and the hash is fixed, so a rerun gives the same estimate. The sketch
+    skips empty strings, so every name is marked with a leading character first: an empty name
+    still counts as one value, as in the exact count.
     """
-    return raw.agg(F.approx_count_distinct(F.col("area"), rsd).cast("bigint").alias("area_count_estimate"))
+    marked = F.concat(F.lit("#"), F.col("area"))
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg(marked, lg_k))
+    return raw.agg(estimate.cast("bigint").alias("area_count_estimate"))
 
 
 def supply_year_span(raw: DataFrame) -> DataFrame:

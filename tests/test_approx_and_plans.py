@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 
-from burnline.plans import jobs, loads
+from burnline.plans import jobs, loads, supply
 
 
 def plan_text(df) -> str:
@@ -68,3 +68,11 @@ def test_point_rollup_is_one_shuffle(spark, data_dir):
     text = plan_text(df)
     assert text.count("Exchange hashpartitioning") == 1
     assert "HashAggregate" in text
+
+
+def test_approx_area_count_counts_empty_name_and_skips_null(spark):
+    rows = [("",), ("Alpha",), (None,), ("Alpha",), ("Beta",), (" Beta",)]
+    raw = spark.createDataFrame(rows, "area string")
+    exact = supply.supply_area_count(raw).first().area_count
+    assert exact == 4
+    assert supply.approx_area_count(raw).first().area_count_estimate == exact
