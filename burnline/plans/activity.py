@@ -111,23 +111,19 @@ def personal_vs_world(
 ) -> DataFrame:
     """The flagship fact: every stored day with its match, the world baseline and its class.
 
-    Plan: rows are matched per distinct calorie value; the key's best match is spread to all of
-    the key's rows (NULL-calorie rows included) with one window partitioned by the key, instead of
-    an aggregate joined back; the one-row baseline is attached as a scalar subquery. An empty
+    Plan: rows are matched per distinct calorie value; each key's best match is a grouped
+    minimum, combined map-side, so a key holding a huge share of the rows collapses before the
+    shuffle. The matches are then joined back to every stored row of the key (NULL-calorie rows
+    included) with a left equi-join, which adaptive execution splits if one key is hot; a NULL
+    key matches nothing. The one-row baseline is attached as a scalar subquery. An empty
     baseline empties the fact.
     """
-    if matches is None:
-        matches = value_matches(daily, country_year, buckets)
-    matches = matches.withColumn("_m", _match_order())
-    rows = daily.join(matches.select(CALORIES, "_m"), CALORIES, "left")
-    per_key = Window.partitionBy(*keys)
-    best = F.min("_m").over(per_key)
+    best = nearest_country_match(daily, country_year, keys, buckets, matches)
+    rows = daily.join(best, list(keys), "left")
     base = one_row(baseline, "baseline_year", "world_avg_kcal_per_capita_per_day")
     c = F.col(CALORIES)
     w = F.col("_base.world_avg_kcal_per_capita_per_day")
-    out = rows.select(
-        "*", best.alias("_best"), base.alias("_base")
-    ).where(F.col("_base").isNotNull())
+    out = rows.select("*", base.alias("_base")).where(F.col("_base").isNotNull())
     return out.select(
         "user_id",
         "activity_date",
@@ -137,10 +133,10 @@ def personal_vs_world(
         "steps",
         "distance_meters",
         "active_zone_minutes",
-        F.col("_best.country_name").alias("closest_country_name"),
-        F.col("_best.year").alias("closest_year"),
-        F.col("_best.k").alias("closest_kcal_per_capita_per_day"),
-        F.col("_best.distance").alias("kcal_diff_vs_closest_country"),
+        "closest_country_name",
+        "closest_year",
+        "closest_kcal_per_capita_per_day",
+        F.col("kcal_diff").alias("kcal_diff_vs_closest_country"),
         F.col("_base.baseline_year").alias("baseline_year"),
         w.alias("world_avg_kcal_per_capita_per_day"),
         signed_excess(c, w).alias("kcal_excess_vs_world"),
