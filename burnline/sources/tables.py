@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import PySparkNotImplementedError
 from pyspark.sql import DataFrame, SparkSession
 
 from burnline import schemas
@@ -42,10 +43,12 @@ def spread_splits(df: DataFrame, min_splits: int | None = None) -> DataFrame:
     cluster's parallelism). A large table already has more splits than that and is left as it
     is, so the extra exchange never touches big inputs.
     """
-    target = min_splits or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)
+    try:
+        target = min_splits or df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except (AttributeError, NotImplementedError, PySparkNotImplementedError):
+        return df  # a Spark Connect session exposes no splits; the scan stays as planned
+    return df if splits >= target else df.repartition(target)
 
 
 def grouped_for_write(df: DataFrame, partition_by: list[str]) -> DataFrame:

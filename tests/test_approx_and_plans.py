@@ -6,6 +6,8 @@ import datetime as dt
 import math
 
 from burnline.plans import jobs, loads, supply
+from burnline.sources import csv_chunks
+from burnline.sources.tables import grouped_for_write, spread_splits
 
 
 def plan_text(df) -> str:
@@ -76,3 +78,24 @@ def test_approx_area_count_counts_empty_name_and_skips_null(spark):
     exact = supply.supply_area_count(raw).first().area_count
     assert exact == 4
     assert supply.approx_area_count(raw).first().area_count_estimate == exact
+
+
+def test_each_body_and_line_is_parsed_once(spark, data_dir):
+    base = str(data_dir / "sf0.001")
+    metrics = jobs.extract_daily_metrics(spark, base)
+    assert metrics._jdf.queryExecution().executedPlan().toString().count("from_json") == 1
+    rows = csv_chunks.supply_csv_rows(jobs.supply_csv_lines(spark, base))
+    assert rows._jdf.queryExecution().executedPlan().toString().count("from_csv") == 1
+
+
+def test_single_split_scans_are_spread_and_large_ones_left_alone(spark):
+    one = spark.range(100).coalesce(1)
+    assert spread_splits(one, 4).rdd.getNumPartitions() == 4
+    many = spark.range(100).repartition(6)
+    assert spread_splits(many, 4) is many
+
+
+def test_partitioned_writes_rebalance_by_partition_column(spark):
+    df = spark.range(10).selectExpr("id", "CAST(id % 3 AS STRING) AS activity_month")
+    text = grouped_for_write(df, ["activity_month"])._jdf.queryExecution().executedPlan().toString()
+    assert "REBALANCE_PARTITIONS_BY_COL" in text
