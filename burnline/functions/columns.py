@@ -8,20 +8,11 @@ from pyspark.sql import functions as F
 from burnline import params
 
 
-def strip_leading(col: Column, chars: str) -> Column:
-    """Remove every leading occurrence of ``chars`` and keep the rest, leading zeros included."""
-    return F.ltrim(col, F.lit(chars))
-
-
 def day_name(date_col: Column) -> Column:
     """Three-letter weekday name, 'Mon' to 'Sun'."""
     return F.date_format(date_col, "EEE")
 
 
-def abs_distance(a: Column, b: Column) -> Column:
-    return F.abs(a - b)
-
-
 def signed_excess(value: Column, base: Column) -> Column:
     return value - base
 
