@@ -162,13 +162,13 @@ def exact_groups(
 
     ``bucket_bytes`` is the text a bucket may hold before it splits. It grows where the corpus would
     need more than ``max_buckets``. ``held_bytes`` bounds the texts that a scanning task remembers.
-    ``key`` replaces the hash of the bytes in column ``text``.
+    ``key`` is hashed instead of the bytes in column ``text``.
     """
     text = F.coalesce(F.col(text_col), F.lit("")).cast("binary")
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), text.alias("text")).select(
         "doc_id",
         F.monotonically_increasing_id().alias("row_id"),
-        (F.xxhash64("text") if key is None else key.cast("long")).alias("key"),
+        F.xxhash64("text" if key is None else key).alias("key"),
         "text",
     )
     index = stored(rows.mapInArrow(_index_files(held_bytes), INDEX), "dedup-index")
@@ -183,7 +183,7 @@ def exact_groups(
     directory = docs.sparkSession.createDataFrame(slots, "slot long, bucket int")
     verdicts = (
         entries.withColumn("slot", prefix(F.col("key"), depth))
-        .join(directory, "slot")
+        .join(F.broadcast(directory), "slot")  # a few slots per bucket, as hashed keys are even
         .repartitionById(len(buckets), F.col("bucket"))
         .sortWithinPartitions("key")
         .select("entry_id", "key", "copies", "last_doc", "last_row", "text")
