@@ -105,15 +105,19 @@ def as_text(sig: Column) -> Column:
     return F.array_join(F.transform(sig, lambda v: F.lpad(F.lower(F.hex(v)), 10, "0")), "")
 
 
-def with_next(docs: DataFrame, id_col: str, columns: list[str], rows_per_part: int = 20_000, most_parts: int = 4096) -> DataFrame:
+def with_next(
+    docs: DataFrame, ids: DataFrame, id_col: str, columns: list[str], rows_per_part: int = 20_000, most_parts: int = 4096
+) -> DataFrame:
     """Add ``next_<column>`` from the row with the next larger id; the first row follows the last.
 
+    ``ids`` has the ids of ``docs`` and is cheap to read; it gives the ranges.
+
     Rows are dealt to ranges of ids, each sorted on its own. Ranges begin at ids that occur, so the
     first row of a range is also sent, as an echo, to the range before it.
     """
-    parts = max(1, min(most_parts, docs.count() // rows_per_part))
+    parts = max(1, min(most_parts, ids.count() // rows_per_part))
     cuts = [i / parts for i in range(parts)]
-    found = docs.agg(F.min(id_col), F.percentile_approx(id_col, cuts, 20 * parts)).first()
+    found = ids.agg(F.min(id_col), F.percentile_approx(id_col, cuts, 20 * parts)).first()
     firsts = sorted({found[0], *(found[1] or [])} - {None})
     if not firsts:
         return docs.select("*", *[F.col(c).alias(f"next_{c}") for c in columns])
@@ -151,7 +155,7 @@ def edited_likeness(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     rows = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     signed = with_column_once(rows, "sig", signature(F.col("text")))
-    pairs = with_next(signed, "doc_id", ["text", "sig"])
+    pairs = with_next(signed, rows.select("doc_id"), "doc_id", ["text", "sig"])
     n = F.char_length("text")
     tail = F.shiftright(n, 2)
     edited = F.concat(F.substring("text", F.lit(1), n - tail), F.substring("next_text", F.lit(1), tail))
