@@ -26,27 +26,40 @@ JSON_OPTIONS = {
     "allowNonNumericNumbers": "false",
 }
 
+# A number field with another kind of value. Quotes inside JSON text are escaped, so text never matches.
+MISTYPED = (
+    r'(?<!\\)"fpVal"\s*:\s*+(?!null\b|-?[0-9])'
+    r'|(?<!\\)"intVal"\s*:\s*+(?!null\b|-?[0-9]+\s*[,}])'
+)
+
 REASON_INVALID_JSON = "invalid_json"
 REASON_MISTYPED = "mistyped_value"
 
 
 def parse_payload(payload: Column) -> Column:
-    """Parse a body into the fixed payload struct; ``_corrupt_record`` flags bad bodies."""
+    """Parse a body into the fixed payload struct; parts of another shape are NULL."""
     return F.from_json(payload, PAYLOAD, JSON_OPTIONS)
 
 
-def reject_reason(payload: Column, parsed: Column) -> Column:
+def is_json(text: Column) -> Column:
+    """True when the whole text is one JSON value.
+
+    The JSON functions stop after the first value and ignore what follows. Inside a list and inside an
+    object, text after the value is an error in at least one of the two.
+    """
+    in_list = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    in_object = F.try_parse_json(F.concat(F.lit('{"a":'), text, F.lit("}")))
+    return in_list.isNotNull() & in_object.isNotNull()
+
+
+def reject_reason(payload: Column) -> Column:
     """NULL for a valid body, else why it is rejected.
 
-    ``from_json`` flags both text that is not JSON and values of the wrong JSON type (a quoted
-    or fractional ``intVal``, a non-numeric ``fpVal``). The stricter JSON check runs only on the
-    flagged rows, to tell the two apart.
+    A body is valid if it is JSON, every ``fpVal`` is a number or null and every ``intVal`` a whole
+    number or null, wherever they stand. Any other shape is valid and may simply hold no metric.
     """
-    return F.when(
-        parsed.isNull() | parsed["_corrupt_record"].isNotNull(),
-        F.when(F.try_parse_json(payload).isNull(), F.lit(REASON_INVALID_JSON)).otherwise(
-            F.lit(REASON_MISTYPED)
-        ),
+    return F.when(~F.coalesce(is_json(payload), F.lit(False)), F.lit(REASON_INVALID_JSON)).when(
+        payload.rlike(MISTYPED), F.lit(REASON_MISTYPED)
     )
 
 
@@ -63,14 +76,6 @@ def first_value(dataset: Column) -> Column:
     return F.get(F.get(dataset["point"], 0)["value"], 0)
 
 
-def metric_value(dataset: Column, metric: Column) -> Column:
-    """A dataset's value for its metric, as extracted: rounded fpVal or intVal, 0 when missing."""
-    first = first_value(dataset)
-    fp = F.round(F.coalesce(first["fpVal"], F.lit(0.0)), 1)
-    iv = F.coalesce(first["intVal"], F.lit(0)).cast("double")
-    return F.when(metric.isin("calories", "distance"), fp).when(metric.isin("steps", "active_minutes"), iv)
-
-
 def _is_metric(metric: str):
     """Predicate over a dataset: does its source id name ``metric``? (missing id counts as '')."""
     return lambda d: metric_of(F.coalesce(d["dataSourceId"], F.lit(""))) == F.lit(metric)
@@ -95,4 +100,4 @@ def extract_metric_columns(parsed: Column) -> list[Column]:
 def with_parsed(responses: DataFrame, payload_col: str = "payload") -> DataFrame:
     """Add ``_parsed`` and ``reject_reason`` columns to landed responses (each body parsed once)."""
     parsed = with_column_once(responses, "_parsed", parse_payload(F.col(payload_col)))
-    return parsed.withColumn("reject_reason", reject_reason(F.col(payload_col), F.col("_parsed")))
+    return parsed.withColumn("reject_reason", reject_reason(F.col(payload_col)))

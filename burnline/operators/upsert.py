@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from burnline.schemas import DAILY_ACTIVITY, DAILY_COLUMNS, DAILY_KEY, METRIC_COLUMNS
-from burnline.sources.tables import grouped_for_write
+from burnline.sources.tables import grouped_for_write, staged
 
 PARTITION_COL = "activity_month"
 ACTION_UPDATED = "updated"
@@ -65,13 +65,16 @@ def merge_upsert(
     (updated / inserted / unchanged) for reporting, which writers drop.
     """
     b = batch.select(
-        *keys,
+        *[F.col(k).alias(f"_k_{k}") for k in keys],
         *[F.col(m).alias(f"_b_{m}") for m in metrics],
         *[F.col(c).alias(f"_b_{c}") for c in batch.columns if c not in keys and c not in metrics],
         F.lit(True).alias("_in_batch"),
     )
     t = target.select(*DAILY_COLUMNS, F.lit(True).alias("_in_target"))
-    joined = t.join(b, list(keys), "full_outer")
+    same_key = F.lit(True)
+    for k in keys:
+        same_key = same_key & F.col(k).eqNullSafe(F.col(f"_k_{k}"))
+    joined = t.join(b, same_key, "full_outer")
     in_batch = F.col("_in_batch").isNotNull()
     in_target = F.col("_in_target").isNotNull()
     take = in_batch if guard is None else in_batch & (~in_target | guard)
@@ -83,7 +86,7 @@ def merge_upsert(
     cols = []
     for c in DAILY_COLUMNS:
         if c in keys:
-            cols.append(F.col(c))
+            cols.append(F.when(in_target, F.col(c)).otherwise(F.col(f"_k_{c}")).alias(c))
         elif c in metrics:
             cols.append(F.when(take, F.col(f"_b_{c}")).otherwise(F.col(c)).alias(c))
         elif c == "ingested_at":
@@ -135,10 +138,15 @@ def daily_table_exists(spark: SparkSession, path: str) -> bool:
 
 
 def write_daily_table(df: DataFrame, path: str, whole: bool = False) -> None:
-    """Write daily rows by month; ``whole`` replaces the table, otherwise only the months present."""
+    """Write daily rows by month; ``whole`` replaces the table, otherwise only the months present.
+
+    The rows are computed into a folder of their own first, so stored months are only replaced once
+    their new content is complete, and it outlives a replacement that is cut short.
+    """
     mode = "static" if whole else "dynamic"
+    rows = staged(df.select(*DAILY_COLUMNS), "daily-rows")
     (
-        grouped_for_write(with_month(df.select(*DAILY_COLUMNS)), [PARTITION_COL])
+        grouped_for_write(with_month(rows), [PARTITION_COL])
         .write.mode("overwrite")
         .option("partitionOverwriteMode", mode)
         .partitionBy(PARTITION_COL)
@@ -174,8 +182,8 @@ def upsert_daily_table(
     batch's date range pass ``months`` instead, so the batch is computed only once. The counts
     come from an observation on the write itself. An empty batch changes nothing.
 
-    A batch row with a NULL key fails the job unless ``fail_on_null_key`` is False; then it never
-    matches a stored row and is inserted as a new one.
+    A batch row with a NULL key fails the job unless ``fail_on_null_key`` is False; then NULL is a key
+    value like any other.
     """
     if fail_on_null_key:
         batch = reject_null_keys(batch, keys)

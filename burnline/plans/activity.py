@@ -145,7 +145,20 @@ def personal_vs_world(
     )
 
 
-# Reports over the flagship fact.
+def classified_days(daily: DataFrame, baseline: DataFrame, factor: float = params.CLASS_FACTOR) -> DataFrame:
+    """Every stored day with its weekday and class; needs no country match. Empty without baseline."""
+    base = one_row(baseline, "world_avg_kcal_per_capita_per_day")
+    w = F.col("_base.world_avg_kcal_per_capita_per_day")
+    return daily.select("user_id", "activity_date", CALORIES, base.alias("_base")).where(F.col("_base").isNotNull()).select(
+        "user_id",
+        "activity_date",
+        day_name(F.col("activity_date")).alias("day_of_week"),
+        CALORIES,
+        sustainability_class(F.col(CALORIES), w, factor).alias("world_sustainability_class"),
+    )
+
+
+# Reports over classified days.
 
 
 def class_share(fact: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from burnline import params
 from burnline.functions.dates import check_range, lookback_window
 from burnline.operators.upsert import (
     create_daily_table,
+    daily_table_exists,
     months_between,
     months_of,
     ntz_literal,
@@ -27,9 +28,9 @@ from burnline.operators.upsert import (
 )
 from burnline.plans import activity, loads, quality, supply
 from burnline.schemas import DAILY_COLUMNS, FOOD_BALANCE, METRIC_COLUMNS
-from burnline.session import run_folder
+from burnline.session import ensure_checkpoint_dir, run_folder
 from burnline.sources import csv_chunks
-from burnline.sources.tables import read_table, replace_table
+from burnline.sources.tables import read_table, replace_table, stream_path
 from burnline.streaming.points import read_rollup_table, start_points_rollup
 from burnline.streaming.responses import start_response_upsert
 
@@ -70,9 +71,20 @@ def world_baseline(spark: SparkSession, base_dir: str, min_count: int = params.M
     return supply.world_baseline(country_years(spark, base_dir), min_count)
 
 
-def world_supply_fact(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The world-side fact: every country-year with a supply value."""
-    return supply.world_supply_fact(country_years(spark, base_dir))
+def published(df: DataFrame, name: str, table_path: str | None) -> DataFrame:
+    """Write a fact table, replacing its previous content, and return it as written.
+
+    It lives at ``table_path`` or, by default, under a lasting name in the shared folder.
+    """
+    path = table_path or f"{ensure_checkpoint_dir(df.sparkSession).rstrip('/')}/burnline-tables/{name}"
+    replace_table(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def world_supply_fact(spark: SparkSession, base_dir: str, table_path: str | None = None) -> DataFrame:
+    """Publish the world-side fact: every country-year with a supply value."""
+    fact = supply.world_supply_fact(country_years(spark, base_dir))
+    return published(fact, "world_supply_fact", table_path)
 
 
 def supply_row_count(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -113,26 +125,37 @@ def personal_vs_world(
     base_dir: str,
     min_count: int = params.MIN_COVERAGE,
     factor: float = params.CLASS_FACTOR,
+    table_path: str | None = None,
 ) -> DataFrame:
-    """The flagship fact: every stored day with match, baseline, excess, ratio and class."""
+    """Publish the flagship fact: every stored day with match, baseline, excess, ratio and class."""
     cy = country_years(spark, base_dir)
-    return activity.personal_vs_world(
+    fact = activity.personal_vs_world(
         staged_activity(spark, base_dir), cy, supply.world_baseline(cy, min_count), factor
     )
+    return published(fact, "personal_vs_world", table_path)
+
+
+def classified_days(
+    spark: SparkSession, base_dir: str, min_count: int = params.MIN_COVERAGE, factor: float = params.CLASS_FACTOR
+) -> DataFrame:
+    """Every stored day with its class."""
+    return activity.classified_days(
+        staged_activity(spark, base_dir), world_baseline(spark, base_dir, min_count), factor
+    )
 
 
 def class_share(
     spark: SparkSession, base_dir: str, min_count: int = params.MIN_COVERAGE, factor: float = params.CLASS_FACTOR
 ) -> DataFrame:
     """Share of each user's stored days per sustainability class."""
-    return activity.class_share(personal_vs_world(spark, base_dir, min_count, factor))
+    return activity.class_share(classified_days(spark, base_dir, min_count, factor))
 
 
 def weekday_class_breakdown(
     spark: SparkSession, base_dir: str, min_count: int = params.MIN_COVERAGE, factor: float = params.CLASS_FACTOR
 ) -> DataFrame:
     """Stored days per weekday and sustainability class over all users."""
-    return activity.weekday_class_breakdown(personal_vs_world(spark, base_dir, min_count, factor))
+    return activity.weekday_class_breakdown(classified_days(spark, base_dir, min_count, factor))
 
 
 def threshold_sensitivity(
@@ -178,8 +201,7 @@ log = logging.getLogger(__name__)
 
 
 def responses(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Landed responses; every body is parsed, so the scan is spread over the cluster's cores."""
-    return read_table(spark, base_dir, "activity_responses", spread=True)
+    return read_table(spark, base_dir, "activity_responses")
 
 
 def extract_daily_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -214,10 +236,15 @@ def empty_response_erasures(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def working_daily_table(spark: SparkSession, base_dir: str, label: str) -> str:
-    """Copy the stored daily table of ``base_dir`` into a fresh month-partitioned working table."""
-    path = run_folder(spark, label)
-    write_daily_table(staged_activity(spark, base_dir), path, whole=True)
+def daily_table(spark: SparkSession, base_dir: str, label: str, table_path: str | None = None) -> str:
+    """Path of the daily table to load into.
+
+    A standing table at ``table_path`` is used as it is, so that each load builds on the last. If it does
+    not exist yet, or no path is given, the stored daily table of ``base_dir`` starts a new one.
+    """
+    path = table_path or run_folder(spark, label)
+    if not table_path or not daily_table_exists(spark, path):
+        write_daily_table(staged_activity(spark, base_dir), path, whole=True)
     return path
 
 
@@ -229,13 +256,15 @@ def activity_initial_load(spark: SparkSession, base_dir: str, now: dt.datetime =
     return read_daily_table(spark, path).select(*DAILY_COLUMNS)
 
 
-def activity_merge_upsert(spark: SparkSession, base_dir: str, now: dt.datetime = AS_OF_NOW) -> DataFrame:
+def activity_merge_upsert(
+    spark: SparkSession, base_dir: str, now: dt.datetime = AS_OF_NOW, table_path: str | None = None
+) -> DataFrame:
     """Upsert the newest response of every key into the stored daily table."""
-    path = working_daily_table(spark, base_dir, "merge")
+    path = daily_table(spark, base_dir, "merge", table_path)
     resp = responses(spark, base_dir)
     batch = loads.stamped_batch(loads.latest_response_per_day(resp), ntz_literal(now))
     affected = upsert_daily_table(spark, path, batch, F.col("_b_ingested_at"), months=months_of(resp))
-    log.info("activity_merge_upsert: %d rows updated or inserted into %s", affected, path)
+    log.warning("activity_merge_upsert: %d rows updated or inserted into %s", affected, path)
     return read_daily_table(spark, path).select(*DAILY_COLUMNS)
 
 
@@ -269,14 +298,15 @@ def lookback_refresh(
     today: dt.date = REFRESH_TODAY,
     now: dt.datetime = REFRESH_NOW,
     days: int = params.LOOKBACK_DAYS,
+    table_path: str | None = None,
 ) -> DataFrame:
     """The scheduled load: re-read the last ``days`` full local days before ``today``."""
     start, end = lookback_window(today, days)
-    path = working_daily_table(spark, base_dir, "lookback")
+    path = daily_table(spark, base_dir, "lookback", table_path)
     affected = refresh_window(
         spark, path, responses(spark, base_dir), start, end, now, quarantine_path=f"{path}-rejects"
     )
-    log.info("lookback_refresh %s..%s: %d rows updated or inserted", start, end, affected)
+    log.warning("lookback_refresh %s..%s: %d rows updated or inserted", start, end, affected)
     return read_daily_table(spark, path).select(*DAILY_COLUMNS)
 
 
@@ -286,14 +316,15 @@ def range_backfill(
     start: dt.date | None = BACKFILL_START,
     end: dt.date | None = BACKFILL_END,
     now: dt.datetime = AS_OF_NOW,
+    table_path: str | None = None,
 ) -> DataFrame:
     """Backfill an explicit inclusive range of local days; the range is checked before reading."""
     start, end = check_range(start, end)
-    path = working_daily_table(spark, base_dir, "backfill")
+    path = daily_table(spark, base_dir, "backfill", table_path)
     affected = refresh_window(
         spark, path, responses(spark, base_dir), start, end, now, quarantine_path=f"{path}-rejects"
     )
-    log.info("range_backfill %s..%s: %d rows updated or inserted", start, end, affected)
+    log.warning("range_backfill %s..%s: %d rows updated or inserted", start, end, affected)
     return read_daily_table(spark, path).select(*DAILY_COLUMNS)
 
 
@@ -314,14 +345,15 @@ def points_refresh_upsert(
     start: dt.date | None = POINTS_START,
     end: dt.date | None = POINTS_END,
     now: dt.datetime = AS_OF_NOW,
+    table_path: str | None = None,
 ) -> DataFrame:
     """Roll raw points up to local days of [start, end] and upsert those days.
 
-    A point without a device family rolls up into a day without one; such a row can never match
-    a stored key and is inserted as a new row.
+    A point without a device family rolls up into a day without one, which is a key like any other: the
+    first run inserts it and later runs update it.
     """
     start, end = check_range(start, end)
-    path = working_daily_table(spark, base_dir, "points-refresh")
+    path = daily_table(spark, base_dir, "points-refresh", table_path)
     rollup = loads.local_day_rollup(loads.points_in_days(points(spark, base_dir), start, end))
     batch = loads.rounded_rollup(rollup).withColumn("ingested_at", ntz_literal(now))
     affected = upsert_daily_table(
@@ -332,7 +364,7 @@ def points_refresh_upsert(
         months=months_between(start, end),
         fail_on_null_key=False,
     )
-    log.info("points_refresh_upsert %s..%s: %d rows updated or inserted", start, end, affected)
+    log.warning("points_refresh_upsert %s..%s: %d rows updated or inserted", start, end, affected)
     return read_daily_table(spark, path).select(*DAILY_COLUMNS)
 
 
@@ -357,8 +389,7 @@ def source_freshness(
 
 
 def supply_csv_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Staged CSV lines; every line is parsed, so the scan is spread over the cluster's cores."""
-    return read_table(spark, base_dir, "fbs_chunk_lines", spread=True)
+    return read_table(spark, base_dir, "fbs_chunk_lines")
 
 
 def supply_csv_load(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -400,7 +431,7 @@ def check_supply_fact_unique(spark: SparkSession, base_dir: str) -> DataFrame:
 def check_class_accepted(
     spark: SparkSession, base_dir: str, min_count: int = params.MIN_COVERAGE, factor: float = params.CLASS_FACTOR
 ) -> DataFrame:
-    return quality.check_class_accepted(personal_vs_world(spark, base_dir, min_count, factor))
+    return quality.check_class_accepted(classified_days(spark, base_dir, min_count, factor))
 
 
 def check_match_not_null(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -411,8 +442,8 @@ def check_range_exceeds(
     spark: SparkSession, base_dir: str, min_count: int = params.MIN_COVERAGE, factor: float = params.CLASS_FACTOR
 ) -> DataFrame:
     cy = country_years(spark, base_dir)
-    fact = activity.personal_vs_world(
-        staged_activity(spark, base_dir), cy, supply.world_baseline(cy, min_count), factor
+    fact = activity.classified_days(
+        staged_activity(spark, base_dir), supply.world_baseline(cy, min_count)
     )
     return quality.check_range_exceeds(fact, supply.world_supply_fact(cy))
 
@@ -500,12 +531,11 @@ def marts_build(
 # functions in ``burnline.streaming`` run continuously with a processing-time trigger.
 
 
-def stream_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_upsert(spark: SparkSession, base_dir: str, table_path: str | None = None) -> DataFrame:
     """Incremental load of landed responses into the stored daily table, order-independent."""
-    path = working_daily_table(spark, base_dir, "stream-upsert")
-    query = start_response_upsert(
-        spark, base_dir, path, f"{path}-work", file_glob="activity_responses.parquet"
-    )
+    path = daily_table(spark, base_dir, "stream-upsert", table_path)
+    landed = stream_path(base_dir, "activity_responses")
+    query = start_response_upsert(spark, landed, path, f"{path}-work")
     query.awaitTermination()
     return read_daily_table(spark, path).select(*DAILY_COLUMNS)
 
@@ -515,10 +545,9 @@ def stream_points_rollup(spark: SparkSession, base_dir: str, late_days: int = 30
     folder = run_folder(spark, "stream-points")
     query = start_points_rollup(
         spark,
-        base_dir,
+        stream_path(base_dir, "activity_points"),
         f"{folder}/rollup",
         f"{folder}/checkpoint",
-        file_glob="activity_points.parquet",
         late_days=late_days,
     )
     query.awaitTermination()

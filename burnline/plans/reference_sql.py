@@ -2,7 +2,7 @@
 
 The statements read the raw tables as views named ``food_balance``, ``area_exclusions``,
 ``daily_activity``, ``activity_responses``, ``activity_points`` and ``fbs_chunk_lines``. They are
-deliberately naive (the nearest match pairs every day with every country-year) and serve as an
+deliberately naive and serve as an
 independent statement of what each job returns, for tests. Parameters take the jobs' defaults.
 Queries whose result is approximate by design, or that write tables whose content is checked
 elsewhere, have no entry.
@@ -79,48 +79,7 @@ WHERE element_code IN (664, 511) GROUP BY element_code, element"""
 
 # Personal side.
 
-NEAREST_CTE = BASELINE_CTE + """,
-ranked AS (
-  SELECT p.user_id, p.activity_date, c.country_name, c.year, c.kcal_per_capita_per_day AS k,
-         abs(p.calories_burned_kcal - c.kcal_per_capita_per_day) AS d,
-         row_number() OVER (PARTITION BY p.user_id, p.activity_date
-                            ORDER BY abs(p.calories_burned_kcal - c.kcal_per_capita_per_day),
-                                     c.country_name NULLS LAST, c.year NULLS LAST,
-                                     c.kcal_per_capita_per_day) AS rn
-  FROM daily_activity p CROSS JOIN country_year c
-  WHERE p.calories_burned_kcal IS NOT NULL AND c.kcal_per_capita_per_day IS NOT NULL),
-nearest AS (
-  SELECT user_id, activity_date, country_name AS closest_country_name, year AS closest_year,
-         k AS closest_kcal_per_capita_per_day, d AS kcal_diff
-  FROM ranked WHERE rn = 1)"""
-
-FACT_CTE = NEAREST_CTE + """,
-fact AS (
-  SELECT a.user_id, a.activity_date, a.source_family, strftime(a.activity_date, '%a') AS day_of_week,
-         a.calories_burned_kcal, a.steps, a.distance_meters, a.active_zone_minutes,
-         n.closest_country_name, n.closest_year, n.closest_kcal_per_capita_per_day,
-         n.kcal_diff AS kcal_diff_vs_closest_country,
-         b.baseline_year, b.world_avg_kcal_per_capita_per_day,
-         a.calories_burned_kcal - b.world_avg_kcal_per_capita_per_day AS kcal_excess_vs_world,
-         a.calories_burned_kcal / nullif(b.world_avg_kcal_per_capita_per_day, 0) AS world_equivalent_persons,
-         CASE WHEN a.calories_burned_kcal IS NULL THEN 'unknown'
-              WHEN a.calories_burned_kcal > 1.25 * b.world_avg_kcal_per_capita_per_day THEN 'globally_unsustainable'
-              WHEN a.calories_burned_kcal > b.world_avg_kcal_per_capita_per_day THEN 'above_world_avg'
-              ELSE 'within_world_avg' END AS world_sustainability_class
-  FROM daily_activity a
-  LEFT JOIN nearest n ON a.user_id = n.user_id AND a.activity_date = n.activity_date
-  CROSS JOIN baseline b)"""
-
 STAGE_ACTIVITY = "SELECT * FROM daily_activity"
-NEAREST_COUNTRY_MATCH = f"WITH {NEAREST_CTE} SELECT * FROM nearest"
-PERSONAL_VS_WORLD = f"WITH {FACT_CTE} SELECT * FROM fact"
-CLASS_SHARE = f"""WITH {FACT_CTE},
-counts AS (SELECT user_id, world_sustainability_class, count(*) AS day_count FROM fact GROUP BY ALL)
-SELECT user_id, world_sustainability_class, day_count,
-       day_count / sum(day_count) OVER (PARTITION BY user_id) AS share
-FROM counts"""
-WEEKDAY_CLASS_BREAKDOWN = f"""WITH {FACT_CTE}
-SELECT day_of_week, world_sustainability_class, count(*) AS day_count FROM fact GROUP BY ALL"""
 THRESHOLD_SENSITIVITY = f"""WITH {BASELINE_CTE}
 SELECT f.factor, a.user_id, count(*) AS days_measured,
        count(*) FILTER (WHERE a.calories_burned_kcal > f.factor * b.world_avg_kcal_per_capita_per_day) AS days_above
@@ -172,22 +131,6 @@ SELECT area_code, year, count(*) AS row_count FROM country_year GROUP BY area_co
 CHECK_SUPPLY_FACT_UNIQUE = f"""WITH {COUNTRY_YEAR_CTE}
 SELECT country_name, year, count(*) AS row_count FROM country_year
 WHERE kcal_per_capita_per_day IS NOT NULL GROUP BY country_name, year HAVING count(*) > 1"""
-CHECK_CLASS_ACCEPTED = f"""WITH {FACT_CTE}
-SELECT world_sustainability_class AS value, count(*) AS row_count FROM fact
-WHERE world_sustainability_class IS NOT NULL
-  AND world_sustainability_class NOT IN ('unknown', 'globally_unsustainable', 'above_world_avg', 'within_world_avg')
-GROUP BY world_sustainability_class"""
-CHECK_MATCH_NOT_NULL = f"""WITH {NEAREST_CTE}
-SELECT user_id, activity_date, closest_country_name, closest_year FROM nearest
-WHERE activity_date IS NULL OR closest_year IS NULL"""
-CHECK_RANGE_EXCEEDS = f"""WITH {FACT_CTE},
-personal AS (SELECT user_id, max(calories_burned_kcal) - min(calories_burned_kcal) AS personal_range_kcal
-             FROM fact WHERE calories_burned_kcal > 0 GROUP BY user_id),
-world AS (SELECT max(kcal_per_capita_per_day) - min(kcal_per_capita_per_day) AS world_range_kcal
-          FROM country_year WHERE kcal_per_capita_per_day IS NOT NULL)
-SELECT p.user_id, p.personal_range_kcal, w.world_range_kcal FROM personal p CROSS JOIN world w
-WHERE p.personal_range_kcal <= w.world_range_kcal"""
-
 # Landed responses.
 
 _SAFE = "CASE WHEN json_valid(payload) THEN payload ELSE '{}' END"
@@ -361,10 +304,6 @@ def reference_sql() -> dict[str, str]:
         "supply_year_span": SUPPLY_YEAR_SPAN,
         "supply_element_counts": SUPPLY_ELEMENT_COUNTS,
         "stage_activity": STAGE_ACTIVITY,
-        "nearest_country_match": NEAREST_COUNTRY_MATCH,
-        "personal_vs_world": PERSONAL_VS_WORLD,
-        "class_share": CLASS_SHARE,
-        "weekday_class_breakdown": WEEKDAY_CLASS_BREAKDOWN,
         "threshold_sensitivity": THRESHOLD_SENSITIVITY,
         "source_freshness": SOURCE_FRESHNESS,
         "day_bounds": DAY_BOUNDS,
@@ -374,9 +313,6 @@ def reference_sql() -> dict[str, str]:
         "check_activity_key_unique": CHECK_ACTIVITY_KEY_UNIQUE,
         "check_country_year_unique": CHECK_COUNTRY_YEAR_UNIQUE,
         "check_supply_fact_unique": CHECK_SUPPLY_FACT_UNIQUE,
-        "check_class_accepted": CHECK_CLASS_ACCEPTED,
-        "check_match_not_null": CHECK_MATCH_NOT_NULL,
-        "check_range_exceeds": CHECK_RANGE_EXCEEDS,
         "extract_daily_metrics": EXTRACT_DAILY_METRICS,
         "rejected_payloads": REJECTED_PAYLOADS,
         "latest_response_per_day": LATEST_RESPONSE_PER_DAY,

@@ -62,10 +62,9 @@ def country_year_supply(staged: DataFrame, exclusions: DataFrame) -> DataFrame:
 
     Duplicate measurements resolve to the greatest value; a missing measure is NULL. Two
     spellings of one code give two rows. Aggregate areas are removed with an anti join against
-    the exclusion list before the pivot, so they never reach the shuffle; the list is a fixed
-    lookup of a few dozen codes and is broadcast.
+    the exclusion list before the pivot. Spark broadcasts the list as long as it is small.
     """
-    countries = staged.join(F.broadcast(exclusion_codes(exclusions)), "area_code", "left_anti")
+    countries = staged.join(exclusion_codes(exclusions), "area_code", "left_anti")
     wide = pivot_max(
         countries,
         ["area_code", "area_name", "year"],

@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 from burnline import params
 from burnline.operators.relational import with_column_once
 from burnline.schemas import FOOD_BALANCE
+from burnline.sources.tables import staged
 
 # Columns that must be empty or a whole number, and the one that must be empty or a decimal.
 WHOLE_NUMBER_COLUMNS = ["area_code", "item_code", "element_code", "year_code", "year"]
@@ -68,18 +69,22 @@ def _field(name: str) -> Column:
 
 def accepted() -> Column:
     """The acceptance rule over the parsed fields of a line."""
-    ok = F.col("_f").isNotNull() & F.col("_f._corrupt_record").isNull()
+    ok = (F.trim("line") != "") & F.col("_f").isNotNull() & F.col("_f._corrupt_record").isNull()
     for c in WHOLE_NUMBER_COLUMNS:
-        ok = ok & (_field(c).isNull() | _field(c).rlike(WHOLE_NUMBER))
+        fits = _field(c).rlike(WHOLE_NUMBER) & _field(c).try_cast("bigint").isNotNull()
+        ok = ok & (_field(c).isNull() | fits)
     for c in DECIMAL_COLUMNS:
         ok = ok & (_field(c).isNull() | _field(c).rlike(DECIMAL_NUMBER))
     return F.coalesce(ok, F.lit(False))
 
 
+def _typed_fields() -> list[Column]:
+    return [_field(f.name).try_cast(f.dataType).alias(f.name) for f in FOOD_BALANCE.fields]
+
+
 def supply_csv_rows(lines: DataFrame, pattern: str = params.SUPPLY_CSV_PATTERN) -> DataFrame:
     """Accepted lines as typed rows with the 14 columns of the raw supply table, in order."""
-    parsed = _parsed(lines, pattern).where(accepted())
-    return parsed.select(*[_field(f.name).cast(f.dataType).alias(f.name) for f in FOOD_BALANCE.fields])
+    return _parsed(lines, pattern).where(accepted()).select(*_typed_fields())
 
 
 def supply_csv_rejects(lines: DataFrame, pattern: str = params.SUPPLY_CSV_PATTERN) -> DataFrame:
@@ -95,10 +100,14 @@ def load_supply_csv(
 ) -> None:
     """Replace the raw supply table with the accepted lines and write the rejected ones apart.
 
-    Both writes replace their previous content and commit only when every task succeeds.
+    Every line is parsed once, into a folder of its own. Only when that is complete does either table
+    lose its previous content.
     """
-    supply_csv_rows(lines, pattern).write.mode("overwrite").parquet(table_path)
-    supply_csv_rejects(lines, pattern).write.mode("overwrite").parquet(rejects_path)
+    line = F.when(~accepted(), F.struct("file_name", "line_no", "line"))
+    parsed = staged(_parsed(lines, pattern).select(line.alias("rejected"), *_typed_fields()), "supply-csv")
+    rows = parsed.where(F.col("rejected").isNull()).drop("rejected")
+    rows.write.mode("overwrite").parquet(table_path)
+    parsed.where(F.col("rejected").isNotNull()).select("rejected.*").write.mode("overwrite").parquet(rejects_path)
 
 
 def read_landed_lines(spark: SparkSession, folder: str, pattern: str = params.SUPPLY_CSV_PATTERN) -> DataFrame:

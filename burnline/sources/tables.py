@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.errors import PySparkNotImplementedError
 from pyspark.sql import DataFrame, SparkSession
 
 from burnline import schemas
+from burnline.session import run_folder
 
 TABLE_SCHEMAS = {
     "area_exclusions": schemas.AREA_EXCLUSIONS,
@@ -21,34 +21,24 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, base_dir: str, name: str, spread: bool = False) -> DataFrame:
-    """Read a raw table stored as ``<base_dir>/<name>.parquet`` with its fixed schema.
+def stream_path(base_dir: str, name: str) -> str:
+    """A table's path for a file stream, whether the table is one file or a folder of them.
 
-    Filters and projections applied later reach the Parquet scan (pushed filters, pruned
-    columns), so callers never need to select columns up front. ``spread`` is for tables whose
-    rows each cost real work (parsing a text body): see ``spread_splits``.
+    Streams take a folder or a pattern, not a file, so the path is a pattern that matches itself alone.
     """
-    schema = TABLE_SCHEMAS.get(name)
-    reader = spark.read if schema is None else spark.read.schema(schema)
-    df = reader.parquet(table_path(base_dir, name))
-    return spread_splits(df) if spread else df
+    path = table_path(base_dir, name)
+    return f"{path[:-1]}[{path[-1]}]"
 
 
-def spread_splits(df: DataFrame, min_splits: int | None = None) -> DataFrame:
-    """Make sure per-row work over ``df`` runs in at least ``min_splits`` tasks.
+def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    """Read a raw table stored as ``<base_dir>/<name>.parquet`` with its fixed schema.
 
-    A scan gets one task per file split, and a file written as one row group cannot be split,
-    so a small landing table can arrive as a single task and leave every other core idle while
-    it parses. Only then are rows dealt round-robin to ``min_splits`` tasks (default: the
-    cluster's parallelism). A large table already has more splits than that and is left as it
-    is, so the extra exchange never touches big inputs.
+    Filters and projections applied later reach the Parquet scan (pushed filters, pruned
+    columns), so callers never need to select columns up front.
     """
-    try:
-        target = min_splits or df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except (AttributeError, NotImplementedError, PySparkNotImplementedError):
-        return df  # a Spark Connect session exposes no splits; the scan stays as planned
-    return df if splits >= target else df.repartition(target)
+    schema = TABLE_SCHEMAS.get(name)
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(table_path(base_dir, name))
 
 
 def grouped_for_write(df: DataFrame, partition_by: list[str]) -> DataFrame:
@@ -66,9 +56,11 @@ def grouped_for_write(df: DataFrame, partition_by: list[str]) -> DataFrame:
 def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Fully rebuild a published table at ``path`` (Parquet), replacing its previous content.
 
-    The write commits only when every task succeeds, so a failed job leaves the previous
-    content in place.
+    The rows are computed into a folder of their own first. A job that fails while computing them
+    leaves the previous content in place, and should the replacement itself be cut short, the new
+    rows are still there.
     """
+    df = staged(df, "replacement")
     if partition_by:
         df = grouped_for_write(df, partition_by)
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
@@ -77,6 +69,13 @@ def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
     writer.parquet(path)
 
 
+def staged(df: DataFrame, label: str) -> DataFrame:
+    """Compute ``df`` into a fresh folder under the shared one and read it from there."""
+    path = run_folder(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def publish_view(df: DataFrame, name: str) -> DataFrame:
     """Make a staged or intermediate relation queryable by name without storing it."""
     df.createOrReplaceTempView(name)

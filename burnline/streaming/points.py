@@ -4,7 +4,9 @@ A streaming aggregation keeps running sums per (user, family, local day) in the
 emits the updated totals of every micro-batch (update mode). ``foreachBatch`` replaces those days
 in a month-partitioned result table. The watermark runs on the start of the local day, delayed by
 the allowed lateness plus a margin, so state for a day is dropped only once no point of it can
-still count; points received later than that may be left out. The checkpoint holds the offsets
+still count; points received later than that may be left out. A device clock that runs ahead must not
+move the watermark, so no point's day counts as later than the day it was received. A day that such
+points split keeps one total per part, and readers add them up. The checkpoint holds the offsets
 and the state, so a restart neither loses nor double-counts points, and a replayed batch rewrites
 the same totals.
 """
@@ -24,9 +26,13 @@ from burnline.sources.tables import grouped_for_write
 
 ROLLUP_KEY = ["user_id", "source_family", "activity_date"]
 MONTH = "activity_month"
+PART = "received_by"  # the day itself, or the earlier day on which a point dated ahead was received
 _FIELDS = {f.name: f for f in DAILY_ACTIVITY.fields}
 ROLLUP_SCHEMA = T.StructType(
-    [_FIELDS[c] for c in [*ROLLUP_KEY, *METRIC_COLUMNS]] + [T.StructField(MONTH, T.StringType())]
+    [_FIELDS[c] for c in ROLLUP_KEY]
+    + [T.StructField(PART, T.DateType())]
+    + [_FIELDS[c] for c in METRIC_COLUMNS]
+    + [T.StructField(MONTH, T.StringType())]
 )
 
 
@@ -42,25 +48,26 @@ def rollup_stream(points: DataFrame, late_days: int = 30, tz: str = params.LOCAL
         "user_id",
         "source_family",
         local_date(F.col("ts"), tz).alias("activity_date"),
+        F.least(local_date(F.col("ts"), tz), local_date(F.col("received_at"), tz)).alias(PART),
         metric.alias("_metric"),
         "value",
     ).where(F.col("_metric").isNotNull())
     # Event time of a point's day: the day's start. A point received within ``late_days`` of its
     # instant is never behind a watermark this far back (two days cover the local offset and the
     # length of a day).
-    with_day = tagged.withColumn("_day_start", F.col("activity_date").cast("timestamp"))
+    with_day = tagged.withColumn("_day_start", F.col(PART).cast("timestamp"))
     watermarked = with_day.withWatermark("_day_start", f"{late_days + 2} days")
     aggs = []
     for name, (column, whole) in params.METRIC_COLUMN.items():
         total = F.sum(F.when(F.col("_metric") == name, F.col("value")))
         aggs.append((F.round(total).cast("bigint") if whole else total).alias(column))
-    return watermarked.groupBy("user_id", "source_family", "activity_date", "_day_start").agg(*aggs)
+    return watermarked.groupBy("user_id", "source_family", "activity_date", PART, "_day_start").agg(*aggs)
 
 
 def _same_key(left: DataFrame, right: DataFrame) -> Column:
     """Key equality that treats a NULL device family as a value."""
     cond = None
-    for k in ROLLUP_KEY:
+    for k in [*ROLLUP_KEY, PART]:
         c = left[k].eqNullSafe(right[k])
         cond = c if cond is None else cond & c
     return cond
@@ -68,7 +75,7 @@ def _same_key(left: DataFrame, right: DataFrame) -> Column:
 
 def replace_days(spark: SparkSession, path: str, updated: DataFrame) -> None:
     """Replace the given day totals in the result table, keeping every other day."""
-    rows = updated.select(*ROLLUP_KEY, *METRIC_COLUMNS).withColumn(
+    rows = updated.select(*ROLLUP_KEY, PART, *METRIC_COLUMNS).withColumn(
         MONTH, F.date_format("activity_date", "yyyy-MM")
     ).persist()
     try:
@@ -90,7 +97,9 @@ def replace_days(spark: SparkSession, path: str, updated: DataFrame) -> None:
 
 
 def read_rollup_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(ROLLUP_SCHEMA).parquet(path).select(*ROLLUP_KEY, *METRIC_COLUMNS)
+    """The maintained totals, one row per user, device family and local day."""
+    parts = spark.read.schema(ROLLUP_SCHEMA).parquet(path)
+    return parts.groupBy(*ROLLUP_KEY).agg(*[F.sum(m).alias(m) for m in METRIC_COLUMNS])
 
 
 def start_points_rollup(
