@@ -1,8 +1,8 @@
 """Toxic spans by a linear-chain conditional random field over words.
 
-Documents carry labels, words do not. In documents labelled toxic, a word counts as toxic if it is
-much more frequent there than in clean ones and stands between ever new neighbours; a passage that
-copies repeat does not. The field learns from words labelled so. Its forward-backward marginals give
+Documents carry labels, words do not. In documents labelled toxic, a word counts as toxic if it, or the
+way it begins, is much more frequent there than in clean ones and stands between ever new neighbours; a
+passage that copies repeat does not. The field learns from words labelled so. Its forward-backward marginals give
 the offending spans, and the strongest marginal gives the document's score.
 """
 
@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from burnline.llm.common import in_training_part, sample_by_label
 
 WORD = re.compile(r"\w+")
+BEGINNINGS = (10, 9, 8, 7, 6, 5, 4)  # letters
+CACHED_WORDS = 400_000
 ROW = 128  # words per row of the scan
 AT_ONCE = 400_000  # words scanned together
 THRESHOLD = 0.7
@@ -93,10 +95,23 @@ def marginals(emit: np.ndarray, first: np.ndarray, start: float, trans: np.ndarr
     return f1 * b1 / (f0 * b0 + f1 * b1)
 
 
+class WordWeights(dict):
+    """Weight of each word: that of its most specific form with a weight of its own."""
+
+    def __init__(self, known: dict[str, float], other: float):
+        self.known, self.other = known, other
+
+    def __missing__(self, word: str) -> float:
+        if len(self) >= CACHED_WORDS:
+            self.clear()
+        self[word] = weight = next((self.known[f] for f in forms(word) if f in self.known), self.other)
+        return weight
+
+
 @dataclass
 class ToxicSpans:
     weights: dict[str, float]
-    other: float  # weight of words that the sample does not hold
+    other: float  # weight of words of which the sample holds no form
     start: float
     trans: np.ndarray
 
@@ -117,12 +132,12 @@ class ToxicSpans:
                     spans[i] = _spans(texts[i], found[at:end])
             group.clear(), emit.clear(), firsts.clear()
 
-        get, other = self.weights.get, self.other
+        get = WordWeights(self.weights, self.other).__getitem__
         for i, text in enumerate(texts):
             if words := WORD.findall(text) if text else []:
                 group.append(i)
                 firsts.append(len(emit))
-                emit.extend([get(w, other) for w in map(str.lower, words)])
+                emit.extend(map(get, map(str.lower, words)))
                 if len(emit) > AT_ONCE:
                     scan()
         scan()
@@ -144,23 +159,23 @@ def _spans(text: str, found: np.ndarray) -> list[tuple]:
     return [tuple(x) for x in out]
 
 
-def toxic_words(
-    toxic: list[list[str]], clean: list[list[str]], least_ratio: float = 8.0, least_evidence: float = 16.0
+def forms(word: str) -> list[str]:
+    """The word and its beginnings, marked by a star, from the most to the least specific."""
+    return [word, *(word[:n] + "*" for n in BEGINNINGS if len(word) > n)]
+
+
+def toxic_forms(
+    toxic: list[list[str]], clean: list[list[str]], least_ratio: float = 20.0, least_evidence: float = 14.0
 ) -> set[str]:
-    """Words that mark toxic texts: see the module's description.
+    """Words and beginnings of words that mark toxic texts: see the module's description.
 
     ``least_ratio`` is how much more frequent they are there. ``least_evidence`` is the log likelihood
-    ratio against chance; thousands of words are tried, and some rare ones always look one-sided.
+    ratio against chance; thousands of forms are tried, and some rare ones always look one-sided.
     """
-    contexts: dict[str, set] = defaultdict(set)
     inside, outside = Counter(), Counter()
-    for words in toxic:
-        inside.update(set(words))
-        for before, word, after in zip(["", *words], words, [*words[1:], ""], strict=False):
-            if len(contexts[word]) < 1000:
-                contexts[word].add((before, after))
-    for words in clean:
-        outside.update(set(words))
+    for counts, texts in ((inside, toxic), (outside, clean)):
+        for words in texts:
+            counts.update({f for w in set(words) for f in forms(w)})
     share = (len(toxic) + 0.5) / (len(toxic) + len(clean) + 1)
 
     def one_sided(n: int, other: int) -> bool:
@@ -169,20 +184,28 @@ def toxic_words(
         evidence = n * np.log(part / share) + other * np.log((1 - part) / (1 - share))
         return odds >= least_ratio and evidence >= least_evidence
 
-    return {w for w, n in inside.items() if n > 3 and len(contexts[w]) >= 0.5 * n and one_sided(n, outside[w])}
+    found = {f for f, n in inside.items() if n > 3 and one_sided(n, outside[f])}
+    contexts: dict[str, set] = defaultdict(set)
+    for words in toxic:
+        for before, word, after in zip(["", *words], words, [*words[1:], ""], strict=False):
+            for f in forms(word):
+                if f in found:
+                    contexts[f].add((before, after))
+    return {f for f in found if len(contexts[f]) >= 0.5 * inside[f]}
 
 
 def fit(rows: list[tuple[int, str]], steps: int = 20, rate: float = 0.8) -> ToxicSpans:
     """Train the field on (label, text) rows by gradient ascent on the labels' likelihood."""
     texts = [(y, [w.lower() for w in WORD.findall(t or "")]) for y, t in rows]
     texts = [(y, words) for y, words in texts if words]
-    marks = toxic_words([w for y, w in texts if y], [w for y, w in texts if not y])
+    marks = toxic_forms([w for y, w in texts if y], [w for y, w in texts if not y])
     counts = Counter(w for _, words in texts for w in words)
-    known = {w: i for i, w in enumerate(sorted(w for w, n in counts.items() if n >= 3 or w in marks), start=1)}
+    form = {w: next((f for f in forms(w) if f in marks), w if n >= 3 else "") for w, n in counts.items()}
+    known = {f: i for i, f in enumerate(sorted(set(form.values()) - {""}), start=1)}
     if not texts:
         return ToxicSpans({}, -5.0, -5.0, np.zeros((2, 2)))
-    word = np.array([known.get(w, 0) for _, words in texts for w in words])
-    label = np.array([int(bool(y) and w in marks) for y, words in texts for w in words])
+    word = np.array([known.get(form[w], 0) for _, words in texts for w in words])
+    label = np.array([int(bool(y) and form[w] in marks) for y, words in texts for w in words])
     first = np.zeros(len(word), bool)
     first[np.cumsum([0] + [len(words) for _, words in texts[:-1]])] = True
     weight = np.full(len(known) + 1, -3.0)
@@ -204,7 +227,7 @@ def fit(rows: list[tuple[int, str]], steps: int = 20, rate: float = 0.8) -> Toxi
     return ToxicSpans({w: float(weight[i]) for w, i in known.items()}, float(weight[0]), start, bonds)
 
 
-def train(docs: DataFrame, labels: DataFrame, per_label: int = 600) -> ToxicSpans:
+def train(docs: DataFrame, labels: DataFrame, per_label: int = 1000) -> ToxicSpans:
     """Fit on about ``per_label`` toxic and as many clean whole texts of the training part."""
     known = labels.where(F.col("toxic").isNotNull()).select(F.col("doc_id").alias("_id"), F.col("toxic").cast("int").alias("_toxic"))
     chosen = sample_by_label(known.where(in_training_part(F.col("_id"))), "_toxic", "_id", per_label)
