@@ -165,7 +165,7 @@ def forms(word: str) -> list[str]:
 
 
 def toxic_forms(
-    toxic: list[list[str]], clean: list[list[str]], least_ratio: float = 20.0, least_evidence: float = 14.0
+    toxic: list[list[str]], clean: list[list[str]], least_ratio: float = 20.0, least_evidence: float = 11.0
 ) -> set[str]:
     """Words and beginnings of words that mark toxic texts: see the module's description.
 
