@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -58,3 +59,9 @@ def check_range(start: dt.date | None, end: dt.date | None) -> tuple[dt.date, dt
     if start > end:
         raise ValueError(f"the range starts after it ends: {start} > {end}")
     return start, end
+
+
+def local_time_utc(day: dt.date, hour: int, tz: str = params.LOCAL_TZ) -> dt.datetime:
+    """UTC wall time of a full local hour."""
+    local = dt.datetime.combine(day, dt.time(hour), tzinfo=ZoneInfo(tz))
+    return local.astimezone(dt.UTC).replace(tzinfo=None)

@@ -61,8 +61,10 @@ def merge_upsert(
     deleted. ``stamp`` may refer to batch columns (prefixed ``_b_``), and ``guard``, a condition
     over target and batch columns, can keep a matched target row unchanged.
 
-    One full outer join on the key; the output carries an ``_action`` column
-    (updated / inserted / unchanged) for reporting, which writers drop.
+    Target rows look up their key in the batch, then batch rows with new keys follow. Unlike a full
+    outer join, that lets adaptive execution split a key holding most target rows, provided ``batch`` is
+    a stored table. The output carries an ``_action`` column (updated / inserted / unchanged) for
+    reporting, which writers drop.
     """
     b = batch.select(
         *[F.col(k).alias(f"_k_{k}") for k in keys],
@@ -74,7 +76,8 @@ def merge_upsert(
     same_key = F.lit(True)
     for k in keys:
         same_key = same_key & F.col(k).eqNullSafe(F.col(f"_k_{k}"))
-    joined = t.join(b, same_key, "full_outer")
+    new = b.join(target.select(*keys).distinct(), same_key, "left_anti")
+    joined = t.join(b, same_key, "left").unionByName(new, allowMissingColumns=True)
     in_batch = F.col("_in_batch").isNotNull()
     in_target = F.col("_in_target").isNotNull()
     take = in_batch if guard is None else in_batch & (~in_target | guard)
@@ -191,6 +194,7 @@ def upsert_daily_table(
         months = months_of(batch)
     if not months:
         return 0
+    batch = staged(batch, "daily-batch")
     target = read_daily_table(spark, path, months).select(*DAILY_COLUMNS)
     merged = merge_upsert(target, batch, stamp, keys, guard=guard)
     obs = Observation()

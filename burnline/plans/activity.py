@@ -107,18 +107,20 @@ def personal_vs_world(
     factor: float = params.CLASS_FACTOR,
     keys: Sequence[str] = MATCH_KEYS,
     buckets: int | None = None,
-    matches: DataFrame | None = None,
+    best: DataFrame | None = None,
 ) -> DataFrame:
     """The flagship fact: every stored day with its match, the world baseline and its class.
 
     Plan: rows are matched per distinct calorie value; each key's best match is a grouped
     minimum, combined map-side, so a key holding a huge share of the rows collapses before the
     shuffle. The matches are then joined back to every stored row of the key (NULL-calorie rows
-    included) with a left equi-join, which adaptive execution splits if one key is hot; a NULL
-    key matches nothing. The one-row baseline is attached as a scalar subquery. An empty
+    included) with a left equi-join; a NULL key matches nothing. Adaptive execution splits a hot key
+    there only if both sides were shuffled for the join, so large runs store the result of
+    ``nearest_country_match`` first and pass it as ``best``. The one-row baseline is attached as a scalar subquery. An empty
     baseline empties the fact.
     """
-    best = nearest_country_match(daily, country_year, keys, buckets, matches)
+    if best is None:
+        best = nearest_country_match(daily, country_year, keys, buckets)
     rows = daily.join(best, list(keys), "left")
     base = one_row(baseline, "baseline_year", "world_avg_kcal_per_capita_per_day")
     c = F.col(CALORIES)

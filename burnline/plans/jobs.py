@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from burnline import params
-from burnline.functions.dates import check_range, lookback_window
+from burnline.functions.dates import check_range, local_time_utc, lookback_window
 from burnline.operators.upsert import (
     create_daily_table,
     daily_table_exists,
@@ -26,11 +26,12 @@ from burnline.operators.upsert import (
     upsert_daily_table,
     write_daily_table,
 )
-from burnline.plans import activity, loads, quality, supply
+from burnline.plans import activity, loads, quality, supply, trends
+from burnline.plans.payload_shapes import payload_shape_changes as shapes_of
 from burnline.schemas import DAILY_COLUMNS, FOOD_BALANCE, METRIC_COLUMNS
 from burnline.session import ensure_checkpoint_dir, run_folder
 from burnline.sources import csv_chunks
-from burnline.sources.tables import read_table, replace_table, stream_path
+from burnline.sources.tables import read_table, replace_table, staged, stream_path
 from burnline.streaming.points import read_rollup_table, start_points_rollup
 from burnline.streaming.responses import start_response_upsert
 
@@ -129,9 +130,9 @@ def personal_vs_world(
 ) -> DataFrame:
     """Publish the flagship fact: every stored day with match, baseline, excess, ratio and class."""
     cy = country_years(spark, base_dir)
-    fact = activity.personal_vs_world(
-        staged_activity(spark, base_dir), cy, supply.world_baseline(cy, min_count), factor
-    )
+    daily = staged_activity(spark, base_dir)
+    best = staged(activity.nearest_country_match(daily, cy), "nearest-matches")
+    fact = activity.personal_vs_world(daily, cy, supply.world_baseline(cy, min_count), factor, best=best)
     return published(fact, "personal_vs_world", table_path)
 
 
@@ -170,6 +171,56 @@ def threshold_sensitivity(
     )
 
 
+def monthly_class_trend(
+    spark: SparkSession, base_dir: str, min_count: int = params.MIN_COVERAGE, factor: float = params.CLASS_FACTOR
+) -> DataFrame:
+    """Share of each sustainability class per user and calendar month."""
+    return trends.monthly_class_trend(classified_days(spark, base_dir, min_count, factor))
+
+
+def country_supply_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Yearly change of kcal supply and population per country."""
+    return trends.country_supply_trend(country_years(spark, base_dir))
+
+
+def match_country_frequency(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How often each country-year is the nearest match, over all users."""
+    return trends.match_country_frequency(nearest_country_match(spark, base_dir))
+
+
+def personal_vs_home_country(
+    spark: SparkSession, base_dir: str, factor: float = params.CLASS_FACTOR
+) -> DataFrame:
+    """Every stored day against the food supply of the user's own country."""
+    homes = read_table(spark, base_dir, "user_homes")
+    return trends.personal_vs_home_country(
+        staged_activity(spark, base_dir), homes, country_years(spark, base_dir), factor
+    )
+
+
+def humanity_scaled_demand(
+    spark: SparkSession, base_dir: str, min_count: int = params.MIN_COVERAGE
+) -> DataFrame:
+    """World supply over the demand if everyone burned as much as each user."""
+    return trends.humanity_scaled_demand(
+        staged_activity(spark, base_dir), country_years(spark, base_dir), min_count
+    )
+
+
+def humanity_share_below_burn(
+    spark: SparkSession, base_dir: str, min_count: int = params.MIN_COVERAGE
+) -> DataFrame:
+    """Share of the world's population supplied with less than each day's burn."""
+    return trends.humanity_share_below_burn(
+        staged_activity(spark, base_dir), country_years(spark, base_dir), min_count
+    )
+
+
+def food_item_sum_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Published total supply against the sum over single foods, per country-year."""
+    return trends.food_item_sum_drift(raw_supply(spark, base_dir), read_table(spark, base_dir, "area_exclusions"))
+
+
 def day_bounds(spark: SparkSession, base_dir: str, tz: str = params.LOCAL_TZ) -> DataFrame:
     """Local-midnight request window of every stored date, in epoch milliseconds."""
     return activity.day_bounds_table(staged_activity(spark, base_dir), tz)
@@ -192,6 +243,7 @@ def calorie_quantiles_approx(spark: SparkSession, base_dir: str) -> DataFrame:
 
 AS_OF_NOW = dt.datetime(2026, 3, 1, 5, 0, 0)  # UTC wall time, 06:00 in Copenhagen
 REFRESH_TODAY = dt.date(2025, 11, 20)
+REPLAY_FIRST = dt.date(2025, 11, 17)
 REFRESH_NOW = dt.datetime(2025, 11, 20, 5, 0, 0)
 BACKFILL_START, BACKFILL_END = dt.date(2025, 1, 1), dt.date(2025, 1, 31)
 POINTS_START, POINTS_END = dt.date(2025, 2, 1), dt.date(2025, 2, 28)
@@ -224,6 +276,11 @@ def latest_response_per_day(spark: SparkSession, base_dir: str) -> DataFrame:
     return loads.latest_response_per_day(responses(spark, base_dir))
 
 
+def payload_shape_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every path and value type in landed responses, with first and last sighting."""
+    return shapes_of(responses(spark, base_dir))
+
+
 def late_correction_days(spark: SparkSession, base_dir: str, days: int = params.LOOKBACK_DAYS) -> DataFrame:
     """Valid responses fetched too late for the scheduled lookback window."""
     return loads.late_correction_days(responses(spark, base_dir), days)
@@ -368,11 +425,35 @@ def points_refresh_upsert(
     return read_daily_table(spark, path).select(*DAILY_COLUMNS)
 
 
+def scheduled_loads_replay(
+    spark: SparkSession,
+    base_dir: str,
+    first: dt.date | None = REPLAY_FIRST,
+    last: dt.date | None = REFRESH_TODAY,
+    days: int = params.LOOKBACK_DAYS,
+    table_path: str | None = None,
+) -> DataFrame:
+    """The scheduled load of every morning from ``first`` to ``last``, each on the table the last one left.
+
+    A correction that is fetched after its day has left the lookback stays missed, as in real operation.
+    """
+    first, last = check_range(first, last)
+    path = daily_table(spark, base_dir, "replay", table_path)
+    landed = responses(spark, base_dir)
+    for n in range((last - first).days + 1):
+        today = first + dt.timedelta(days=n)
+        start, end = lookback_window(today, days)
+        affected = refresh_window(
+            spark, path, landed, start, end, local_time_utc(today, 6), quarantine_path=f"{path}-rejects"
+        )
+        log.warning("scheduled load of %s: %d rows updated or inserted", today, affected)
+    return read_daily_table(spark, path).select(*DAILY_COLUMNS)
+
+
 def rollup_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stored days that disagree with, or are missing from, the totals of raw points."""
-    return loads.rollup_reconciliation(
-        loads.local_day_rollup(points(spark, base_dir)), staged_activity(spark, base_dir)
-    )
+    rollup = staged(loads.local_day_rollup(points(spark, base_dir)), "point-totals")
+    return loads.rollup_reconciliation(rollup, staged_activity(spark, base_dir))
 
 
 def source_freshness(
@@ -462,9 +543,9 @@ def model_relations(
     written there once (small tables: one row per country-year and per distinct calorie value)
     and every consumer reads them back, so the matching runs once however many tests read it.
     """
-    staged = staged_supply(spark, base_dir)
+    measures = staged_supply(spark, base_dir)
     daily = staged_activity(spark, base_dir)
-    cy = supply.country_year_supply(staged, read_table(spark, base_dir, "area_exclusions"))
+    cy = supply.country_year_supply(measures, read_table(spark, base_dir, "area_exclusions"))
     if folder:
         replace_table(cy, f"{folder}/country_year")
         cy = spark.read.parquet(f"{folder}/country_year")
@@ -472,15 +553,18 @@ def model_relations(
     if folder:
         replace_table(matches, f"{folder}/value_matches")
         matches = spark.read.parquet(f"{folder}/value_matches")
+    best = activity.nearest_country_match(daily, cy, matches=matches)
+    if folder:
+        best = staged(best, "nearest-matches")
     baseline = supply.world_baseline(cy, min_count)
     return {
-        "staged_supply": staged,
+        "staged_supply": measures,
         "staged_activity": daily,
         "country_year": cy,
-        "nearest_match": activity.nearest_country_match(daily, cy, matches=matches),
+        "nearest_match": best,
         "baseline": baseline,
         "supply_fact": supply.world_supply_fact(cy),
-        "daily_fact": activity.personal_vs_world(daily, cy, baseline, factor, matches=matches),
+        "daily_fact": activity.personal_vs_world(daily, cy, baseline, factor, best=best),
     }
 
 

@@ -2,7 +2,7 @@
 
 Landed responses carry an envelope (user, local day requested, device family, fetch time) and the
 JSON body as returned. Parsing is a per-row expression (no shuffle); the newest valid response of a
-key is one grouped aggregate; the upsert is one full outer join per touched month.
+key is one grouped aggregate.
 
 Raw device points give a second route to the same daily totals: a grouped sum per user, family
 and local day.
@@ -214,8 +214,11 @@ def rollup_reconciliation(rollup: DataFrame, stored: DataFrame) -> DataFrame:
     """Stored days that disagree with the point totals, or exist on one side only.
 
     A metric agrees when both sides are NULL, or both are set and differ by at most 0.05
-    (calories, distance) or not at all (steps, minutes). One full outer join on the key;
-    repeated stored rows give repeated output rows.
+    (calories, distance) or not at all (steps, minutes). Repeated stored rows give repeated output rows.
+
+    Every stored day looks up its totals, then totals without a stored day follow. Unlike a full outer
+    join, that lets adaptive execution split a key holding most stored rows, provided ``rollup`` is a
+    stored table.
     """
     s = stored.select(
         *DAILY_KEY, *[F.col(m).alias(f"stored_{m}") for m in METRIC_COLUMNS], F.lit(True).alias("_s")
@@ -223,7 +226,8 @@ def rollup_reconciliation(rollup: DataFrame, stored: DataFrame) -> DataFrame:
     r = rollup.select(
         *DAILY_KEY, *[F.col(m).alias(f"points_{m}") for m in METRIC_COLUMNS], F.lit(True).alias("_r")
     )
-    joined = s.join(r, DAILY_KEY, "full_outer")
+    only_points = r.join(stored.select(*DAILY_KEY).distinct(), DAILY_KEY, "left_anti")
+    joined = s.join(r, DAILY_KEY, "left").unionByName(only_points, allowMissingColumns=True)
 
     def agrees(m: str, tolerance: float | None) -> Column:
         a, b = F.col(f"stored_{m}"), F.col(f"points_{m}")

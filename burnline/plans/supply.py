@@ -13,7 +13,7 @@ Relations (all lazy DataFrames):
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from burnline import params
@@ -119,13 +119,21 @@ def yearly_weighted_supply(country_year: DataFrame, min_count: int = params.MIN_
     )
 
 
-def world_baseline(country_year: DataFrame, min_count: int = params.MIN_COVERAGE) -> DataFrame:
-    """Weighted mean supply of the latest year with at least ``min_count`` complete rows.
+def checked_population(total: Column) -> Column:
+    """The world's population; a sum of zero fails the job.
+
+    It would give a NULL baseline, which silently classes every measured day as within the average.
+    """
+    return F.when(
+        total == 0, F.raise_error(F.lit("world baseline: population sum of the baseline year is zero"))
+    ).otherwise(total)
+
+
+def world_totals(country_year: DataFrame, min_count: int = params.MIN_COVERAGE) -> DataFrame:
+    """Population and population-weighted supply of the latest year with ``min_count`` complete rows.
 
     One grouped pass computes coverage and both sums for every year; the latest covered year is
-    then picked from the per-year rows. No covered year gives no row. A zero population sum in
-    the chosen year fails the job rather than publish a NULL baseline, which would silently class
-    every measured day as within the world average.
+    then picked from the per-year rows. No covered year gives no row.
     """
     sums = _yearly_sums(country_year).where(F.col("country_count") >= F.lit(min_count))
     latest = sums.agg(
@@ -133,13 +141,16 @@ def world_baseline(country_year: DataFrame, min_count: int = params.MIN_COVERAGE
     ).where(F.col("b").isNotNull())
     return latest.select(
         F.col("b.year").alias("baseline_year"),
-        F.when(
-            F.col("b.weight_sum") == 0,
-            F.raise_error(F.lit("world baseline: population sum of the baseline year is zero")),
-        )
-        .otherwise(F.col("b.weighted_sum") / F.col("b.weight_sum"))
-        .cast("double")
-        .alias("world_avg_kcal_per_capita_per_day"),
+        F.col("b.weighted_sum").alias("weighted_sum"),
+        checked_population(F.col("b.weight_sum")).alias("world_population"),
+    )
+
+
+def world_baseline(country_year: DataFrame, min_count: int = params.MIN_COVERAGE) -> DataFrame:
+    """Weighted mean supply of the latest covered year (zero or one row); see ``world_totals``."""
+    mean = (F.col("weighted_sum") / F.col("world_population")).cast("double")
+    return world_totals(country_year, min_count).select(
+        "baseline_year", mean.alias("world_avg_kcal_per_capita_per_day")
     )
 
 

@@ -78,6 +78,8 @@ DAILY_ACTIVITY = T.StructType(
     ]
 )
 
+USER_HOMES = T.StructType([T.StructField("user_id", T.LongType()), T.StructField("area_code", T.LongType())])
+
 DAILY_KEY = ["user_id", "activity_date", "source_family"]
 METRIC_COLUMNS = ["calories_burned_kcal", "steps", "distance_meters", "active_zone_minutes"]
 DAILY_COLUMNS = [f.name for f in DAILY_ACTIVITY.fields]

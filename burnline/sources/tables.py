@@ -14,6 +14,7 @@ TABLE_SCHEMAS = {
     "activity_points": schemas.ACTIVITY_POINTS,
     "activity_responses": schemas.ACTIVITY_RESPONSES,
     "daily_activity": schemas.DAILY_ACTIVITY,
+    "user_homes": schemas.USER_HOMES,
 }
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 
-from burnline.plans import jobs, loads, supply
+from burnline.plans import activity, jobs, loads, supply
 from burnline.sources import csv_chunks
 from burnline.sources.tables import grouped_for_write
 
@@ -50,9 +50,12 @@ def test_staging_filter_reaches_the_scan(spark, data_dir):
 
 
 def test_flagship_has_no_python_and_no_pairing(spark, data_dir):
-    df = jobs.personal_vs_world(spark, str(data_dir / "sf0.1"))
-    df.collect()
-    text = plan_text(df)
+    base = str(data_dir / "sf0.1")
+    cy = jobs.country_years(spark, base)
+    df = activity.personal_vs_world(jobs.staged_activity(spark, base), cy, supply.world_baseline(cy))
+    assert df.count() > 0
+    text = df._jdf.queryExecution().executedPlan().toString()  # subqueries and all
+    assert "Window" in text and "LeftOuter" in text
     for banned in ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"]:
         assert banned not in text
 
