@@ -231,7 +231,8 @@ def train(docs: DataFrame, labels: DataFrame, per_label: int = 1000) -> ToxicSpa
     """Fit on about ``per_label`` toxic and as many clean whole texts of the training part."""
     known = labels.where(F.col("toxic").isNotNull()).select(F.col("doc_id").alias("_id"), F.col("toxic").cast("int").alias("_toxic"))
     chosen = sample_by_label(known.where(in_training_part(F.col("_id"))), "_toxic", "_id", per_label)
-    rows = docs.select("doc_id", "text").join(chosen, F.col("doc_id") == F.col("_id"))
+    # The sample's ids are few whatever the size of the tables; broadcasting them leaves the texts unshuffled.
+    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("_id"))
     return fit([(r["_toxic"], r["text"]) for r in rows.orderBy("doc_id").select("_toxic", "text").collect()])
 
 
