@@ -39,6 +39,11 @@ _INDEX_TYPES = {n.split()[0]: pa.int64() for n in INDEX.split(", ")} | {"text":
 _VERDICT_TYPES = {n.split()[0]: pa.int64() for n in VERDICT.split(", ")} | {"digest": pa.binary()}
 
 
+def _later(a: tuple, b: tuple) -> tuple:
+    """Of two (document, row), that with the larger id; having no id comes before every id."""
+    return max(a, b, key=lambda x: (x[0] is not None, x[0] or 0, x[1]))
+
+
 def _index_files(held_bytes: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[int, list[list]] = {}
@@ -65,7 +70,7 @@ def _index_files(held_bytes: int):
                     chain.append(found)
                     size += len(text) + 300
                 found[2] += 1
-                found[3] = max(found[3], (doc, row))
+                found[3] = _later(found[3], (doc, row))
                 met.append((doc, row, found[1], None, None, None, None, None, None))
             yield _arrow(_INDEX_TYPES, met)
             if size > held_bytes:
@@ -138,7 +143,7 @@ def _owner(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             # A dict compares the whole texts, so only equal bytes share a link.
             n, last, members = chain.get(text, (0, (doc, row), []))
             members.append(entry)
-            chain[text] = (n + copies, max(last, (doc, row)), members)
+            chain[text] = (n + copies, _later(last, (doc, row)), members)
         yield _arrow(_VERDICT_TYPES, out)
         out.clear()
     close()
@@ -157,8 +162,9 @@ def exact_groups(
     """One row per input row: doc_id, keep_id, group_size, kept, text_sha256.
 
     Texts are equal when their bytes are; a null text counts as empty. Of equal texts the row with
-    the largest id is kept, and of rows that repeat that id exactly one. Other columns are ignored,
-    whatever their names. An empty table gives an empty result.
+    the largest id is kept, and of rows that repeat that id exactly one. A row without id is kept only
+    if no equal text has one. Other columns are ignored, whatever their names. An empty table gives an
+    empty result.
 
     ``bucket_bytes`` is the text a bucket may hold before it splits. It grows where the corpus would
     need more than ``max_buckets``. ``held_bytes`` bounds the texts that a scanning task remembers.
@@ -203,12 +209,17 @@ def exact_groups(
     )
 
 
+def _id_or_none(column: str) -> Column:
+    """The id as text, empty for none, so that rows without id still find each other in a join."""
+    return F.coalesce(F.col(column).cast("long").cast("string"), F.lit(""))
+
+
 def drop_copies(docs: DataFrame) -> DataFrame:
     """``docs`` without exact copies: of equal texts one row stays, with all its columns."""
     kept = exact_groups(docs).where("kept").select(
-        F.col("doc_id").alias("_kept_id"), F.col("text_sha256").alias("_kept_text")
+        _id_or_none("doc_id").alias("_kept_id"), F.col("text_sha256").alias("_kept_text")
     )
     digest = F.sha2(F.coalesce(F.col("text"), F.lit("")).cast("binary"), 256)
-    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("_id"), digest.alias("_text"))
+    rows = docs.select(F.struct("*").alias("row"), _id_or_none("doc_id").alias("_id"), digest.alias("_text"))
     same = (F.col("_id") == F.col("_kept_id")) & (F.col("_text") == F.col("_kept_text"))
     return rows.join(kept, same, "left_semi").dropDuplicates(["_id", "_text"]).select("row.*")

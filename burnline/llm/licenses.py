@@ -87,7 +87,8 @@ def scan_licenses(
 
     A rule matches where its sentences follow each other; sentences without identifier may stand
     between them. A null or empty text, and one that matches no rule, gives no row. Repeated rows
-    with one id give one result if their texts agree. Other columns are ignored.
+    give one result; different texts under one id, or without id, are scanned apart. Other columns are
+    ignored.
 
     Only sentences with an identifier leave the scan, so the shuffle holds licence notices alone.
     ``sentences`` and ``rules`` are the fixed tables above or a user's own, broadcast with the plan.
@@ -95,11 +96,13 @@ def scan_licenses(
     spark = docs.sparkSession
     known = spark.createDataFrame([(text, name) for name, text in sentences.items()], "words string, name string")
     longest = max(map(len, sentences.values())) * 2
-    cut = docs.select(F.col(id_col).alias("doc_id"), F.posexplode(F.split(F.col(text_col), SENTENCE_END)).alias("at", "raw"))
+    cut = docs.select(
+        F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("text_key"), F.posexplode(F.split(F.col(text_col), SENTENCE_END)).alias("at", "raw")
+    )
     # No known sentence is that long, whatever marks and spaces it had.
-    found = cut.where(F.char_length("raw") <= longest).select("doc_id", "at", normalised(F.col("raw")).alias("words"))
-    named = found.join(F.broadcast(known), "words").select("doc_id", F.struct("at", "name").alias("s"))
-    order = named.groupBy("doc_id").agg(F.array_sort(F.collect_set("s")).alias("s"))
+    found = cut.where(F.char_length("raw") <= longest).select("doc_id", "text_key", "at", normalised(F.col("raw")).alias("words"))
+    named = found.join(F.broadcast(known), "words").select("doc_id", "text_key", F.struct("at", "name").alias("s"))
+    order = named.groupBy("doc_id", "text_key").agg(F.array_sort(F.collect_set("s")).alias("s"))
 
     table = F.array(
         *[

@@ -117,11 +117,14 @@ def _time_of_budget(copies: DataFrame, budget: int, slices: int) -> float:
 
 
 def mixed(docs: DataFrame) -> DataFrame:
-    """``docs`` mixed to the default weights: each row as often as the mix takes it."""
+    """``docs`` mixed to the default weights: each row as often as the mix takes it.
+
+    Rows that share an id are taken equally often, and so are those without one.
+    """
     copies = mix_sources(docs).groupBy(F.col("doc_id").alias("_mixed")).agg(F.max("copies").alias("_copies"))
     rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("_id"))
     return (
-        rows.join(copies.where("_copies > 0"), F.col("_id") == F.col("_mixed"))
+        rows.join(copies.where("_copies > 0"), F.col("_id").eqNullSafe(F.col("_mixed")))
         .select("row", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
         .select("row.*")
     )

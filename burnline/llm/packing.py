@@ -124,17 +124,18 @@ def _tokenise_and_pack(path: str | None, size: int, window: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = WordTokens(path or tokenizer_file("word_bpe_49k.json"))
         first = TaskContext.get().partitionId() << 36
+        docs: list[int | None] = []
         rows: list[tuple] = []
 
         def pack() -> pa.RecordBatch:
-            nonlocal first, rows
-            table = np.array(rows, np.int64).reshape(-1, 5)
-            columns = [pa.array(np.ascontiguousarray(c)) for c in table.T]
+            nonlocal first, docs, rows
+            table = np.array(rows, np.int64).reshape(-1, 4)
+            columns = [pa.array(docs, pa.int64()), *[pa.array(np.ascontiguousarray(c)) for c in table.T]]
             columns.append(pa.array(np.zeros(len(table), np.int64)))
             pieces = pa.StructArray.from_arrays(columns, fields=list(PIECE))
             single = pa.ListArray.from_arrays(pa.array(np.arange(len(table) + 1), pa.int32()), pieces)
-            batch = _as_bins(single, table[:, 3], size, first)
-            first, rows = first + batch.num_rows, []
+            batch = _as_bins(single, table[:, 2], size, first)
+            first, docs, rows = first + batch.num_rows, [], []
             return batch
 
         for batch in batches:
@@ -142,7 +143,8 @@ def _tokenise_and_pack(path: str | None, size: int, window: int):
                 ids = words.document(text) + END_OF_TEXT
                 for piece, start in enumerate(range(0, len(ids) // 4, size)):
                     part = ids[4 * start : 4 * (start + size)]
-                    rows.append((doc, piece, start, len(part) // 4, zlib.crc32(part)))
+                    docs.append(doc)
+                    rows.append((piece, start, len(part) // 4, zlib.crc32(part)))
             if len(rows) >= window:
                 yield pack()
         if rows:
@@ -176,7 +178,7 @@ def pack_documents(
     """One row per piece: doc_id, piece, start, length, ids_crc32, sequence_id, offset.
 
     A document is its token ids and the end id 0; a null or empty text is the end id alone. Only
-    documents longer than ``size`` are cut. Repeated rows are packed as often as they occur, columns
+    documents longer than ``size`` are cut. A row without id is packed under a null id. Repeated rows are packed as often as they occur, columns
     other than id and text are ignored, and an empty table gives no rows.
 
     ``window`` bounds the pieces that a task packs at once and ``bins_per_task`` the sequences that

@@ -115,8 +115,9 @@ def near_duplicates(
 
     ``component_id`` is the smallest id that links of at most ``max_bits`` differing bits reach. A
     text without words, null included, has fingerprint zero. Texts with fewer words than a shingle
-    count as one shingle. Repeated rows give repeated rows; other columns are ignored; an empty
-    table gives an empty result.
+    count as one shingle. A row without id belongs to the group of its fingerprint but makes no links;
+    if no document with an id shares the fingerprint, its ``component_id`` is null. Repeated rows give
+    repeated rows; other columns are ignored; an empty table gives an empty result.
 
     Equal fingerprints collapse before the join, so the size of a group of copies does not matter.
     """
@@ -135,7 +136,11 @@ def near_duplicates(
 
 
 def drop_near_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each near-duplicate group, that with the smallest id."""
+    """``docs`` with one document of each near-duplicate group, that with the smallest id.
+
+    Of rows that repeat an id one stays. Rows without id cannot be told apart, so all of them stay.
+    """
     first = near_duplicates(docs).where("doc_id = component_id").select(F.col("doc_id").alias("_first"))
     rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("_id"))
-    return rows.join(first, F.col("_id") == F.col("_first"), "left_semi").dropDuplicates(["_id"]).select("row.*")
+    kept = rows.join(first, F.col("_id") == F.col("_first"), "left_semi").dropDuplicates(["_id"])
+    return kept.select("row.*").unionByName(docs.where(F.col("doc_id").isNull()))

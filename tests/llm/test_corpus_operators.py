@@ -13,6 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from burnline.llm import (
     exact_dedup,
     fingerprints,
@@ -291,3 +292,63 @@ def test_window_network_prefers_texts_like_its_corpus(spark, empty):
     assert (got[1001].log_likelihood, got[1001].per_word) == (0.0, None)
     none = pseudo_likelihood.encode(empty)
     assert pseudo_likelihood.score(none, pseudo_likelihood.train(none)).count() == 0
+
+
+@pytest.fixture(scope="module")
+def without_ids(spark):
+    """Rows that lack an id, next to some that have one and the same or nearly the same text."""
+    near = text_of(7, 400)
+    texts = [(None, text_of(1, 50)), (3, text_of(1, 50)), (None, text_of(2, 50)), (None, text_of(2, 50)), (None, None), (4, near + " x"), (5, near + " y"), (None, near)]
+    return spark.createDataFrame([(i, t, None, None, 1, "clash") for i, t in texts], SCHEMA).repartition(3)
+
+
+def test_rows_without_id_are_kept_whole(without_ids):
+    got = exact_dedup.exact_groups(without_ids, bucket_bytes=500).collect()
+    assert len(got) == 8 and sum(r.kept for r in got) == 6
+    assert {(r.doc_id, r.keep_id, r.group_size) for r in got if r.group_size == 2} == {(None, 3, 2), (3, 3, 2), (None, None, 2)}
+    left = exact_dedup.drop_copies(without_ids)
+    texts = [r.text for r in left.collect()]
+    assert len(texts) == len(set(texts)) == 6
+    assert sorted(r.text or "" for r in simhash.drop_near_copies(without_ids).where("doc_id is null").collect()) == sorted(
+        r.text or "" for r in without_ids.where("doc_id is null").collect()
+    )
+    assert sorted(r.doc_id for r in simhash.drop_near_copies(without_ids).where("doc_id is not null").collect()) == [3, 4]
+    assert mixing.mix_sources(without_ids).count() == 8
+    assert {r.text for r in mixing.mixed(without_ids).where("doc_id is null").collect()} <= {r.text for r in without_ids.collect()}
+    pieces = packing.pack_documents(without_ids, size=64).collect()
+    assert sum(r.piece == 0 for r in pieces) == 8 and sum(r.doc_id is None and r.piece == 0 for r in pieces) == 5
+    assert fingerprints.edited_likeness(without_ids).count() == 8
+    encoded = pseudo_likelihood.encode(without_ids)
+    assert pseudo_likelihood.score(encoded, pseudo_likelihood.train(encoded)).count() == 8
+    assert language_id.identify(without_ids, language_id.train(without_ids)).count() == 8
+
+
+def test_licences_of_texts_without_id_stay_apart(spark):
+    s = licenses.SENTENCES
+    halves = [(None, s["isc-grant"] + "."), (None, s["isc-warranty"] + "."), (None, "Released under the MIT License."), (None, None)]
+    got = licenses.scan_licenses(spark.createDataFrame(halves, "doc_id long, text string")).collect()
+    assert [(r.doc_id, r.license) for r in got] == [(None, "MIT")]
+
+
+def test_pipeline_drops_what_it_should_and_packs_the_rest(spark, scratch_dir):
+    """Clean, toxic and copied documents, all made up for the test, through all stages."""
+    rng = random.Random(5)
+    sources = ["a", "b", None]
+    # Sources of 5 : 2 : 1 documents of one length, so that the mix takes about every document once.
+    source = lambda i: sources[(0, 0, 0, 0, 0, 1, 1, 2)[i % 8]]
+    rows = [(i, text_of(1000 + i, 80), "en", source(i)) for i in range(320)]
+    toxic = [(1000 + i, text_of(3000 + i, 40) + " scumbags " + text_of(4000 + i, 40), "en", source(i)) for i in range(160)]
+    copies = [(2000 + i, rows[rng.randrange(50)][1], "en", source(i)) for i in range(40)]
+    spark.createDataFrame(rows + toxic + copies, "doc_id long, text string, lang string, source string").write.parquet(f"{scratch_dir}/documents.parquet")
+    labels = [(r[0], 1, int(r[0] >= 1000)) for r in rows + toxic]
+    spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{scratch_dir}/labels.parquet")
+    docs = spark.read.parquet(f"{scratch_dir}/documents.parquet")
+    for name, stage in corpus_pipeline.STAGES[:3]:
+        left = stage(spark, docs, str(scratch_dir))
+        assert left.columns == docs.columns, name
+        docs = spark.createDataFrame(left.collect(), left.schema)
+    kept = {r.doc_id: r.text for r in docs.collect()}
+    assert set(kept.values()) == {r[1] for r in rows} and len(kept) == len(rows)
+    pieces = corpus_pipeline.run(spark, str(scratch_dir)).collect()
+    packed = {r.doc_id for r in pieces}
+    assert packed <= kept.keys() and len(packed) > 0.95 * len(kept)
