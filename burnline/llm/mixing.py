@@ -44,14 +44,7 @@ def source_targets(sizes: DataFrame, weights: list[float], max_repeats: int = 3)
     return leveled.select("source", "source_size", F.least(F.coalesce(share, F.col("limit")), F.col("limit")).cast("double").alias("target"))
 
 
-def mix_sources(
-    docs: DataFrame,
-    id_col: str = "doc_id",
-    text_col: str = "text",
-    source_col: str = "source",
-    weights: tuple[float, ...] = (5, 2, 1),
-    max_repeats: int = 3,
-) -> DataFrame:
+def mix_sources(docs: DataFrame, **options) -> DataFrame:
     """One row per input row: doc_id, size, source_size, target, copies, taken.
 
     Sizes are words between white space; a null or empty text has size 0 and is taken as its place in
@@ -60,6 +53,23 @@ def mix_sources(
     occur; documents that finish at the same time as the last one are taken with it. An empty table
     gives an empty result. The shuffle is a hash of the id, so reruns agree.
 
+    ``options`` are those of ``mixed_queue``.
+    """
+    return mixed_queue(docs, **options).select(
+        "doc_id", "size", "source_size", "target", "copies", (F.col("size") * F.col("copies")).alias("taken")
+    )
+
+
+def mixed_queue(
+    docs: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    source_col: str = "source",
+    weights: tuple[float, ...] = (5, 2, 1),
+    max_repeats: int = 3,
+) -> DataFrame:
+    """(doc_id, source, place, size, source_size, target, copies): every row with its place in its source's queue.
+
     Running sums are two-level: over slices of a source, then within each slice, so that no task ever
     holds a whole source.
     """
@@ -70,7 +80,7 @@ def mix_sources(
     rows, budget = sized.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
     bits = max(0, (rows // ROWS_PER_SLICE).bit_length()) + 2
     place = F.xxhash64("doc_id")
-    queued = sized.withColumn("place", place).withColumn("slice", F.shiftrightunsigned("place", 64 - bits))
+    queued = sized.withColumn("place", place).withColumn("slice", F.shiftright("place", 64 - bits))
 
     slices = queued.groupBy("source", "slice").agg(F.sum("size").alias("slice_size"))
     in_source = W.partitionBy("source").orderBy("slice").rowsBetween(W.unboundedPreceding, -1)
@@ -85,20 +95,18 @@ def mix_sources(
     queue = stored(
         queued.withColumn("sent", F.sum("size").over(in_slice))
         .join(plan, F.col("source").eqNullSafe(F.col("s")) & (F.col("slice") == F.col("k")))
-        .select("doc_id", "size", "source_size", "target", (F.col("offset") + F.col("sent")).alias("sent")),
+        .select("doc_id", "source", "place", "size", "source_size", "target", (F.col("offset") + F.col("sent")).alias("sent")),
         "queue",
     )
 
     def finish(turn: int):
         """Virtual time at which the document's copy number ``turn`` has been sent."""
-        return F.coalesce((F.col("sent") + F.col("source_size") * turn) / F.col("target"), F.lit(0.0))
+        return F.coalesce(F.try_divide(F.col("sent") + F.col("source_size") * turn, F.col("target")), F.lit(0.0))
 
     copies = queue.select("size", F.explode(F.array(*[finish(i) for i in range(max_repeats)])).alias("finish"))
     end = _time_of_budget(copies, budget, 1 << bits)
     taken = sum(F.when(finish(i) <= end, 1).otherwise(0) for i in range(max_repeats))
-    return queue.select("doc_id", "size", "source_size", "target", taken.alias("copies")).withColumn(
-        "taken", F.col("size") * F.col("copies")
-    )
+    return queue.select("doc_id", "source", "place", "size", "source_size", "target", taken.alias("copies"))
 
 
 def _time_of_budget(copies: DataFrame, budget: int, slices: int) -> float:
@@ -116,15 +124,22 @@ def _time_of_budget(copies: DataFrame, budget: int, slices: int) -> float:
     return last if last is not None else over["range"] / slices
 
 
-def mixed(docs: DataFrame) -> DataFrame:
+def mixed(docs: DataFrame, max_repeats: int = 3) -> DataFrame:
     """``docs`` mixed to the default weights: each row as often as the mix takes it.
 
-    Rows that share an id are taken equally often, and so are those without one.
+    Rows of a source that share an id are taken equally often, and so are those without one.
+
+    A source is taken from the head of its queue, so one place per source and copy tells where the mix
+    ends. Documents are held against these places and never shuffled.
     """
-    copies = mix_sources(docs).groupBy(F.col("doc_id").alias("_mixed")).agg(F.max("copies").alias("_copies"))
-    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("_id"))
+    last = lambda copy: F.max(F.when(F.col("copies") >= copy, F.col("place")))
+    ends = F.array(*[last(copy) for copy in range(1, max_repeats + 1)])
+    cuts = stored(
+        mixed_queue(docs, max_repeats=max_repeats).groupBy(F.col("source").alias("_source")).agg(ends.alias("_ends")), "mix-ends"
+    )
+    rows = docs.select(F.struct("*").alias("row"), "source", F.xxhash64("doc_id").alias("_place"))
     return (
-        rows.join(copies.where("_copies > 0"), F.col("_id").eqNullSafe(F.col("_mixed")))
-        .select("row", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
+        rows.join(cuts, F.col("source").eqNullSafe(F.col("_source")))
+        .select("row", F.explode(F.filter("_ends", lambda end: F.col("_place") <= end)))
         .select("row.*")
     )

@@ -150,9 +150,21 @@ def test_mix_meets_targets_and_limits(spark, docs, empty):
     assert (by.target <= 3 * by.index + 1e-6).all()
     assert (abs(by.taken - by.target) <= 0.02 * by.target + 10).all()
     assert mixing.mix_sources(docs).count() == docs.count()
+    none = [(i, ["", None][i % 2], ["a", "b"][i % 2]) for i in range(6)]  # sources without any word
+    assert mixing.mix_sources(spark.createDataFrame([*none, (9, "one two", "c")], "doc_id long, text string, source string")).count() == 7
+    assert mixing.mixed(spark.createDataFrame(none, "doc_id long, text string, source string")).count() >= 0
     assert mixing.mix_sources(empty).count() == mixing.mixed(empty).count() == 0
 
 
+def test_mixed_rows_are_those_the_queue_takes(spark):
+    rows = [(i, " ".join("w" * (i % 9)), ["a", "b", None][min(i % 10, 2)], i * i) for i in range(3000)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, source string, _place long")
+    got = mixing.mixed(df)
+    want = {r.doc_id: r.copies for r in mixing.mix_sources(df).collect() if r.copies}
+    assert got.columns == df.columns and {r.doc_id: r["count"] for r in got.groupBy("doc_id").count().collect()} == want
+    assert set(want.values()) >= {1, 3}
+
+
 def test_targets_by_hand(spark):
     sizes = spark.createDataFrame([("a", 10), ("b", 100), (None, 90)], "source string, source_size long")
     # Weights 5, 2, 1 of 200 words: a stops at 30, and b and null share 170 as 2 to 1.
