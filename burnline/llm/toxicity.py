@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from burnline.llm.common import in_training_part, sample_by_label
+from burnline.llm.common import in_training_part, sample_by_label, stored
 
 WORD = re.compile(r"\w+")
 BEGINNINGS = (10, 9, 8, 7, 6, 5, 4)  # letters
@@ -195,9 +195,12 @@ def toxic_forms(
 
 
 def fit(rows: list[tuple[int, str]], steps: int = 20, rate: float = 0.8) -> ToxicSpans:
-    """Train the field on (label, text) rows by gradient ascent on the labels' likelihood."""
-    texts = [(y, [w.lower() for w in WORD.findall(t or "")]) for y, t in rows]
-    texts = [(y, words) for y, words in texts if words]
+    """Train the field on (label, text) rows by gradient ascent on the labels' likelihood.
+
+    Rows with the same label and the same words count once, however many copies there are.
+    """
+    distinct = dict.fromkeys((y, tuple(w.lower() for w in WORD.findall(t or ""))) for y, t in rows)
+    texts = [(y, list(words)) for y, words in distinct if words]
     marks = toxic_forms([w for y, w in texts if y], [w for y, w in texts if not y])
     counts = Counter(w for _, words in texts for w in words)
     form = {w: next((f for f in forms(w) if f in marks), w if n >= 3 else "") for w, n in counts.items()}
@@ -228,9 +231,15 @@ def fit(rows: list[tuple[int, str]], steps: int = 20, rate: float = 0.8) -> Toxi
 
 
 def train(docs: DataFrame, labels: DataFrame, per_label: int = 1000) -> ToxicSpans:
-    """Fit on about ``per_label`` toxic and as many clean whole texts of the training part."""
+    """Fit on about ``per_label`` toxic and as many clean whole texts of the training part.
+
+    Copies of a text are one text: they neither crowd others out of the sample nor weigh more in it.
+    """
     known = labels.where(F.col("toxic").isNotNull()).select(F.col("doc_id").alias("_id"), F.col("toxic").cast("int").alias("_toxic"))
-    chosen = sample_by_label(known.where(in_training_part(F.col("_id"))), "_toxic", "_id", per_label)
+    hashes = docs.select(F.col("doc_id").alias("_id"), F.xxhash64("text").alias("_text"))
+    labelled = known.where(in_training_part(F.col("_id"))).join(hashes, "_id")
+    distinct = stored(labelled.groupBy("_toxic", "_text").agg(F.min("_id").alias("_id")), "labelled-texts")
+    chosen = sample_by_label(distinct.select("_id", "_toxic"), "_toxic", "_id", per_label).distinct()
     # The sample's ids are few whatever the size of the tables; broadcasting them leaves the texts unshuffled.
     rows = docs.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("_id"))
     return fit([(r["_toxic"], r["text"]) for r in rows.orderBy("doc_id").select("_toxic", "text").collect()])

@@ -291,6 +291,17 @@ def test_toxic_documents_held_out(spark, data_dir, empty):
     assert toxicity.score_toxicity(empty, model).count() == 0
 
 
+def test_copies_of_a_toxic_text_do_not_hide_its_words(spark):
+    """Clean texts, toxic ones and many copies of one of these, all made up for the test."""
+    toxic = [text_of(3000 + i, 40) + " scumbags " + text_of(4000 + i, 40) for i in range(60)]
+    texts = [(text_of(1000 + i, 80), 0) for i in range(300)] + [(t, 1) for t in toxic] + [(toxic[0], 1)] * 200
+    rows = [(i, text, label) for i, (text, label) in enumerate(texts)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.train(df.select("doc_id", "text"), df.select("doc_id", "toxic"))
+    got = {r.doc_id: r.predicted for r in toxicity.score_toxicity(df, model).collect()}
+    assert got == {i: label for i, _, label in rows}
+
+
 def test_window_network_prefers_texts_like_its_corpus(spark, empty):
     rng = random.Random(1)
     line = lambda: " ".join(w for _ in range(30) for w in rng.choice([("red", "fox", "runs"), ("blue", "whale", "swims")]))
