@@ -27,6 +27,7 @@ SENTENCES = {
     "bsd-endorse": "neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission",
     "apache-notice": "licensed under the apache license version 2 0",
     "apache-header": "licensed under the apache license version 2 0 the license",
+    "apache-header-comply": "licensed under the apache license version 2 0 the license you may not use this file except in compliance with the license",
     "apache-comply": "you may not use this file except in compliance with the license",
     "apache-copy": "you may obtain a copy of the license at",
     "gpl3-notice": "this work is licensed under the gnu general public license version 3",
@@ -54,6 +55,8 @@ RULES = [
     ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-endorse"]),
     ("Apache-2.0", ["apache-notice"]),
     ("Apache-2.0", ["apache-header", "apache-comply", "apache-copy"]),
+    ("Apache-2.0", ["apache-header-comply"]),
+    ("Apache-2.0", ["apache-header-comply", "apache-copy"]),
     ("GPL-3.0-only", ["gpl3-notice"]),
     ("GPL-2.0-only", ["gpl2-notice"]),
     ("GPL-3.0-or-later", ["gpl3-or-later", "gpl-warranty"]),
@@ -65,8 +68,10 @@ RULES = [
     ("CC0-1.0", ["cc0-notice"]),
 ]
 
-# A line break inside a sentence is only white space, unless the next line starts a new one.
-SENTENCE_END = r"(?<=[.!?:;])\s+|\s*\R\s*\R\s*|\R(?=\s*[\p{Lu}\d*(-])"
+# Sentences run on over line breaks, colons and semicolons.
+SENTENCE_END = r"(?<=[.!?])\s+|\s*\R\s*\R\s*|\R(?=\s*(?:\(?(?:\d{1,2}|[a-z])[.)]|[*-])\s)"
+# Titles and short notices often lack a full stop, so the parts between these places are looked up as well.
+PART_END = r"(?<=[:;])\s+|\R(?=\s*[\p{Lu}\d*(-])"
 LIST_MARK = r"^\s*(?:\(?(?:\d{1,2}|[a-z])[.)]|[*-])\s+"
 
 
@@ -97,12 +102,18 @@ def scan_licenses(
     known = spark.createDataFrame([(text, name) for name, text in sentences.items()], "words string, name string")
     longest = max(map(len, sentences.values())) * 2
     cut = docs.select(
-        F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("text_key"), F.posexplode(F.split(F.col(text_col), SENTENCE_END)).alias("at", "raw")
+        F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("text_key"), F.posexplode(F.split(F.col(text_col), SENTENCE_END)).alias("at", "whole")
     )
+    # Part 0 is the whole sentence.
+    parts = F.when(F.col("whole").rlike(PART_END), F.concat(F.array("whole"), F.split("whole", PART_END))).otherwise(F.array("whole"))
+    pieces = cut.select("doc_id", "text_key", "at", F.posexplode(parts).alias("part", "raw"))
     # No known sentence is that long, whatever marks and spaces it had.
-    found = cut.where(F.char_length("raw") <= longest).select("doc_id", "text_key", "at", normalised(F.col("raw")).alias("words"))
-    named = found.join(F.broadcast(known), "words").select("doc_id", "text_key", F.struct("at", "name").alias("s"))
+    found = pieces.where(F.char_length("raw") <= longest).select("doc_id", "text_key", "at", "part", normalised(F.col("raw")).alias("words"))
+    named = found.join(F.broadcast(known), "words").select("doc_id", "text_key", F.struct("at", "part", "name").alias("s"))
     order = named.groupBy("doc_id", "text_key").agg(F.array_sort(F.collect_set("s")).alias("s"))
+    # A sentence known as a whole is not also read in parts.
+    whole = F.transform(F.filter("s", lambda x: x["part"] == 0), lambda x: x["at"])
+    order = order.withColumn("whole", whole).withColumn("s", F.filter("s", lambda x: (x["part"] == 0) | ~F.array_contains("whole", x["at"])))
 
     table = F.array(
         *[
