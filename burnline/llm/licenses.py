@@ -10,10 +10,47 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Identifiers of licence sentences, as they read after normalisation.
+
+
+def _gnu_names(version: int) -> list[str]:
+    numbers = [f"version {version}", f"version {version} 0", f"v{version}", f"v{version} 0", f"v {version}", f"{version}", f"{version} 0"]
+    names = ["gnu general public license", "gnu general public license gpl", "general public license", "gnu gpl", "gpl"]
+    whole = [f"{name} {number}" for name in names for number in numbers]
+    whole += [f"{number} of the {name}" for name in names for number in numbers[:2]]
+    return [*whole, f"gplv{version}", f"gnu gplv{version}", f"gpl{version}"]
+
+
+def _creative_commons_names(short: str, long: str) -> list[str]:
+    ends = ["", " license", " international", " international license", " international public license"]
+    names = [f"cc {short} 4 0", f"creative commons {short} 4 0", f"creative commons {long} 4 0"]
+    return [name + end for name in names for end in ends] + [f"creative commons {long} 4 0 international license cc {short} 4 0"]
+
+
+LATER = [" or later", " or later version", " or any later version", " or at your option any later version", " or newer"]
+
+# What licences are called in short notices.
+NAMES = {
+    "MIT": ["mit", "mit license", "mit open source license", "expat license", "mit expat license"],
+    "MIT-0": ["mit 0", "mit 0 license", "mit no attribution license"],
+    "ISC": ["isc", "isc license"],
+    "BSD-2-Clause": ["bsd 2 clause", "bsd 2 clause license", "2 clause bsd license", "two clause bsd license", "simplified bsd license", "bsd 2 clause simplified license"],
+    "BSD-3-Clause": ["bsd 3 clause", "bsd 3 clause license", "3 clause bsd license", "three clause bsd license", "new bsd license", "modified bsd license", "revised bsd license", "bsd 3 clause new or revised license"],
+    "Apache-2.0": [
+        f"apache {name}{end}"
+        for name in ("2 0", "2", "v2", "v2 0", "version 2 0", "license 2 0", "license 2", "license v2", "license v2 0", "license version 2", "license version 2 0", "software license 2 0", "software license version 2 0")
+        for end in ("", " license")
+    ],
+    **{f"GPL-{v}.0-only": [name + end for name in _gnu_names(v) for end in ("", " only", " license")] for v in (2, 3)},
+    **{f"GPL-{v}.0-or-later": [name + end for name in _gnu_names(v) for end in LATER] for v in (2, 3)},
+    "CC-BY-4.0": _creative_commons_names("by", "attribution"),
+    "CC-BY-SA-4.0": _creative_commons_names("by sa", "attribution sharealike") + _creative_commons_names("by sa", "attribution share alike"),
+    "CC-BY-NC-4.0": _creative_commons_names("by nc", "attribution noncommercial") + _creative_commons_names("by nc", "attribution non commercial"),
+    "CC0-1.0": ["cc0", "cc0 license", "cc0 1 0", "cc0 1 0 license", "cc0 1 0 universal", "cc0 1 0 universal license", "creative commons zero", "creative commons cc0 1 0 universal license", "creative commons zero v1 0 universal"],
+}
+
+# Identifiers of licence sentences, as they read after normalisation; some have several wordings.
 SENTENCES = {
-    "mit-notice": "released under the mit license",
-    "mit-notice-2": "licensed under the mit license",
+    **{f"{name.lower()}-notice": sorted({f"licensed under {x}" for x in names}) for name, names in NAMES.items()},
     "mit-title": "the mit license",
     "mit-title-2": "mit license",
     "mit-grant": "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files the software to deal in the software without restriction including without limitation the rights to use copy modify merge publish distribute sublicense and or sell copies of the software and to permit persons to whom the software is furnished to do so subject to the following conditions",
@@ -25,27 +62,18 @@ SENTENCES = {
     "bsd-source": "redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer",
     "bsd-binary": "redistributions in binary form must reproduce the above copyright notice this list of conditions and the following disclaimer in the documentation and or other materials provided with the distribution",
     "bsd-endorse": "neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission",
-    "apache-notice": "licensed under the apache license version 2 0",
     "apache-header": "licensed under the apache license version 2 0 the license",
     "apache-header-comply": "licensed under the apache license version 2 0 the license you may not use this file except in compliance with the license",
     "apache-comply": "you may not use this file except in compliance with the license",
     "apache-copy": "you may obtain a copy of the license at",
-    "gpl3-notice": "this work is licensed under the gnu general public license version 3",
-    "gpl2-notice": "this work is licensed under the gnu general public license version 2",
     "gpl3-or-later": "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 3 of the license or at your option any later version",
     "gpl2-or-later": "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 2 of the license or at your option any later version",
     "gpl-warranty": "this program is distributed in the hope that it will be useful but without any warranty without even the implied warranty of merchantability or fitness for a particular purpose",
-    "cc-by-notice": "licensed under cc by 4 0",
-    "cc-by-sa-notice": "licensed under cc by sa 4 0",
-    "cc-by-nc-notice": "licensed under cc by nc 4 0",
-    "cc-by-work": "this work is licensed under a creative commons attribution 4 0 international license",
-    "cc0-notice": "licensed under cc0 1 0",
 }
 
 # (licence, its sentences in order). Of rules that match at one place, the longest counts.
 RULES = [
-    ("MIT", ["mit-notice"]),
-    ("MIT", ["mit-notice-2"]),
+    *((name, [f"{name.lower()}-notice"]) for name in NAMES),
     ("MIT", ["mit-grant", "mit-condition", "mit-warranty"]),
     ("MIT", ["mit-title", "mit-grant", "mit-condition", "mit-warranty"]),
     ("MIT", ["mit-title-2", "mit-grant", "mit-condition", "mit-warranty"]),
@@ -53,19 +81,11 @@ RULES = [
     ("ISC", ["isc-grant", "isc-warranty"]),
     ("BSD-2-Clause", ["bsd-grant", "bsd-source", "bsd-binary"]),
     ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-endorse"]),
-    ("Apache-2.0", ["apache-notice"]),
     ("Apache-2.0", ["apache-header", "apache-comply", "apache-copy"]),
     ("Apache-2.0", ["apache-header-comply"]),
     ("Apache-2.0", ["apache-header-comply", "apache-copy"]),
-    ("GPL-3.0-only", ["gpl3-notice"]),
-    ("GPL-2.0-only", ["gpl2-notice"]),
     ("GPL-3.0-or-later", ["gpl3-or-later", "gpl-warranty"]),
     ("GPL-2.0-or-later", ["gpl2-or-later", "gpl-warranty"]),
-    ("CC-BY-4.0", ["cc-by-notice"]),
-    ("CC-BY-4.0", ["cc-by-work"]),
-    ("CC-BY-SA-4.0", ["cc-by-sa-notice"]),
-    ("CC-BY-NC-4.0", ["cc-by-nc-notice"]),
-    ("CC0-1.0", ["cc0-notice"]),
 ]
 
 # Sentences run on over line breaks, colons and semicolons.
@@ -75,17 +95,36 @@ PART_END = r"(?<=[:;])\s+|\R(?=\s*[\p{Lu}\d*(-])"
 LIST_MARK = r"^\s*(?:\(?(?:\d{1,2}|[a-z])[.)]|[*-])\s+"
 
 
+# How a notice begins: maybe a copyright line, what it is about, and how that is licensed.
+LEAD_IN = (
+    r"^(?:(?:copyright (?:\S+ ){1,12}?)?"
+    r"(?:(?:(?!(?:not|no|if|unless|unlike|like|many|most|some|other|when|which|that) )\S+ ){1,8}?(?:is|are) )?"
+    r"(?:(?:hereby|also|now|made|free|freely|open|source|software|and) )*"
+    r"(?:licensed|released|distributed|published|provided|available|offered|covered|governed|software)"
+    r"(?: (?:and|or) (?:licensed|released|distributed|published|provided|available))?(?: to you)? (?:under|by) "
+    r"(?:the )?(?:(?:terms|conditions)(?: and conditions)? of )?(?:the |an |a )?"
+    r"|(?:spdx )?license(?: identifier)? )"
+)
+# Where a notice points to the licence's text.
+POINTER = r" (?:(?:please )?see|(?:that|which) can be found in) (?:\S+ ){0,6}?(?:license|copying|notice)\b.*$"
+
+
 def normalised(sentence: Column) -> Column:
-    """Lower-case words of letters and digits with single spaces, without a list mark in front."""
-    words = F.regexp_replace(F.lower(F.regexp_replace(sentence, LIST_MARK, "")), r"[^\p{L}\p{N}]+", " ")
-    return F.trim(words)
+    """Lower-case words of letters and digits with single spaces, without a list mark in front.
+
+    Notices all begin with "licensed under" and the licence's name, whatever their wording was.
+    """
+    later = F.when(F.contains(sentence, F.lit("+")), F.regexp_replace(sentence, r"(?<=\d)\+", " or later ")).otherwise(sentence)
+    words = F.trim(F.regexp_replace(F.lower(F.regexp_replace(later, LIST_MARK, "")), r"[^\p{L}\p{N}]+", " "))
+    notice = F.regexp_replace(F.regexp_replace(F.regexp_replace(words, r"\blicence", "license"), LEAD_IN, "licensed under "), POINTER, "")
+    return F.when(words.rlike(r" (?:under|by) |^(?:spdx )?licen[cs]e "), notice).otherwise(words)
 
 
 def scan_licenses(
     docs: DataFrame,
     id_col: str = "doc_id",
     text_col: str = "text",
-    sentences: dict[str, str] = SENTENCES,
+    sentences: dict[str, str | list[str]] = SENTENCES,
     rules: list[tuple[str, list[str]]] = RULES,
 ) -> DataFrame:
     """One row per licence and place: doc_id, license, sentence (its number in the text), sentences.
@@ -99,8 +138,9 @@ def scan_licenses(
     ``sentences`` and ``rules`` are the fixed tables above or a user's own, broadcast with the plan.
     """
     spark = docs.sparkSession
-    known = spark.createDataFrame([(text, name) for name, text in sentences.items()], "words string, name string")
-    longest = max(map(len, sentences.values())) * 2
+    wordings = [(text, name) for name, texts in sentences.items() for text in ([texts] if isinstance(texts, str) else texts)]
+    known = spark.createDataFrame(wordings, "words string, name string").select(normalised(F.col("words")).alias("words"), "name").distinct()
+    longest = max(len(text) for text, _ in wordings) * 2
     cut = docs.select(
         F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("text_key"), F.posexplode(F.split(F.col(text_col), SENTENCE_END)).alias("at", "whole")
     )

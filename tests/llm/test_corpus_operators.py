@@ -272,6 +272,28 @@ def test_licence_texts_as_they_are_wrapped(spark):
     assert got == list(enumerate(texts.values()))
 
 
+def test_licence_notices_in_usual_wordings(spark):
+    texts = {
+        "This project is licensed under the MIT License.": "MIT",
+        "This project is licensed under the MIT License - see the [LICENSE.md](LICENSE.md) file for details.": "MIT",
+        "Distributed under the MIT licence.": "MIT",
+        "SPDX-License-Identifier: BSD-3-Clause": "BSD-3-Clause",
+        "This file is released under the terms of the Apache License, Version 2.0.": "Apache-2.0",
+        "Fox Tool is free software, distributed under the GNU General Public License v3.0.": "GPL-3.0-only",
+        "The code is available under the GPLv2+.": "GPL-2.0-or-later",
+        "This work is licensed under version 3 of the GNU General Public License or any later version.": "GPL-3.0-or-later",
+        "All pictures are published under a Creative Commons Attribution-ShareAlike 4.0 International License.": "CC-BY-SA-4.0",
+        "Our data is made available under CC0 1.0.": "CC0-1.0",
+        "This project is not licensed under the MIT License.": None,
+        "Many projects are released under the MIT License.": None,
+    }
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.license for r in licenses.scan_licenses(df).collect()}
+    assert got == {i: name for i, name in enumerate(texts.values()) if name}
+    names = {x: n for n, xs in licenses.SENTENCES.items() for x in ([xs] if isinstance(xs, str) else xs)}
+    assert len(names) == sum(1 if isinstance(xs, str) else len(xs) for xs in licenses.SENTENCES.values())
+
+
 def test_revisits_equal_a_plain_search(spark):
     rng = random.Random(3)
     at = lambda s: dt.datetime(2024, 1, 1) + dt.timedelta(seconds=s)
