@@ -5,6 +5,9 @@ buckets. Of each bucket the few with the smallest hashes are selected and, in th
 the text, hashed together. Two texts agree in a bucket if they share the same k-mers in the same
 order, so moved and repeated passages lower the likeness as well as changed ones.
 
+Short texts have few words, so they are also signed by overlapping triples of characters. Two short texts
+are compared by these, and any other two by their words.
+
 All of it is built from column functions. Arrays are bound as lambda variables, so each is computed
 once per row.
 """
@@ -21,9 +24,10 @@ from burnline.operators.relational import with_column_once
 PLACE_BITS = 28  # low bits that hold a k-mer's place in the text; the hash has the rest
 PLACE = (1 << PLACE_BITS) - 1
 BUCKET_BITS = 6
-VALUE_BITS = 34  # hash bits of each bucket's value; the bucket's number stands above them
+VALUE_BITS = 33  # hash bits of each bucket's value; the bucket's number stands above them
 UNIT = r"(\S{1,16})"  # a word; longer ones are cut, as in scripts without spaces
-SHORT = 200  # characters; texts below it have too few words and are taken by overlapping triples
+SHORT = 400  # characters; texts below it are also signed by triples
+TRIPLES = 1 << BUCKET_BITS  # number of the first bucket of triples; those of words stand before it
 TRIPLE = r"(?s)(?=(.{1,3}))"
 
 
@@ -45,7 +49,10 @@ def _placed(hashed: Column, place: Column) -> Column:
 
 
 def signature(text: Column, words_per_kmer: int = 2, per_bucket: int = 2) -> Column:
-    """One value per filled bucket of the text, in bucket order; none for an empty text."""
+    """One value per filled bucket of the text, in bucket order; none for an empty text.
+
+    The buckets of words come first, then for a short text those of its triples.
+    """
 
     def kmers(words: Column) -> Column:
         n = F.when(F.size(words) > 0, F.greatest(F.size(words) - words_per_kmer + 1, F.lit(1))).otherwise(0)
@@ -72,7 +79,7 @@ def signature(text: Column, words_per_kmer: int = 2, per_bucket: int = 2) -> Col
         same = lambda x, i: _bucket(F.get(ranked, i - per_bucket)) == _bucket(x)
         return F.filter(ranked, lambda x, i: (i < per_bucket) | ~same(x, i))
 
-    def values(chosen: Column) -> Column:
+    def values(chosen: Column, first_bucket: int) -> Column:
         is_first = lambda i: (i == 0) | (_bucket(F.get(chosen, i)) != _bucket(F.get(chosen, i - 1)))
 
         def value(i: Column) -> Column:
@@ -82,22 +89,31 @@ def signature(text: Column, words_per_kmer: int = 2, per_bucket: int = 2) -> Col
                 own, lambda a, b: (a.bitwiseAND(F.lit(PLACE)) - b.bitwiseAND(F.lit(PLACE))).cast("int")
             )
             together = F.xxhash64(F.transform(by_place, _hash))
-            number = bucket + (1 << (BUCKET_BITS - 1))
+            number = bucket + (1 << (BUCKET_BITS - 1)) + first_bucket
             return F.shiftleft(number, VALUE_BITS).bitwiseOR(F.shiftrightunsigned(together, 64 - VALUE_BITS))
 
         return F.transform(F.filter(_steps(F.size(chosen)), is_first), value)
 
-    words = F.when(F.char_length(text) < SHORT, F.regexp_extract_all(text, F.lit(TRIPLE), F.lit(1))).otherwise(
-        F.regexp_extract_all(text, F.lit(UNIT), F.lit(1))
-    )
-    return let(let(let(let(words, kmers), numbered), least), values)
+    def signed(units: Column, first_bucket: int) -> Column:
+        return let(let(let(let(units, kmers), numbered), least), lambda chosen: values(chosen, first_bucket))
+
+    by_words = signed(F.regexp_extract_all(text, F.lit(UNIT), F.lit(1)), 0)
+    by_triples = signed(F.regexp_extract_all(text, F.lit(TRIPLE), F.lit(1)), TRIPLES)
+    return F.concat(by_words, F.when(F.char_length(text) < SHORT, by_triples).otherwise(F.array().cast("array<bigint>")))
 
 
 def likeness(a: Column, b: Column) -> Column:
     """Share of the buckets filled in either signature that agree; 1 for two empty ones."""
-    buckets = lambda s: F.transform(s, lambda v: F.shiftright(v, VALUE_BITS))
-    filled = F.size(F.array_union(buckets(a), buckets(b)))
-    return F.when(filled == 0, 1.0).otherwise(F.size(F.array_intersect(a, b)) / filled)
+    bucket = lambda v: F.shiftright(v, VALUE_BITS)
+    is_short = lambda s: F.coalesce(bucket(F.get(s, F.size(s) - 1)) >= TRIPLES, F.lit(False))
+    by_triples = is_short(a) & is_short(b)
+
+    def share(a: Column, b: Column) -> Column:
+        filled = F.size(F.array_union(F.transform(a, bucket), F.transform(b, bucket)))
+        return F.when(filled == 0, 1.0).otherwise(F.size(F.array_intersect(a, b)) / filled)
+
+    of = lambda s, triples: F.filter(s, lambda v: (bucket(v) >= TRIPLES) == F.lit(triples))
+    return F.when(by_triples, share(of(a, True), of(b, True))).otherwise(share(of(a, False), of(b, False)))
 
 
 def as_text(sig: Column) -> Column:

@@ -208,6 +208,18 @@ def test_licence_rules_need_their_order(spark, empty):
     assert licenses.scan_licenses(empty).count() == 0
 
 
+@pytest.mark.parametrize("length", [200, 400])
+def test_fingerprints_compare_texts_of_all_lengths(spark, length):
+    text = text_of(5, 100)
+    pairs = [(text[: length - 3], text[: length + 9]), (text[: length - 3], text_of(6, 100)[: length + 9])]
+    df = spark.createDataFrame(pairs, "x string, y string")
+    alike, other = [r[0] for r in df.select(fingerprints.likeness(fingerprints.signature(F.col("x")), fingerprints.signature(F.col("y")))).collect()]
+    assert alike > 0.8 and other < 0.2
+    # The edited text is shorter, as the next one is empty.
+    rows = spark.createDataFrame([(1, text[: length + 20]), (2, "")], "doc_id long, text string")
+    assert fingerprints.edited_likeness(rows).where("doc_id = 1").first().near_edited > 0.4
+
+
 MIT_TEXT = """MIT License
 
 Copyright (c) 2020 Some Author
