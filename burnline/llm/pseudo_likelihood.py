@@ -2,7 +2,7 @@
 
 The network sees the two words on either side of a masked word and predicts it: first its class, then
 the word within the class. Classes hold words of similar frequency and about equal weight, counted over
-the whole corpus. The sum of the log probabilities of all words, each masked in turn, scores a document.
+the whole corpus; the more distinct words it has, the more classes there are. The sum of the log probabilities of all words, each masked in turn, scores a document.
 
 Training covers the corpus as well. After a short start on a bounded sample, every task trains on masked
 words of all its documents, and the tasks' weights are averaged.
@@ -10,70 +10,107 @@ words of all its documents, and the tasks' weights are averaged.
 
 from __future__ import annotations
 
-import zlib
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from burnline.llm.common import stored
 
-SLOTS = 1 << 16  # words are known by a hash of this range, so that the tables stay bounded
-CLASSES = 64
+LEAST_CLASSES = 64
 AROUND = (-2, -1, 1, 2)
 UNITS = 24
 STEP = 4096  # words per training step
-CACHED_WORDS = 400_000
-PARTS = {"near": (len(AROUND), CLASSES + 1, UNITS), "out": (UNITS, CLASSES), "bias": (CLASSES,)}
+BLOCK = 500_000  # words that share one list of distinct words
+PARTS = ("near", "out", "bias")
+BLOCKS = "block long, ids array<long>, sizes array<long>, places binary, words array<struct<word:string,n:long>>"
+WORDS = pa.list_(pa.struct([("word", pa.string()), ("n", pa.int64())]))
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts in lower case, cut at white space, as places in their block's list of distinct words."""
+    number = TaskContext.get().partitionId() << 32
+    ids, sizes, words = [], [], []
+
+    def block() -> pa.RecordBatch:
+        counts = Counter(words)
+        place = dict(zip(counts, range(len(counts)), strict=True))
+        places = np.fromiter(map(place.__getitem__, words), "<u4", len(words)).tobytes()
+        found = [{"word": w, "n": n} for w, n in counts.items()]
+        columns = [[number], [ids], [sizes], [places], [found]]
+        kinds = [pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary(), WORDS]
+        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=["block", "ids", "sizes", "places", "words"])
 
-
-class Slots(dict):
-    """Slot of each word; the text is taken in lower case and cut at white space."""
-
-    def __missing__(self, word: str) -> int:
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        self[word] = slot = zlib.crc32(word.encode("utf-8", "replace")) % SLOTS
-        return slot
-
-
-def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    slots = Slots()
     for batch in batches:
-        words = [np.array([slots[w] for w in t.lower().split()], "<u2").tobytes() for t in batch.column(1).to_pylist()]
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(words, pa.binary())], names=["doc_id", "words"])
-
-
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(SLOTS, np.int64)
+        for i, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+            own = text.lower().split()
+            ids.append(i), sizes.append(len(own)), words.extend(own)
+            if len(words) >= BLOCK:
+                yield block()
+                number += 1
+                ids, sizes, words = [], [], []
+    if ids:
+        yield block()
+
+
+def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each document of a block as its words' classes and the sum of their log shares."""
     for batch in batches:
-        for words in batch.column(0).to_pylist():
-            counts += np.bincount(np.frombuffer(words, "<u2"), minlength=SLOTS) if len(words) > SLOTS else 0
-        short = b"".join(w for w in batch.column(0).to_pylist() if len(w) <= SLOTS)
-        counts += np.bincount(np.frombuffer(short, "<u2"), minlength=SLOTS)
-    used = np.flatnonzero(counts)
-    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], names=["slot", "n"])
+        for row in range(batch.num_rows):
+            ids, sizes, places, classes = (batch.column(c)[row].as_py() for c in ("ids", "sizes", "places", "classes"))
+            known = batch.column("known")[row].values
+            place, number, log_share = (c.to_numpy() for c in known.flatten()) if known is not None else ([], [], [])
+            kind, share = np.zeros(len(place), "<u2"), np.zeros(len(place))
+            if len(place):
+                kind[place], share[place] = number, log_share
+            places = np.frombuffer(places, "<u4")
+            ends = np.cumsum([0, *sizes])
+            sums = np.append(0.0, np.cumsum(share[places]))
+            words = [kind[places[a:b]].tobytes() for a, b in zip(ends, ends[1:], strict=False)]
+            columns = [pa.array(ids, pa.int64()), pa.array(words, pa.binary()), pa.array(sums[ends[1:]] - sums[ends[:-1]]), pa.array([classes] * len(ids), pa.int32())]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "words", "shares", "classes"])
+
+
+def word_classes(counts: DataFrame) -> tuple[DataFrame, int]:
+    """(word, class, share) of every word in ``counts`` (word, n), and the number of classes.
+
+    Classes have equal weight by falling frequency; equally frequent words are dealt by a hash.
+    ``share`` is the log of the word's share of its class.
+    """
+    levels = sorted(((r[0], r[1]) for r in counts.groupBy("n").count().collect()), reverse=True)
+    total = sum(n * m for n, m in levels)
+    classes = max(LEAST_CLASSES, int(sum(m for _, m in levels) ** 0.4))
+    before, rows = 0, []
+    for n, m in levels:
+        rows.append((n, before / total, n * m / total, m))
+        before += n * m
+    level = counts.sparkSession.createDataFrame(rows, "n long, before double, weight double, ties long")
+    within = F.when(F.col("ties") == 1, 0.5).otherwise(F.pmod(F.xxhash64("word"), F.lit(1 << 20)) / (1 << 20))
+    number = F.least(F.floor((F.col("before") + F.col("weight") * within) * classes), F.lit(classes - 1)).cast("int")
+    dealt = counts.join(F.broadcast(level), "n").select("word", "n", number.alias("class"))
+    weights = dealt.groupBy("class").agg(F.sum("n").alias("all"))
+    return dealt.join(F.broadcast(weights), "class").select("word", "class", F.log(F.col("n") / F.col("all")).alias("share")), classes
 
 
 @dataclass
 class WindowNetwork:
-    classes: np.ndarray  # class of each slot
-    in_class: np.ndarray  # log probability of each slot within its class
     weights: dict[str, np.ndarray]
 
     def windows(self, docs: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """(slots, classes around each word, words per document) of documents laid end to end."""
+        """(classes, classes around each word, words per document) of documents laid end to end."""
         sizes = np.array([len(d) // 2 for d in docs], np.int64)
-        slots = np.frombuffer(b"".join(docs), "<u2")
+        own = np.frombuffer(b"".join(docs), "<u2").astype(np.int64)
         edge = max(AROUND)
         # Documents stand apart by empty places, which have a class of their own.
-        at = np.arange(len(slots)) + np.repeat(np.arange(1, len(docs) + 1) * edge, sizes)
-        line = np.full(len(slots) + (len(docs) + 1) * edge, CLASSES)
-        line[at] = self.classes[slots]
-        return slots, np.stack([line[at + d] for d in AROUND]), sizes
+        at = np.arange(len(own)) + np.repeat(np.arange(1, len(docs) + 1) * edge, sizes)
+        line = np.full(len(own) + (len(docs) + 1) * edge, len(self.weights["bias"]))
+        line[at] = own
+        return own, np.stack([line[at + d] for d in AROUND]), sizes
 
     def _layers(self, around: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         hidden = self.weights["near"][0][around[0]]
@@ -84,21 +121,21 @@ class WindowNetwork:
         logits -= logits.max(axis=1, keepdims=True)
         return hidden, logits
 
-    def log_probs(self, slots: np.ndarray, around: np.ndarray) -> np.ndarray:
-        out = np.empty(len(slots))
-        for i in range(0, len(slots), STEP):
+    def log_probs(self, classes: np.ndarray, around: np.ndarray) -> np.ndarray:
+        out = np.empty(len(classes))
+        for i in range(0, len(classes), STEP):
             part = slice(i, i + STEP)
             _, logits = self._layers(around[:, part])
-            own = self.classes[slots[part]]
-            out[part] = logits[np.arange(len(own)), own] - np.log(np.exp(logits).sum(axis=1)) + self.in_class[slots[part]]
+            own = classes[part]
+            out[part] = logits[np.arange(len(own)), own] - np.log(np.exp(logits).sum(axis=1))
         return out
 
-    def learn(self, slots: np.ndarray, around: np.ndarray, rate: float) -> None:
+    def learn(self, classes: np.ndarray, around: np.ndarray, rate: float) -> None:
         """Steps of gradient descent on the class of each masked word."""
         w = self.weights
-        for i in range(0, len(slots), STEP):
+        for i in range(0, len(classes), STEP):
             near = around[:, i : i + STEP]
-            own = self.classes[slots[i : i + STEP]]
+            own = classes[i : i + STEP]
             hidden, logits = self._layers(near)
             error = np.exp(logits)
             error /= error.sum(axis=1, keepdims=True)
@@ -108,49 +145,39 @@ class WindowNetwork:
             w["out"] -= hidden.T @ error
             w["bias"] -= error.sum(axis=0)
             for k in range(len(AROUND)):
-                chosen = np.zeros((len(own), CLASSES + 1), np.float32)
+                chosen = np.zeros((len(own), len(w["bias"]) + 1), np.float32)
                 chosen[np.arange(len(own)), near[k]] = 1
                 w["near"][k] -= chosen.T @ back
 
 
-def _classes(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Classes of equal weight by falling frequency, and each slot's log share of its class."""
-    n = counts + 0.5  # slots that no word has had so far
-    order = np.argsort(-n, kind="stable")
-    classes = np.empty(SLOTS, np.int64)
-    classes[order] = np.minimum((np.cumsum(n[order]) - n[order] / 2) / n.sum() * CLASSES, CLASSES - 1).astype(np.int64)
-    return classes, np.log(n) - np.log(np.maximum(np.bincount(classes, n, CLASSES), 1e-9))[classes]
-
-
-def _masked(slots: np.ndarray, around: np.ndarray, every: int, turn: int) -> tuple[np.ndarray, np.ndarray]:
-    return slots[turn % every :: every], around[:, turn % every :: every]
+def _masked(classes: np.ndarray, around: np.ndarray, every: int, turn: int) -> tuple[np.ndarray, np.ndarray]:
+    return classes[turn % every :: every], around[:, turn % every :: every]
 
 
 def train(encoded: DataFrame, start_docs: int = 400, mask_every: int = 5, rate: float = 0.05) -> WindowNetwork:
-    """Fit on ``encoded`` (doc_id, words): counts and weights come from all of its rows.
+    """Fit on ``encoded`` of ``encode``: the weights come from all of its rows.
 
     ``start_docs`` documents, chosen by a hash, give all tasks a common start. One word in
-    ``mask_every`` is masked for training. The driver receives one number per slot and per weight.
+    ``mask_every`` is masked for training. The driver receives one number per weight.
     """
-    counts = np.zeros(SLOTS)
-    for r in encoded.select("words").mapInArrow(_count, "slot long, n long").groupBy("slot").agg(F.sum("n")).collect():
-        counts[r[0]] = r[1]
+    classes = encoded.agg(F.max("classes")).first()[0] or LEAST_CLASSES
+    shapes = {"near": (len(AROUND), classes + 1, UNITS), "out": (UNITS, classes), "bias": (classes,)}
     rng = np.random.default_rng(1)
-    weights = {k: (rng.normal(0, 0.1, shape) if k != "bias" else np.zeros(shape)).astype(np.float32) for k, shape in PARTS.items()}
-    network = WindowNetwork(*_classes(counts), weights)
+    weights = {k: (rng.normal(0, 0.1, shape) if k != "bias" else np.zeros(shape)).astype(np.float32) for k, shape in shapes.items()}
+    network = WindowNetwork(weights)
     first = [r["words"] for r in encoded.where("length(words) > 0").orderBy(F.xxhash64("doc_id"), "doc_id").limit(start_docs).collect()]
     if not first:
         return network
-    slots, around, _ = network.windows([bytes(w) for w in first])
+    own, around, _ = network.windows([bytes(w) for w in first])
     for turn in range(mask_every):
-        network.learn(*_masked(slots, around, mask_every, turn), rate)
+        network.learn(*_masked(own, around, mask_every, turn), rate)
 
     def everywhere(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = 0
         for turn, batch in enumerate(batches):
-            slots, around, _ = network.windows(batch.column(0).to_pylist())
-            network.learn(*_masked(slots, around, mask_every, turn), rate)
-            seen += len(slots)
+            own, around, _ = network.windows(batch.column(0).to_pylist())
+            network.learn(*_masked(own, around, mask_every, turn), rate)
+            seen += len(own)
         flat = np.concatenate([network.weights[k].ravel() for k in PARTS]).astype(float)
         if seen:
             yield pa.RecordBatch.from_arrays(
@@ -161,7 +188,7 @@ def train(encoded: DataFrame, start_docs: int = 400, mask_every: int = 5, rate:
     parts = encoded.select("words").mapInArrow(everywhere, "i long, weighted double, seen double")
     mean = np.array([r[1] for r in sorted(parts.groupBy("i").agg(F.sum("weighted") / F.sum("seen")).collect())], np.float32)
     at = 0
-    for k, shape in PARTS.items():
+    for k, shape in shapes.items():
         size = int(np.prod(shape))
         network.weights[k] = mean[at : at + size].reshape(shape).copy()
         at += size
@@ -169,9 +196,19 @@ def train(encoded: DataFrame, start_docs: int = 400, mask_every: int = 5, rate:
 
 
 def encode(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(doc_id, words): each text once as word slots, for training and scoring."""
+    """(doc_id, words, shares, classes): each text once as its words' classes, for training and scoring.
+
+    ``shares`` adds up the log shares that the words have of their classes, counted over all of ``docs``.
+    """
     rows = docs.select(F.col(id_col).cast("long"), F.coalesce(F.col(text_col), F.lit("")))
-    return stored(rows.mapInArrow(_encode, "doc_id long, words binary"), "encoded-words")
+    blocks = stored(rows.mapInArrow(_blocks, BLOCKS), "word-blocks")
+    counts = blocks.select(F.inline("words")).groupBy("word").agg(F.sum("n").alias("n"))
+    known, classes = word_classes(stored(counts, "word-counts"))
+    listed = blocks.select("block", F.posexplode("words").alias("place", "w")).select("block", "place", F.col("w.word").alias("word"))
+    found = listed.join(known, "word").groupBy("block").agg(F.collect_list(F.struct("place", "class", "share")).alias("known"))
+    whole = blocks.select("block", "ids", "sizes", "places").join(found, "block", "left")
+    whole = whole.select("ids", "sizes", "places", "known", F.lit(classes).alias("classes"))
+    return stored(whole.mapInArrow(_documents, "doc_id long, words binary, shares double, classes int"), "encoded-words")
 
 
 def score(encoded: DataFrame, network: WindowNetwork) -> DataFrame:
@@ -183,11 +220,11 @@ def score(encoded: DataFrame, network: WindowNetwork) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            slots, around, sizes = network.windows(batch.column(1).to_pylist())
-            sums = np.append(0.0, np.cumsum(network.log_probs(slots, around)))
+            own, around, sizes = network.windows(batch.column(1).to_pylist())
+            sums = np.append(0.0, np.cumsum(network.log_probs(own, around)))
             ends = np.cumsum(sizes)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes), pa.array(sums[ends] - sums[ends - sizes])],
+                [batch.column(0), pa.array(sizes), pa.array(sums[ends] - sums[ends - sizes] + batch.column("shares").to_numpy())],
                 names=["doc_id", "n_words", "log_likelihood"],
             )
 

@@ -415,6 +415,15 @@ def test_window_network_prefers_texts_like_its_corpus(spark, empty):
     assert pseudo_likelihood.score(none, pseudo_likelihood.train(none)).count() == 0
 
 
+def test_every_word_has_its_own_share_of_a_class(spark):
+    counts = {f"word{i}": 1 + 100_000 // (i + 1) for i in range(100_000)}
+    known, classes = pseudo_likelihood.word_classes(spark.createDataFrame(list(counts.items()), "word string, n long"))
+    got = known.toPandas()
+    assert len(got) == len(counts) and classes == 100
+    n = got.word.map(counts)
+    assert np.allclose(np.exp(got.share), n / n.groupby(got["class"]).transform("sum"))
+
+
 @pytest.fixture(scope="module")
 def without_ids(spark):
     """Rows that lack an id, next to some that have one and the same or nearly the same text."""
