@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from burnline.llm.common import in_training_part, sample_by_label, tokenizer_file
 
 LETTERS = re.compile(r"[^\W\d_]+")
-LONGEST_PIECE = 10  # characters
+LONGEST_PIECE = 16  # characters, as in the vocabulary
 LEADING_BITS = 20
 LONGEST_WORD = 96  # longer runs of letters are scored in parts of this length
 CACHED_WORDS = 500_000
@@ -148,7 +148,8 @@ class LanguageModel:
 
 def words_of(text: str | None) -> list[str]:
     """Words in lower case, each with the mark of its start; very long ones in parts."""
-    words = ["_" + w for w in LETTERS.findall(text.lower())] if text else []
+    # The pattern also finds fractions and raised digits; alone they make no word.
+    words = ["_" + w for w in LETTERS.findall(text.lower()) if w.isalpha() or any(map(str.isalpha, w))] if text else []
     if words and max(map(len, words)) > LONGEST_WORD:
         return [w[i : i + LONGEST_WORD] for w in words for i in range(0, len(w), LONGEST_WORD)]
     return words

@@ -3,7 +3,8 @@
 Each source is a queue of its documents in shuffled order, repeated if its target needs more words
 than it has. A document's virtual finish time is the words its source has sent up to its end, divided
 by the source's target. Served in order of finish time, all sources advance at the pace of their
-targets, and the mix ends where the total budget is spent.
+targets, and the mix ends where the total budget is spent. The document that a source has under way then
+still counts if that brings the source nearer to its target.
 """
 
 from __future__ import annotations
@@ -50,7 +51,7 @@ def mix_sources(docs: DataFrame, **options) -> DataFrame:
     Sizes are words between white space; a null or empty text has size 0 and is taken as its place in
     the queue says, at no cost. ``copies`` says how often the mix holds the document, ``taken`` the
     words that makes. A null source is a source of its own. Repeated rows queue as often as they
-    occur; documents that finish at the same time as the last one are taken with it. An empty table
+    occur. A source ends with the document that brings it nearest to its target. An empty table
     gives an empty result. The shuffle is a hash of the id, so reruns agree.
 
     ``options`` are those of ``mixed_queue``.
@@ -99,14 +100,30 @@ def mixed_queue(
         "queue",
     )
 
+    def sent(turn: int):
+        """Words that the source has sent when the document's copy number ``turn`` is out."""
+        return F.col("sent") + F.col("source_size") * turn
+
     def finish(turn: int):
-        """Virtual time at which the document's copy number ``turn`` has been sent."""
-        return F.coalesce(F.try_divide(F.col("sent") + F.col("source_size") * turn, F.col("target")), F.lit(0.0))
+        """Virtual time at which that is."""
+        return F.coalesce(F.try_divide(sent(turn), F.col("target")), F.lit(0.0))
 
     copies = queue.select("size", F.explode(F.array(*[finish(i) for i in range(max_repeats)])).alias("finish"))
     end = _time_of_budget(copies, budget, 1 << bits)
-    taken = sum(F.when(finish(i) <= end, 1).otherwise(0) for i in range(max_repeats))
-    return queue.select("doc_id", "source", "place", "size", "source_size", "target", taken.alias("copies"))
+    # Each source ends with the document that brings it nearest to its target: one that is out by then, or the next.
+    reached = F.array(*[F.struct(sent(i).alias("words"), (finish(i) <= end).alias("held")) for i in range(max_repeats)])
+    off = F.struct(F.abs(F.col("words") - F.col("target")).alias("off"), "words")
+    ends = (
+        queue.select(F.col("source").alias("s"), "target", F.inline(reached))
+        .groupBy("s", "target")
+        .agg(F.min(F.when(F.col("held"), off)).alias("held"), F.min(F.when(~F.col("held"), F.col("words"))).alias("next"))
+        .select("s", "held", F.struct(F.abs(F.col("next") - F.col("target")).alias("off"), F.col("next").alias("words")).alias("next"))
+        .select("s", F.expr("IF(next.words IS NULL OR held.off <= next.off, held, next).words").alias("end"))
+    )
+    taken = sum(F.when(sent(i) <= F.col("end"), 1).otherwise(0) for i in range(max_repeats))
+    return queue.join(ends, F.col("source").eqNullSafe(F.col("s"))).select(
+        "doc_id", "source", "place", "size", "source_size", "target", taken.alias("copies")
+    )
 
 
 def _time_of_budget(copies: DataFrame, budget: int, slices: int) -> float:

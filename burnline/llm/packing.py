@@ -98,7 +98,8 @@ class WordTokens(dict):
         if len(self) >= CACHED_WORDS:
             self.clear()
         stem = word.rstrip(CLOSING_MARKS)
-        if stem != word and stem[-1:].isalpha():
+        # A last letter that becomes a letter and an accent in lower case does not stand apart from marks.
+        if stem != word and stem[-1:].isalpha() and len(stem[-1].lower()) == 1:
             ids = self[stem] + self[word[len(stem) :]]
         elif word.isalpha() and max(word) < LATIN_END:
             low = word.lower()

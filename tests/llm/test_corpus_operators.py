@@ -482,3 +482,29 @@ def test_pipeline_drops_what_it_should_and_packs_the_rest(spark, scratch_dir):
     pieces = corpus_pipeline.run(spark, str(scratch_dir)).collect()
     packed = {r.doc_id for r in pieces}
     assert packed <= kept.keys() and len(packed) > 0.95 * len(kept)
+
+
+def test_sources_end_nearest_to_their_targets(spark):
+    """No source would be nearer to its target with one document more or less."""
+    rng = random.Random(4)
+    rows = [(i, "w " * rng.choice([1, 5, 40, 300]), f"s{i % 7}") for i in range(400)]
+    queue = mixing.mixed_queue(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    for source in {r.source for r in queue}:
+        order = sorted((r for r in queue if r.source == source), key=lambda r: (r.place, r.doc_id))
+        sizes = [r["size"] for r in order] * 3
+        taken, target = sum(r["size"] * r.copies for r in order), order[0].target
+        ends = np.cumsum(sizes).tolist()
+        assert taken in ends
+        assert abs(taken - target) == min(abs(e - target) for e in ends)
+
+
+def test_tokens_of_letters_that_grow_in_lower_case():
+    words = packing.WordTokens(tokenizer_file("word_bpe_49k.json"))
+    for text in ["TARİHİ.", "İ!", "tarihi.", "(İİ), İ"]:
+        assert words.document(text) == words.of(text)
+
+
+def test_fractions_are_no_letters():
+    model = language_id.LanguageModel(["de", "en"], None, None, np.zeros(2))
+    assert model.score(["½ ²", "12", None])[0] == ["und"] * 3
+    assert language_id.words_of("m² ½") == ["_m²"]
