@@ -24,7 +24,8 @@ WORD = re.compile(r"\w+")
 BEGINNINGS = (10, 9, 8, 7, 6, 5, 4)  # letters
 CACHED_WORDS = 400_000
 ROW = 128  # words per row of the scan
-AT_ONCE = 400_000  # words scanned together
+AT_ONCE = 100_000  # words scanned together
+AT_A_TIME = 500  # texts held as Python strings
 THRESHOLD = 0.7
 RESULT = "score double, predicted int, spans array<struct<start:int,end:int,marginal:double>>"
 SPANS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("marginal", pa.float64())]))
@@ -277,6 +278,14 @@ def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` without the documents predicted to be toxic, all columns kept."""
-    rows = docs.select(F.struct("*").alias("row"), F.col("text").alias("text"))
-    return score_toxicity(rows, train(docs, labels), keep="row").where("predicted = 0").select("row.*")
+    """``docs`` without the documents predicted to be toxic, all columns kept.
+
+    Only texts go to Python, some hundred at a time, and only the verdicts come back.
+    """
+    model = train(docs, labels)
+
+    def clean(texts: pa.Array) -> pa.Array:
+        parts = (texts.slice(i, AT_A_TIME).to_pylist() for i in range(0, len(texts), AT_A_TIME))
+        return pa.array([bool(s < THRESHOLD) for part in parts for s in model.score(part)[0]], pa.bool_())
+
+    return docs.where(F.arrow_udf(clean, "boolean")("text"))
