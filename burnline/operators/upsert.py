@@ -1,9 +1,8 @@
 """Keyed upserts into the stored daily activity table.
 
-The stored table is plain Parquet, partitioned by activity month. An upsert reads only the months
-its batch touches, merges them with the batch and overwrites those months in place with dynamic
-partition overwrite; every other month is left alone. This needs a single writer per table and is
-atomic per month, not across months.
+The stored table is a standing table (``burnline.sources.standing``) whose files lie by activity month,
+and within it by day. An upsert looks for its keys in the files of its own months, merges the files that
+hold one with the batch, and leaves all others as they are. It takes effect in one step.
 
 The merge itself is a pure function of two DataFrames (``merge_upsert``), so it can be tested and
 reused without storage.
@@ -14,13 +13,11 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from burnline.schemas import DAILY_ACTIVITY, DAILY_COLUMNS, DAILY_KEY, METRIC_COLUMNS
-from burnline.sources.tables import grouped_for_write, staged
+from burnline.sources.standing import change_rows, current_version, read_standing, replace_table, working_copy
 
 PARTITION_COL = "activity_month"
 ACTION_UPDATED = "updated"
@@ -104,57 +101,25 @@ def with_month(df: DataFrame) -> DataFrame:
     return df.withColumn(PARTITION_COL, F.date_format(F.col("activity_date"), "yyyy-MM"))
 
 
-# Layout of the stored table: the eight daily columns plus the month directory.
-STORED_SCHEMA = T.StructType([*DAILY_ACTIVITY.fields, T.StructField(PARTITION_COL, T.StringType())])
+def month_of_file(file: str) -> str | None:
+    """The month that a file's folder names; None for rows without a date."""
+    month = file.split(f"{PARTITION_COL}=", 1)[-1].split("/", 1)[0]
+    return month if month[:1].isdigit() else None
 
 
-def months_between(start: dt.date, end: dt.date) -> list[str]:
-    """The ``yyyy-MM`` partition names covering an inclusive date range."""
-    out, y, m = [], start.year, start.month
-    while (y, m) <= (end.year, end.month):
-        out.append(f"{y:04d}-{m:02d}")
-        y, m = (y + 1, 1) if m == 12 else (y, m + 1)
-    return out
-
-
-def months_of(df: DataFrame, date_col: str = "activity_date") -> list[str]:
-    """Distinct ``yyyy-MM`` months of a date column: a short list (one entry per month)."""
-    month = F.date_format(F.col(date_col), "yyyy-MM")
-    return sorted(r[0] for r in df.select(month.alias("m")).distinct().collect() if r[0] is not None)
-
-
-def read_daily_table(spark: SparkSession, path: str, months: Sequence[str] | None = None) -> DataFrame:
-    """The stored daily table (its eight columns), optionally only some months (pruned)."""
-    df = spark.read.schema(STORED_SCHEMA).parquet(path)
-    if months is not None:
-        df = df.where(F.col(PARTITION_COL).isin(list(months)))
-    return df
+def read_daily_table(spark: SparkSession, path: str) -> DataFrame:
+    """The stored daily table (its eight columns)."""
+    return read_standing(spark, path, DAILY_ACTIVITY)
 
 
 def daily_table_exists(spark: SparkSession, path: str) -> bool:
     """True when a stored table is present at ``path``."""
-    try:
-        spark.read.schema(STORED_SCHEMA).parquet(path).schema
-        return True
-    except AnalysisException:
-        return False
+    return current_version(spark, path) is not None
 
 
-def write_daily_table(df: DataFrame, path: str, whole: bool = False) -> None:
-    """Write daily rows by month; ``whole`` replaces the table, otherwise only the months present.
-
-    The rows are computed into a folder of their own first, so stored months are only replaced once
-    their new content is complete, and it outlives a replacement that is cut short.
-    """
-    mode = "static" if whole else "dynamic"
-    rows = staged(df.select(*DAILY_COLUMNS), "daily-rows")
-    (
-        grouped_for_write(with_month(rows), [PARTITION_COL])
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", mode)
-        .partitionBy(PARTITION_COL)
-        .parquet(path)
-    )
+def write_daily_table(df: DataFrame, path: str) -> None:
+    """Make ``df`` the whole stored table."""
+    replace_table(with_month(df.select(*DAILY_COLUMNS)), path, [PARTITION_COL], near=["activity_date"])
 
 
 def create_daily_table(spark: SparkSession, path: str, rows: DataFrame) -> bool:
@@ -164,7 +129,7 @@ def create_daily_table(spark: SparkSession, path: str, rows: DataFrame) -> bool:
     """
     if daily_table_exists(spark, path):
         return False
-    write_daily_table(reject_null_keys(rows), path, whole=True)
+    write_daily_table(reject_null_keys(rows), path)
     return True
 
 
@@ -173,36 +138,38 @@ def upsert_daily_table(
     path: str,
     batch: DataFrame,
     stamp: Column,
-    months: Sequence[str] | None = None,
     guard: Column | None = None,
     keys: Sequence[str] = DAILY_KEY,
     fail_on_null_key: bool = True,
 ) -> int:
     """Upsert ``batch`` into the stored table at ``path``; returns rows updated plus inserted.
 
-    Only the months the batch touches are read and rewritten. The list of touched months is the
-    one value brought to the driver (at most one entry per calendar month); callers that know the
-    batch's date range pass ``months`` instead, so the batch is computed only once. The counts
-    come from an observation on the write itself. An empty batch changes nothing.
+    The batch is computed once. Its months (at most one value per calendar month) and the names of files
+    that hold one of its keys reach the driver. The counts come from an observation on the write itself.
+    An empty batch changes nothing.
 
     A batch row with a NULL key fails the job unless ``fail_on_null_key`` is False; then NULL is a key
     value like any other.
     """
     if fail_on_null_key:
         batch = reject_null_keys(batch, keys)
-    if months is None:
-        months = months_of(batch)
-    if not months:
-        return 0
-    batch = staged(batch, "daily-batch")
-    target = read_daily_table(spark, path, months).select(*DAILY_COLUMNS)
-    merged = merge_upsert(target, batch, stamp, keys, guard=guard)
-    obs = Observation()
-    observed = merged.observe(
-        obs,
-        F.count_if(F.col("_action") == ACTION_UPDATED).alias("updated"),
-        F.count_if(F.col("_action") == ACTION_INSERTED).alias("inserted"),
-    )
-    write_daily_table(observed.drop("_action"), path)
-    metrics = obs.get
-    return int(metrics.get("updated", 0)) + int(metrics.get("inserted", 0))
+    with working_copy(batch, "daily-batch") as rows:
+        months = {r[0] for r in with_month(rows).select(PARTITION_COL).distinct().collect()}
+        if not months:
+            return 0
+        obs = Observation()
+
+        def merged(target: DataFrame) -> DataFrame:
+            counted = merge_upsert(target, rows, stamp, keys, guard=guard).observe(
+                obs,
+                F.count_if(F.col("_action") == ACTION_UPDATED).alias("updated"),
+                F.count_if(F.col("_action") == ACTION_INSERTED).alias("inserted"),
+            )
+            return with_month(counted.drop("_action"))
+
+        change_rows(
+            spark, path, DAILY_ACTIVITY, rows, keys, merged, [PARTITION_COL], near=["activity_date"],
+            may_hold=lambda file: month_of_file(file) in months,
+        )
+        counts = obs.get
+    return int(counts.get("updated", 0)) + int(counts.get("inserted", 0))

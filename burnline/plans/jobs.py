@@ -19,8 +19,6 @@ from burnline.functions.dates import check_range, local_time_utc, lookback_windo
 from burnline.operators.upsert import (
     create_daily_table,
     daily_table_exists,
-    months_between,
-    months_of,
     ntz_literal,
     read_daily_table,
     upsert_daily_table,
@@ -28,12 +26,13 @@ from burnline.operators.upsert import (
 )
 from burnline.plans import activity, loads, quality, supply, trends
 from burnline.plans.payload_shapes import payload_shape_changes as shapes_of
-from burnline.schemas import DAILY_COLUMNS, FOOD_BALANCE, METRIC_COLUMNS
+from burnline.schemas import FOOD_BALANCE, METRIC_COLUMNS
 from burnline.session import ensure_checkpoint_dir, run_folder
 from burnline.sources import csv_chunks
-from burnline.sources.tables import read_table, replace_table, staged, stream_path
+from burnline.sources.standing import read_standing, replace_table, working_copy
+from burnline.sources.tables import read_table, staged, stream_path
 from burnline.streaming.points import read_rollup_table, start_points_rollup
-from burnline.streaming.responses import start_response_upsert
+from burnline.streaming.responses import start_response_quarantine, start_response_upsert
 
 
 # World side.
@@ -73,13 +72,14 @@ def world_baseline(spark: SparkSession, base_dir: str, min_count: int = params.M
 
 
 def published(df: DataFrame, name: str, table_path: str | None) -> DataFrame:
-    """Write a fact table, replacing its previous content, and return it as written.
+    """Make ``df`` the content of a standing fact table, and return it as written.
 
-    It lives at ``table_path`` or, by default, under a lasting name in the shared folder.
+    It lives at ``table_path`` or, by default, under a lasting name in the shared folder. Results of
+    earlier runs stay readable.
     """
     path = table_path or f"{ensure_checkpoint_dir(df.sparkSession).rstrip('/')}/burnline-tables/{name}"
     replace_table(df, path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return read_standing(df.sparkSession, path, df.schema)
 
 
 def world_supply_fact(spark: SparkSession, base_dir: str, table_path: str | None = None) -> DataFrame:
@@ -131,9 +131,9 @@ def personal_vs_world(
     """Publish the flagship fact: every stored day with match, baseline, excess, ratio and class."""
     cy = country_years(spark, base_dir)
     daily = staged_activity(spark, base_dir)
-    best = staged(activity.nearest_country_match(daily, cy), "nearest-matches")
-    fact = activity.personal_vs_world(daily, cy, supply.world_baseline(cy, min_count), factor, best=best)
-    return published(fact, "personal_vs_world", table_path)
+    with working_copy(activity.nearest_country_match(daily, cy), "nearest-matches") as best:
+        fact = activity.personal_vs_world(daily, cy, supply.world_baseline(cy, min_count), factor, best=best)
+        return published(fact, "personal_vs_world", table_path)
 
 
 def classified_days(
@@ -301,7 +301,7 @@ def daily_table(spark: SparkSession, base_dir: str, label: str, table_path: str
     """
     path = table_path or run_folder(spark, label)
     if not table_path or not daily_table_exists(spark, path):
-        write_daily_table(staged_activity(spark, base_dir), path, whole=True)
+        write_daily_table(staged_activity(spark, base_dir), path)
     return path
 
 
@@ -310,7 +310,7 @@ def activity_initial_load(spark: SparkSession, base_dir: str, now: dt.datetime =
     path = run_folder(spark, "initial-load")
     batch = loads.stamped_batch(loads.latest_response_per_day(responses(spark, base_dir)), ntz_literal(now))
     create_daily_table(spark, path, batch)
-    return read_daily_table(spark, path).select(*DAILY_COLUMNS)
+    return read_daily_table(spark, path)
 
 
 def activity_merge_upsert(
@@ -318,11 +318,11 @@ def activity_merge_upsert(
 ) -> DataFrame:
     """Upsert the newest response of every key into the stored daily table."""
     path = daily_table(spark, base_dir, "merge", table_path)
-    resp = responses(spark, base_dir)
-    batch = loads.stamped_batch(loads.latest_response_per_day(resp), ntz_literal(now))
-    affected = upsert_daily_table(spark, path, batch, F.col("_b_ingested_at"), months=months_of(resp))
+    newest = loads.latest_response_per_day(responses(spark, base_dir))
+    batch = loads.stamped_batch(newest, ntz_literal(now))
+    affected = upsert_daily_table(spark, path, batch, F.col("_b_ingested_at"))
     log.warning("activity_merge_upsert: %d rows updated or inserted into %s", affected, path)
-    return read_daily_table(spark, path).select(*DAILY_COLUMNS)
+    return read_daily_table(spark, path)
 
 
 def refresh_window(
@@ -344,9 +344,7 @@ def refresh_window(
     if quarantine_path:
         loads.rejected_payloads(window).write.mode("append").parquet(quarantine_path)
     batch = loads.stamped_batch(loads.latest_response_per_day(window), now_col)
-    return upsert_daily_table(
-        spark, table_path, batch, F.col("_b_ingested_at"), months=months_between(start, end)
-    )
+    return upsert_daily_table(spark, table_path, batch, F.col("_b_ingested_at"))
 
 
 def lookback_refresh(
@@ -364,7 +362,7 @@ def lookback_refresh(
         spark, path, responses(spark, base_dir), start, end, now, quarantine_path=f"{path}-rejects"
     )
     log.warning("lookback_refresh %s..%s: %d rows updated or inserted", start, end, affected)
-    return read_daily_table(spark, path).select(*DAILY_COLUMNS)
+    return read_daily_table(spark, path)
 
 
 def range_backfill(
@@ -382,7 +380,7 @@ def range_backfill(
         spark, path, responses(spark, base_dir), start, end, now, quarantine_path=f"{path}-rejects"
     )
     log.warning("range_backfill %s..%s: %d rows updated or inserted", start, end, affected)
-    return read_daily_table(spark, path).select(*DAILY_COLUMNS)
+    return read_daily_table(spark, path)
 
 
 def points(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -413,16 +411,9 @@ def points_refresh_upsert(
     path = daily_table(spark, base_dir, "points-refresh", table_path)
     rollup = loads.local_day_rollup(loads.points_in_days(points(spark, base_dir), start, end))
     batch = loads.rounded_rollup(rollup).withColumn("ingested_at", ntz_literal(now))
-    affected = upsert_daily_table(
-        spark,
-        path,
-        batch,
-        F.col("_b_ingested_at"),
-        months=months_between(start, end),
-        fail_on_null_key=False,
-    )
+    affected = upsert_daily_table(spark, path, batch, F.col("_b_ingested_at"), fail_on_null_key=False)
     log.warning("points_refresh_upsert %s..%s: %d rows updated or inserted", start, end, affected)
-    return read_daily_table(spark, path).select(*DAILY_COLUMNS)
+    return read_daily_table(spark, path)
 
 
 def scheduled_loads_replay(
@@ -447,7 +438,7 @@ def scheduled_loads_replay(
             spark, path, landed, start, end, local_time_utc(today, 6), quarantine_path=f"{path}-rejects"
         )
         log.warning("scheduled load of %s: %d rows updated or inserted", today, affected)
-    return read_daily_table(spark, path).select(*DAILY_COLUMNS)
+    return read_daily_table(spark, path)
 
 
 def rollup_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -478,7 +469,7 @@ def supply_csv_load(spark: SparkSession, base_dir: str) -> DataFrame:
     folder = run_folder(spark, "supply-csv")
     table_path, rejects_path = f"{folder}/food_balance", f"{folder}/food_balance_rejects"
     csv_chunks.load_supply_csv(supply_csv_lines(spark, base_dir), table_path, rejects_path)
-    return spark.read.schema(FOOD_BALANCE).parquet(table_path)
+    return read_standing(spark, table_path, FOOD_BALANCE)
 
 
 def supply_csv_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -506,7 +497,7 @@ def check_country_year_unique(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def check_supply_fact_unique(spark: SparkSession, base_dir: str) -> DataFrame:
-    return quality.check_supply_fact_unique(world_supply_fact(spark, base_dir))
+    return quality.check_supply_fact_unique(supply.world_supply_fact(country_years(spark, base_dir)))
 
 
 def check_class_accepted(
@@ -530,32 +521,25 @@ def check_range_exceeds(
 
 
 def model_relations(
-    spark: SparkSession,
-    base_dir: str,
+    raw: DataFrame,
+    exclusions: DataFrame,
+    daily: DataFrame,
     min_count: int = params.MIN_COVERAGE,
     factor: float = params.CLASS_FACTOR,
-    folder: str | None = None,
+    store: bool = False,
 ) -> dict[str, DataFrame]:
     """The staged, intermediate and fact relations of the model, built once and shared.
 
     The country-year relation feeds the baseline, the matches and the world fact, and the matches
-    per calorie value feed both the per-key matches and the daily fact. With ``folder`` both are
-    written there once (small tables: one row per country-year and per distinct calorie value)
-    and every consumer reads them back, so the matching runs once however many tests read it.
+    per calorie value feed both the per-key matches and the daily fact. With ``store`` these are
+    written to the shared folder (small tables: one row per country-year, per distinct calorie value and
+    per user-day) and every consumer reads them back, so the matching runs once however many read it.
     """
-    measures = staged_supply(spark, base_dir)
-    daily = staged_activity(spark, base_dir)
-    cy = supply.country_year_supply(measures, read_table(spark, base_dir, "area_exclusions"))
-    if folder:
-        replace_table(cy, f"{folder}/country_year")
-        cy = spark.read.parquet(f"{folder}/country_year")
-    matches = activity.value_matches(daily, cy)
-    if folder:
-        replace_table(matches, f"{folder}/value_matches")
-        matches = spark.read.parquet(f"{folder}/value_matches")
-    best = activity.nearest_country_match(daily, cy, matches=matches)
-    if folder:
-        best = staged(best, "nearest-matches")
+    kept = staged if store else lambda df, label: df
+    measures = supply.stage_supply(raw)
+    cy = kept(supply.country_year_supply(measures, exclusions), "country-years")
+    matches = kept(activity.value_matches(daily, cy), "value-matches")
+    best = kept(activity.nearest_country_match(daily, cy, matches=matches), "nearest-matches")
     baseline = supply.world_baseline(cy, min_count)
     return {
         "staged_supply": measures,
@@ -568,16 +552,22 @@ def model_relations(
     }
 
 
+def stored_model(spark: SparkSession, base_dir: str, min_count: int, factor: float) -> dict[str, DataFrame]:
+    exclusions = read_table(spark, base_dir, "area_exclusions")
+    return model_relations(
+        raw_supply(spark, base_dir), exclusions, staged_activity(spark, base_dir), min_count, factor, store=True
+    )
+
+
 def model_test_suite(
     spark: SparkSession, base_dir: str, min_count: int = params.MIN_COVERAGE, factor: float = params.CLASS_FACTOR
 ) -> DataFrame:
     """All twenty-five declared data tests with their failing-row counts.
 
-    The shared intermediate tables are written to a fresh folder under the shared checkpoint
-    folder first, so the tests read them instead of recomputing the matching per test.
+    The shared intermediate tables are written to the shared folder first, so the tests read them instead
+    of recomputing the matching per test.
     """
-    folder = run_folder(spark, "model-tests")
-    return quality.model_test_suite(model_relations(spark, base_dir, min_count, factor, folder))
+    return quality.model_test_suite(stored_model(spark, base_dir, min_count, factor))
 
 
 def marts_build(
@@ -591,11 +581,9 @@ def marts_build(
     the test results with the row counts of the two published tables.
     """
     folder = run_folder(spark, "marts")
-    rel = model_relations(spark, base_dir, min_count, factor, folder)
-    replace_table(rel["supply_fact"], f"{folder}/world_supply_fact")
-    replace_table(rel["daily_fact"], f"{folder}/personal_vs_world")
-    supply_fact = spark.read.parquet(f"{folder}/world_supply_fact")
-    daily_fact = spark.read.parquet(f"{folder}/personal_vs_world")
+    rel = stored_model(spark, base_dir, min_count, factor)
+    supply_fact = published(rel["supply_fact"], "world_supply_fact", f"{folder}/world_supply_fact")
+    daily_fact = published(rel["daily_fact"], "personal_vs_world", f"{folder}/personal_vs_world")
     built = dict(rel)
     built.update({"supply_fact": supply_fact, "daily_fact": daily_fact})
     sizes = supply_fact.agg(F.count(F.lit(1)).alias("n")).select(
@@ -619,9 +607,13 @@ def stream_upsert(spark: SparkSession, base_dir: str, table_path: str | None = N
     """Incremental load of landed responses into the stored daily table, order-independent."""
     path = daily_table(spark, base_dir, "stream-upsert", table_path)
     landed = stream_path(base_dir, "activity_responses")
-    query = start_response_upsert(spark, landed, path, f"{path}-work")
-    query.awaitTermination()
-    return read_daily_table(spark, path).select(*DAILY_COLUMNS)
+    loads_running = [
+        start_response_upsert(spark, landed, path, f"{path}-work"),
+        start_response_quarantine(spark, landed, f"{path}-rejects", f"{path}-work"),
+    ]
+    for query in loads_running:
+        query.awaitTermination()
+    return read_daily_table(spark, path)
 
 
 def stream_points_rollup(spark: SparkSession, base_dir: str, late_days: int = 30) -> DataFrame:

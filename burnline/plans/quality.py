@@ -159,10 +159,19 @@ def model_test_suite(relations: Mapping[str, DataFrame]) -> DataFrame:
     uniqueness test is one grouped count, and the range test compares two aggregates. All of
     them form one query, so a relation read by several tests shares its scans and shuffles.
     """
-    r = relations
+    return _suite(relations, DECLARED_TESTS)
+
+
+def daily_fact_tests(daily_fact: DataFrame, supply_fact: DataFrame) -> DataFrame:
+    """The declared tests of the daily fact alone, in the form of ``model_test_suite``."""
+    tests = [t for t in DECLARED_TESTS if t[0] == "daily_fact"]
+    return _suite({"daily_fact": daily_fact, "supply_fact": supply_fact}, tests)
+
+
+def _suite(r: Mapping[str, DataFrame], tests: list[tuple[str, str, tuple[str, ...], tuple[str, ...]]]) -> DataFrame:
     parts: list[DataFrame] = []
     per_relation: dict[str, list[tuple[str, tuple[str, ...], tuple[str, ...]]]] = {}
-    for relation, kind, columns, accepted in DECLARED_TESTS:
+    for relation, kind, columns, accepted in tests:
         if kind in ("not_null", "accepted_values"):
             per_relation.setdefault(relation, []).append((kind, columns, accepted))
         elif kind == "range_exceeds":
@@ -172,11 +181,30 @@ def model_test_suite(relations: Mapping[str, DataFrame]) -> DataFrame:
             parts.append(_count_test(check_activity_key_unique(r[relation]), relation, kind, columns))
         else:
             parts.append(_count_test(duplicate_keys(r[relation], list(columns)), relation, kind, columns))
-    for relation, tests in per_relation.items():
-        parts.append(_row_tests(r[relation], relation, tests))
+    for relation, row_tests in per_relation.items():
+        parts.append(_row_tests(r[relation], relation, row_tests))
     suite = parts[0]
     for more in parts[1:]:
         suite = suite.unionByName(more)
     return suite.withColumn(
         "status", F.when(F.col("failures") == 0, F.lit("pass")).otherwise(F.lit("fail"))
     )
+
+
+def column_profiles(relations: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per relation and column: its rows, its NULLs and its exact number of different values.
+
+    Each relation is aggregated once for all its columns; an empty one has zeros.
+    """
+    parts = []
+    for relation, df in relations.items():
+        rows = [
+            f"named_struct('relation_name', {_sql_text(relation)}, 'column_name', {_sql_text(c)}, 'position', {i}, "
+            f"'row_count', count(1), 'null_count', count_if(`{c}` IS NULL), 'distinct_count', count(DISTINCT `{c}`))"
+            for i, c in enumerate(df.columns, start=1)
+        ]
+        parts.append(df.agg(F.expr(f"inline(array({', '.join(rows)}))")))
+    profiles = parts[0]
+    for more in parts[1:]:
+        profiles = profiles.unionByName(more)
+    return profiles

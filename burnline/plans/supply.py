@@ -181,9 +181,46 @@ def approx_area_count(raw: DataFrame, lg_k: int = 14) -> DataFrame:
     skips empty strings, so every name is marked with a leading character first: an empty name
     still counts as one value, as in the exact count.
     """
+    return area_sketch(raw, lg_k).select(F.hll_sketch_estimate("areas").cast("bigint").alias("area_count_estimate"))
+
+
+def area_sketch(raw: DataFrame, lg_k: int = 14) -> DataFrame:
+    """One row with the HyperLogLog sketch of all area names, as ``approx_area_count`` describes it."""
     marked = F.concat(F.lit("#"), F.col("area"))
-    estimate = F.hll_sketch_estimate(F.hll_sketch_agg(marked, lg_k))
-    return raw.agg(estimate.cast("bigint").alias("area_count_estimate"))
+    return raw.agg(F.hll_sketch_agg(marked, lg_k).alias("areas"))
+
+
+def area_turnover(last: DataFrame, new: DataFrame) -> DataFrame:
+    """Names in the last and the new load, new ones and missing ones, from the two loads' sketches.
+
+    What only one load has is the difference between both loads together and the other one.
+    """
+    size = lambda sketch: F.hll_sketch_estimate(sketch).cast("bigint")
+    both = last.select(F.col("areas").alias("last")).crossJoin(new.select(F.col("areas").alias("new")))
+    sizes = both.select(size("last").alias("l"), size("new").alias("n"), size(F.hll_union("last", "new")).alias("u"))
+    only = lambda other: F.greatest(F.col("u") - F.col(other), F.lit(0)).cast("bigint")
+    return sizes.select(
+        F.col("l").alias("last_count"), F.col("n").alias("new_count"), only("l").alias("added_count"), only("n").alias("gone_count")
+    )
+
+
+FIGURE_KEY = ["area_code", "item_code", "element_code", "year"]
+
+
+def changed_figures(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Figures that were added, removed or revised between two releases of the raw statistics.
+
+    A figure published several times has its greatest value. Rows that lack part of the key are left out.
+    """
+    whole = " AND ".join(f"{k} IS NOT NULL" for k in FIGURE_KEY)
+    figures = lambda raw, name: raw.where(whole).groupBy(*FIGURE_KEY).agg(F.max("value").alias(name), F.lit(True).alias(f"in_{name}"))
+    both = figures(old, "old_value").join(figures(new, "new_value"), FIGURE_KEY, "full")
+    change = F.when(F.col("in_old_value").isNull(), "added").when(F.col("in_new_value").isNull(), "removed")
+    return (
+        both.withColumn("change", change.when(~F.col("old_value").eqNullSafe(F.col("new_value")), "revised"))
+        .where(F.col("change").isNotNull())
+        .select(*FIGURE_KEY, "change", "old_value", "new_value", (F.col("new_value") - F.col("old_value")).alias("difference"))
+    )
 
 
 def supply_year_span(raw: DataFrame) -> DataFrame:

@@ -17,13 +17,14 @@ files read with ``read_landed_lines``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from burnline import params
 from burnline.operators.relational import with_column_once
-from burnline.schemas import FOOD_BALANCE
+from burnline.schemas import AREA_EXCLUSIONS, FOOD_BALANCE
+from burnline.sources.standing import replace_table, working_copy
 from burnline.sources.tables import staged
 
 # Columns that must be empty or a whole number, and the one that must be empty or a decimal.
@@ -98,32 +99,65 @@ def load_supply_csv(
     rejects_path: str,
     pattern: str = params.SUPPLY_CSV_PATTERN,
 ) -> None:
-    """Replace the raw supply table with the accepted lines and write the rejected ones apart.
+    """Replace the standing raw supply table with the accepted lines, and that of rejects with the others.
 
-    Every line is parsed once, into a folder of its own. Only when that is complete does either table
-    lose its previous content.
+    Every line is parsed once. Neither table changes before all lines are parsed.
     """
     line = F.when(~accepted(), F.struct("file_name", "line_no", "line"))
-    parsed = staged(_parsed(lines, pattern).select(line.alias("rejected"), *_typed_fields()), "supply-csv")
-    rows = parsed.where(F.col("rejected").isNull()).drop("rejected")
-    rows.write.mode("overwrite").parquet(table_path)
-    parsed.where(F.col("rejected").isNotNull()).select("rejected.*").write.mode("overwrite").parquet(rejects_path)
+    with working_copy(_parsed(lines, pattern).select(line.alias("rejected"), *_typed_fields()), "supply-csv") as parsed:
+        replace_table(parsed.where(F.col("rejected").isNotNull()).select("rejected.*"), rejects_path)
+        replace_table(parsed.where(F.col("rejected").isNull()).drop("rejected"), table_path)
+
+
+def _landed_text(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+    """Lines of matching files, with the part of the file they lie in and a number that grows within it."""
+    return (
+        spark.read.option("lineSep", "\n")
+        .text(folder)
+        .select(
+            F.col("_metadata.file_name").alias("file_name"),
+            F.col("_metadata.file_block_start").alias("part"),
+            F.monotonically_increasing_id().alias("at"),
+            F.regexp_replace("value", r"\r$", "").alias("line"),
+        )
+        .where(file_matches(F.col("file_name"), pattern))
+    )
+
+
+def _numbered(text: DataFrame) -> DataFrame:
+    """``(file_name, line_no, line)`` from stored text: a line's number counts the parts before its own."""
+    before = Window.partitionBy("file_name").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = text.groupBy("file_name", "part").agg(F.min("at").alias("first"), F.count("*").alias("n"))
+    parts = parts.select("file_name", "part", "first", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("earlier"))
+    number = F.col("earlier") + F.col("at") - F.col("first") + 1
+    return text.join(parts, ["file_name", "part"]).select("file_name", number.alias("line_no"), "line")
 
 
 def read_landed_lines(spark: SparkSession, folder: str, pattern: str = params.SUPPLY_CSV_PATTERN) -> DataFrame:
     """Lines of landed chunk files in ``folder`` as ``(file_name, line_no, line)``.
 
-    Only files whose name matches ``pattern`` are read. A chunk file is the unit of work: each
-    is read by one task and split into numbered lines there, as with any unsplittable file; the
-    export is chunked so that files stay small.
+    Only files whose name matches ``pattern`` are read. A large file is read by many tasks, each of which
+    knows only its own part, so the lines are stored first and numbered across the parts afterwards.
     """
-    files = (
-        spark.read.text(folder, wholetext=True)
-        .select(F.col("_metadata.file_name").alias("file_name"), F.col("value"))
-        .where(file_matches(F.col("file_name"), pattern))
-    )
-    lines = files.select(
-        "file_name",
-        F.posexplode(F.split(F.regexp_replace(F.col("value"), r"\r?\n$", ""), r"\r?\n")).alias("pos", "line"),
-    )
-    return lines.select("file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
+    return _numbered(staged(_landed_text(spark, folder, pattern), "landed-text"))
+
+
+def load_landed_supply(
+    spark: SparkSession,
+    folder: str,
+    table_path: str,
+    rejects_path: str,
+    pattern: str = params.SUPPLY_CSV_PATTERN,
+) -> None:
+    """``load_supply_csv`` for the chunk files in ``folder``."""
+    with working_copy(_landed_text(spark, folder, pattern), "landed-text") as text:
+        load_supply_csv(_numbered(text), table_path, rejects_path, pattern)
+
+
+def read_exclusions(spark: SparkSession, file: str) -> DataFrame:
+    """The list of areas that are aggregates, from its CSV file with a header.
+
+    A line that does not fit fails the job: a list that is cut short would count aggregates as countries.
+    """
+    options = {"header": True, "quote": '"', "escape": '"', "multiLine": True, "mode": "FAILFAST"}
+    return spark.read.schema(AREA_EXCLUSIONS).options(**options).csv(file)

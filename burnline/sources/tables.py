@@ -1,4 +1,4 @@
-"""Reading the raw tables and writing published tables."""
+"""Reading the raw tables, and intermediate results in the shared folder."""
 
 from __future__ import annotations
 
@@ -54,30 +54,8 @@ def grouped_for_write(df: DataFrame, partition_by: list[str]) -> DataFrame:
     return df.hint("rebalance", *partition_by)
 
 
-def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Fully rebuild a published table at ``path`` (Parquet), replacing its previous content.
-
-    The rows are computed into a folder of their own first. A job that fails while computing them
-    leaves the previous content in place, and should the replacement itself be cut short, the new
-    rows are still there.
-    """
-    df = staged(df, "replacement")
-    if partition_by:
-        df = grouped_for_write(df, partition_by)
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-
-
 def staged(df: DataFrame, label: str) -> DataFrame:
     """Compute ``df`` into a fresh folder under the shared one and read it from there."""
     path = run_folder(df.sparkSession, label)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-def publish_view(df: DataFrame, name: str) -> DataFrame:
-    """Make a staged or intermediate relation queryable by name without storing it."""
-    df.createOrReplaceTempView(name)
-    return df

@@ -1,116 +1,41 @@
 """The recurring load as a Structured Streaming query over newly landed responses.
 
-Each micro-batch:
-
-1. parses its responses; invalid ones are written to a quarantine folder named after the batch
-   (a replayed batch overwrites its own folder, so replays add nothing);
-2. takes the newest valid response per key within the batch;
-3. combines those with the per-key winners seen so far (the ``latest`` state table), so the winner
-   of a key is the newest response over everything that ever arrived, whatever the order;
-4. upserts the winners into the daily table: a stored row takes a winner's metrics and
-   ``ingested_at = fetched_at`` only if its ``ingested_at`` is NULL or not after that fetch, so
-   a late-arriving older response can never undo a correction;
-5. records the winners in the state table.
-
-Both tables are partitioned by month and only the batch's months are rewritten. Every step is a
-pure function of (state, batch), so replaying a batch after a failure gives the same tables, and
-the file source's checkpoint makes a restart resume where it stopped. A run with no new files
-changes nothing.
+The newest valid response of every key is a streaming aggregate, so Spark keeps it in its own state store
+and hands on, per micro-batch, the keys that have a response in it. Each is upserted into the daily table:
+a stored row takes the response's metrics and ``ingested_at = fetched_at`` only if its ``ingested_at`` is
+NULL or not after that fetch. An older response that arrives late therefore never undoes a correction.
+
+The state holds every key's newest response with its body. For many users keep it on disk, with
+``spark.sql.streaming.stateStore.providerClass`` set to Spark's RocksDB provider before the first run.
+
+The checkpoint lets a restart go on where the last run stopped. A batch that is repeated after a failure
+gives the same rows again, and a run with no new files changes nothing.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
-
-from burnline.functions.payloads import extract_metric_columns, with_parsed
-from burnline.operators.upsert import PARTITION_COL, months_of, upsert_daily_table
-from burnline.plans.loads import ENVELOPE
-from burnline.schemas import ACTIVITY_RESPONSES, DAILY_ACTIVITY, DAILY_KEY, METRIC_COLUMNS
-from burnline.sources.tables import grouped_for_write
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-WINNER_COLUMNS = [*DAILY_KEY, "fetched_at", "payload", *METRIC_COLUMNS]
-_FIELDS = {f.name: f for f in [*ACTIVITY_RESPONSES.fields, *DAILY_ACTIVITY.fields]}
-STATE_SCHEMA = T.StructType(
-    [_FIELDS[c] for c in WINNER_COLUMNS] + [T.StructField(PARTITION_COL, T.StringType())]
-)
+from burnline.operators.upsert import upsert_daily_table
+from burnline.plans.loads import latest_response_per_day, rejected_payloads
+from burnline.schemas import ACTIVITY_RESPONSES
 
 
-def ensure_state_table(spark: SparkSession, path: str) -> None:
-    """Create the (empty) state table if absent; an existing one is left as it is."""
-    spark.createDataFrame([], STATE_SCHEMA).write.mode("append").partitionBy(PARTITION_COL).parquet(path)
-
-
-def _read_state(spark: SparkSession, path: str, months: list[str]) -> DataFrame:
-    state = spark.read.schema(STATE_SCHEMA).parquet(path)
-    return state.where(F.col(PARTITION_COL).isin(months)).select(*WINNER_COLUMNS)
+def landed_responses(
+    spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Landed response files (Parquet) in ``source_dir`` as a stream."""
+    reader = spark.readStream.schema(ACTIVITY_RESPONSES)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.parquet(source_dir)
 
 
-def apply_response_batch(
-    spark: SparkSession,
-    batch: DataFrame,
-    batch_id: int,
-    table_path: str,
-    state_path: str,
-    quarantine_path: str,
-) -> int:
-    """Apply one micro-batch of landed responses; returns stored rows updated plus inserted."""
-    parsed = with_parsed(batch.select(*ENVELOPE, "payload")).persist()
-    try:
-        rejects = parsed.where(F.col("reject_reason").isNotNull()).select(
-            *ENVELOPE, "payload", F.col("reject_reason").alias("reason")
-        )
-        rejects.write.mode("overwrite").parquet(f"{quarantine_path}/batch={batch_id}")
-
-        valid = parsed.where(F.col("reject_reason").isNull()).select(
-            *ENVELOPE, "payload", *extract_metric_columns(F.col("_parsed"))
-        )
-        months = months_of(valid)
-        if not months:
-            return 0
-        candidates = valid.select(*WINNER_COLUMNS)
-        state = _read_state(spark, state_path, months)
-        candidates = candidates.unionByName(
-            state.join(valid.select(*DAILY_KEY).distinct(), DAILY_KEY, "left_semi")
-        )
-        winners = (
-            candidates.groupBy(*DAILY_KEY)
-            .agg(F.max(F.struct("fetched_at", "payload", *METRIC_COLUMNS)).alias("w"))
-            .select(*DAILY_KEY, *[F.col(f"w.{c}").alias(c) for c in ["fetched_at", "payload", *METRIC_COLUMNS]])
-            .persist()
-        )
-        try:
-            affected = upsert_daily_table(
-                spark,
-                table_path,
-                winners.select(*DAILY_KEY, *METRIC_COLUMNS, "fetched_at"),
-                stamp=F.col("_b_fetched_at"),
-                months=months,
-                guard=F.col("ingested_at").isNull() | (F.col("ingested_at") <= F.col("_b_fetched_at")),
-            )
-            _write_state(spark, state_path, winners, months)
-        finally:
-            winners.unpersist()
-        return affected
-    finally:
-        parsed.unpersist()
-
-
-def _write_state(spark: SparkSession, path: str, winners: DataFrame, months: list[str]) -> None:
-    """Replace the winners of the batch's keys in the state table, keeping all other keys."""
-    new = winners.withColumn(PARTITION_COL, F.date_format("activity_date", "yyyy-MM"))
-    old = spark.read.schema(STATE_SCHEMA).parquet(path).where(F.col(PARTITION_COL).isin(months))
-    kept = old.join(winners.select(*DAILY_KEY), DAILY_KEY, "left_anti")
-    new = kept.select(*WINNER_COLUMNS, PARTITION_COL).unionByName(new.select(*WINNER_COLUMNS, PARTITION_COL))
-    (
-        grouped_for_write(new, [PARTITION_COL])
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(PARTITION_COL)
-        .parquet(path)
-    )
+def _started(writer: DataStreamWriter, checkpoint: str, available_now: bool) -> StreamingQuery:
+    trigger = {"availableNow": True} if available_now else {"processingTime": "1 minute"}
+    return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
 def start_response_upsert(
@@ -118,33 +43,33 @@ def start_response_upsert(
     source_dir: str,
     table_path: str,
     work_dir: str,
-    file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
-    recursive: bool = False,
 ) -> StreamingQuery:
-    """Start the incremental load of landed response files in ``source_dir`` (Parquet).
+    """Start the incremental load of landed responses into the stored daily table, which must exist.
 
-    The stored daily table at ``table_path`` must exist. ``work_dir`` holds the stream's
-    checkpoint, the per-key state table and the quarantine of invalid responses. With
-    ``available_now`` the query processes every file landed so far and stops.
+    ``work_dir`` holds the checkpoint with the state. With ``available_now`` the query processes every file
+    landed so far and stops.
     """
-    reader = spark.readStream.schema(ACTIVITY_RESPONSES)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if recursive:
-        reader = reader.option("recursiveFileLookup", "true")
-    stream = reader.parquet(source_dir)
-    state_path, quarantine_path = f"{work_dir}/latest", f"{work_dir}/rejects"
-    ensure_state_table(spark, state_path)
-
-    def each_batch(batch: DataFrame, batch_id: int) -> None:
-        apply_response_batch(spark, batch, batch_id, table_path, state_path, quarantine_path)
-
-    writer = stream.writeStream.foreachBatch(each_batch).option(
-        "checkpointLocation", f"{work_dir}/checkpoint"
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    newest_not_after = F.col("ingested_at").isNull() | (F.col("ingested_at") <= F.col("_b_fetched_at"))
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        upsert_daily_table(spark, table_path, batch, stamp=F.col("_b_fetched_at"), guard=newest_not_after)
+
+    newest = latest_response_per_day(landed_responses(spark, source_dir, max_files_per_trigger))
+    writer = newest.writeStream.outputMode("update").foreachBatch(upsert)
+    return _started(writer, f"{work_dir}/checkpoint", available_now)
+
+
+def start_response_quarantine(
+    spark: SparkSession,
+    source_dir: str,
+    rejects_path: str,
+    work_dir: str,
+    max_files_per_trigger: int | None = None,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Start copying invalid responses, with the reason, to ``rejects_path``, each exactly once."""
+    rejects = rejected_payloads(landed_responses(spark, source_dir, max_files_per_trigger))
+    writer = rejects.writeStream.format("parquet").option("path", rejects_path)
+    return _started(writer, f"{work_dir}/quarantine-checkpoint", available_now)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from burnline.functions.dates import check_range, day_bounds, local_date, lookback_window
 from burnline.operators.upsert import (
     create_daily_table,
+    daily_table_exists,
     merge_upsert,
     ntz_literal,
     read_daily_table,
@@ -108,4 +109,4 @@ def test_null_key_fails_and_writes_nothing(spark, scratch_dir):
     bad = stored(spark).withColumn("source_family", F.when(F.col("activity_date") == "2024-01-03", None).otherwise(F.col("source_family")))
     with pytest.raises(Exception, match="NULL key"):
         create_daily_table(spark, path, bad)
-    assert not (scratch_dir / "daily" / "_SUCCESS").exists()
+    assert not daily_table_exists(spark, path)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from burnline.functions.payloads import with_parsed
 from burnline.plans import activity, jobs, quality
 from burnline.sources.csv_chunks import supply_csv_rejects, supply_csv_rows
-from burnline.sources.tables import replace_table
+from burnline.sources.standing import read_standing, replace_table
 
 
 @pytest.mark.parametrize(
@@ -80,7 +80,7 @@ def test_a_failed_replacement_keeps_the_old_rows(spark, scratch_dir):
     replace_table(spark.range(10), path)
     with pytest.raises(Exception, match="broken"):
         replace_table(spark.range(5).select(F.raise_error(F.lit("broken")).cast("long").alias("id")), path)
-    assert spark.read.parquet(path).count() == 10
+    assert read_standing(spark, path, spark.range(0).schema).count() == 10
 
 
 def test_classes_shares_and_ranges(spark):
@@ -102,4 +102,4 @@ def test_facts_are_written_and_replaced(spark, data_dir, scratch_dir):
     base, path = str(data_dir / "sf0.001"), f"{scratch_dir}/fact"
     for _ in range(2):
         fact = jobs.personal_vs_world(spark, base, min_count=1, table_path=path)
-        assert fact.count() == spark.read.parquet(path).count() == jobs.staged_activity(spark, base).count()
+        assert fact.count() == read_standing(spark, path, fact.schema).count() == jobs.staged_activity(spark, base).count()
