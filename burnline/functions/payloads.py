@@ -27,11 +27,15 @@ JSON_OPTIONS = {
 }
 
 # A number field with another kind of value. Quotes inside JSON text are escaped, so text never matches.
+# The pattern starts with what both names end with, as a search for fixed text is several times faster.
 MISTYPED = (
-    r'(?<!\\)"fpVal"\s*:\s*+(?!null\b|-?[0-9])'
-    r'|(?<!\\)"intVal"\s*:\s*+(?!null\b|-?[0-9]+\s*[,}])'
+    r'Val"(?:(?<=[^\\]"fpVal")\s*+:\s*+(?!null\b|-?[0-9])'
+    r'|(?<=[^\\]"intVal")\s*+:\s*+(?!null\b|-?[0-9]++\s*+[,}]))'
 )
 
+# A text in JSON: no bare control characters, and quotes only behind a backslash.
+JSON_TEXT = r'"(?:[^"\\\x00-\x1F]|\\.)*+"'
+
 REASON_INVALID_JSON = "invalid_json"
 REASON_MISTYPED = "mistyped_value"
 
@@ -42,14 +46,18 @@ def parse_payload(payload: Column) -> Column:
 
 
 def is_json(text: Column) -> Column:
-    """True when the whole text is one JSON value.
+    """True when the whole text is one JSON value; an object may repeat a key.
 
     The JSON functions stop after the first value and ignore what follows. Inside a list and inside an
-    object, text after the value is an error in at least one of the two.
+    object, text after the value is an error in at least one of the two. The strict function takes no
+    repeated keys, so what it refuses, which is little, is judged once more by two that do. These also take
+    single quotes and line ends in text, which are looked for apart.
     """
-    in_list = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    in_object = F.try_parse_json(F.concat(F.lit('{"a":'), text, F.lit("}")))
-    return in_list.isNotNull() & in_object.isNotNull()
+    in_list, in_object = F.concat(F.lit("["), text, F.lit("]")), F.concat(F.lit('{"a":'), text, F.lit("}"))
+    strict = F.try_parse_json(in_list).isNotNull() & F.try_parse_json(in_object).isNotNull()
+    one_value = (F.json_array_length(in_list) == 1) & (F.json_object_keys(in_object) == F.array(F.lit("a")))
+    quotes_left = F.regexp_replace(text, JSON_TEXT, "").rlike("[\"']")
+    return F.when(strict, F.lit(True)).otherwise(F.coalesce(one_value & ~quotes_left, F.lit(False)))
 
 
 def reject_reason(payload: Column) -> Column:

@@ -28,6 +28,18 @@ from burnline.sources.standing import read_standing, replace_table
         ("null", None),
         ("5", None),
         ('{"bucket":{}}', None),
+        ('{"bucket":[],"bucket":[]}', None),
+        ('{"a":{"b":1,"b":[{"c":1,"c":2}]}}', None),
+        ('{"a":1,"a":2} x', "invalid_json"),
+        ('{"a":1,"a":2}] [', "invalid_json"),
+        ('{"a":1,"a":2}} x', "invalid_json"),
+        ('{"a":1,"a":2},{}', "invalid_json"),
+        ('{"a":1,"a":2},"b":{}', "invalid_json"),
+        ('{"a":1,"a":2', "invalid_json"),
+        ("{'a':1,'a':2}", "invalid_json"),
+        ('{"a":"it\'s \\"so\\"","a":2}', None),
+        ('{"a":"two\nlines","a":2}', "invalid_json"),
+        ('{"a":1,"a":{"fpVal":"1"}}', "mistyped_value"),
     ],
 )
 def test_bodies_are_judged_whole(spark, body, reason):

@@ -76,6 +76,11 @@ def test_invalid_and_mistyped_are_quarantined(spark):
     assert loads.extract_daily_metrics(df).count() == 2
 
 
+def test_of_repeated_keys_the_last_counts(spark):
+    one, two = (json.dumps([{"dataset": [ds(CAL, {"fpVal": v})]}]) for v in (1.0, 2.0))
+    assert extract(spark, [f'{{"bucket": {one}, "bucket": {two}}}']) == [(2.0, None, None, None)]
+
+
 def test_newest_valid_response_wins(spark):
     older = body(ds(CAL, {"fpVal": 100.0}))
     newer_invalid = '{"bucket": ['
