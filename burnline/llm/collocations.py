@@ -26,7 +26,8 @@ from burnline.llm.common import stored
 
 SEPARATORS = "[.,;:!?\n\x0b\x0c\r]+"
 END = "\n"  # stands for a separator among the words
-AT_ONCE = 24 << 20  # bytes of text
+AT_ONCE = 6 << 20  # bytes of text
+ROWS_OUT = 50_000  # rows handed to Spark at once
 PAGE = 1 << 15  # bits that one row of a bitmap holds
 
 
@@ -56,27 +57,33 @@ def pair_hash(first: Column, second: Column) -> Column:
     return first.bitwiseXOR(F.shiftrightunsigned(second, 13))
 
 
+def _coded(text: pa.ChunkedArray) -> tuple[pa.Array, np.ndarray]:
+    """(distinct words, their numbers in order of the text)."""
+    text = pc.replace_substring_regex(pc.ascii_lower(text), SEPARATORS, f" {END} ")
+    text = pc.replace_substring(pc.binary_join_element_wise(text, END, " "), "\t", " ")
+    coded = pa.concat_arrays([c.flatten() for c in pc.split_pattern(text, " ").chunks]).dictionary_encode()
+    numbers = coded.indices.to_numpy()
+    return coded.dictionary, numbers[numbers != pc.index(coded.dictionary, "").as_py()]
+
+
 def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Array, np.ndarray]]:
     """(language, distinct words, their numbers in order of the text), some megabytes of text at a time."""
 
     def cut(held: list[pa.RecordBatch]) -> Iterator[tuple[str, pa.Array, np.ndarray]]:
         table = pa.Table.from_batches(held)
         for lang in pc.unique(table["lang"]).to_pylist():
-            text = table.filter(pc.equal(table["lang"], lang))["text"]
-            text = pc.replace_substring_regex(pc.ascii_lower(text), SEPARATORS, f" {END} ")
-            text = pc.replace_substring(pc.binary_join_element_wise(text, END, " "), "\t", " ")
-            coded = pa.concat_arrays([c.flatten() for c in pc.split_pattern(text, " ").chunks]).dictionary_encode()
-            gap = pc.index(coded.dictionary, "").as_py()
-            numbers = coded.indices.to_numpy()
-            yield lang, coded.dictionary, numbers[numbers != gap]
+            yield lang, *_coded(table.filter(pc.equal(table["lang"], lang))["text"])
 
     held, size = [], 0
     for batch in batches:
-        held.append(batch)
-        size += batch.column("text").nbytes
-        if size >= AT_ONCE:
-            yield from cut(held)
-            held, size = [], 0
+        # Batches are made by rows, whatever their texts' length.
+        rows = max(1, batch.num_rows * AT_ONCE // (4 * max(1, batch.column("text").nbytes)))
+        for part in (batch.slice(i, rows) for i in range(0, batch.num_rows, rows)):
+            held.append(part)
+            size += part.column("text").nbytes
+            if size >= AT_ONCE:
+                yield from cut(held)
+                held, size = [], 0
     if held:
         yield from cut(held)
 
@@ -87,8 +94,10 @@ def _hashes(lang: str, words: pa.Array) -> np.ndarray:
     return np.array([xxhash.xxh64_intdigest(w, seed) for w in words.cast(pa.binary()).to_pylist()], np.uint64)
 
 
-def _batch(**columns) -> pa.RecordBatch:
-    return pa.RecordBatch.from_pydict(columns)
+def _batches(**columns) -> Iterator[pa.RecordBatch]:
+    whole = pa.RecordBatch.from_pydict(columns)
+    for at in range(0, whole.num_rows, ROWS_OUT):
+        yield whole.slice(at, ROWS_OUT)
 
 
 def word_counts(texts: DataFrame) -> DataFrame:
@@ -99,7 +108,7 @@ def word_counts(texts: DataFrame) -> DataFrame:
             n = np.bincount(numbers, minlength=len(words))
             n[pc.index(words, END).as_py()] = 0
             seen = np.flatnonzero(n)
-            yield _batch(lang=pa.repeat(lang, len(seen)), word=words.take(pa.array(seen)), n=n[seen])
+            yield from _batches(lang=pa.repeat(lang, len(seen)), word=words.take(pa.array(seen)), n=n[seen])
 
     counted = texts.mapInArrow(count, "lang string, word string, n long")
     return counted.groupBy("lang", "word").agg(F.sum("n").alias("n")).withColumn("hash", F.xxhash64("lang", "word"))
@@ -117,7 +126,7 @@ def pair_counts(texts: DataFrame, frequent: Bitmap) -> DataFrame:
             keys = numbers[:-1][both].astype(np.int64) * len(words) + numbers[1:][both]
             pairs, n = np.unique(keys, return_counts=True)
             first, second = (hashes[x].view(np.int64) for x in np.divmod(pairs, len(words)))
-            yield _batch(first=first, second=second, n=n)
+            yield from _batches(first=first, second=second, n=n)
 
     counted = texts.mapInArrow(count, "first long, second long, n long")
     return counted.groupBy("first", "second").agg(F.sum("n").alias("n"))
@@ -139,7 +148,7 @@ def phrase_counts(texts: DataFrame, frequent: Bitmap, growing: Bitmap) -> DataFr
             keys = numbers[at].astype(np.int64) * len(words) + numbers[at + 1]
             pairs, place, n = np.unique(keys, return_inverse=True, return_counts=True)
             a, b = (words.take(pa.array(x)) for x in np.divmod(pairs, len(words)))
-            yield _batch(lang=pa.repeat(lang, len(n)), a=a, b=b, c=pa.nulls(len(n), pa.string()), n=n)
+            yield from _batches(lang=pa.repeat(lang, len(n)), a=a, b=b, c=pa.nulls(len(n), pa.string()), n=n)
 
             grows = growing.holds(pair) & held
             triple = held[:-1] & held[1:] & (grows[:-1] | grows[1:])
@@ -148,7 +157,7 @@ def phrase_counts(texts: DataFrame, frequent: Bitmap, growing: Bitmap) -> DataFr
             keys = number[:-1][triple] * len(words) + numbers[2:][triple]
             triples, n = np.unique(keys, return_counts=True)
             start, last = (pa.array(x) for x in np.divmod(triples, len(words)))
-            yield _batch(lang=pa.repeat(lang, len(n)), a=a.take(start), b=b.take(start), c=words.take(last), n=n)
+            yield from _batches(lang=pa.repeat(lang, len(n)), a=a.take(start), b=b.take(start), c=words.take(last), n=n)
 
     counted = texts.mapInArrow(count, "lang string, a string, b string, c string, n long")
     return counted.groupBy("lang", "a", "b", "c").agg(F.sum("n").alias("n"))
