@@ -25,6 +25,7 @@ from burnline.operators.upsert import (
     write_daily_table,
 )
 from burnline.plans import activity, loads, quality, supply, trends
+from burnline.plans.comments import toxic_span_truth as toxic_words
 from burnline.plans.payload_shapes import payload_shape_changes as shapes_of
 from burnline.schemas import FOOD_BALANCE, METRIC_COLUMNS
 from burnline.session import ensure_checkpoint_dir, run_folder
@@ -221,6 +222,26 @@ def food_item_sum_drift(spark: SparkSession, base_dir: str) -> DataFrame:
     return trends.food_item_sum_drift(raw_supply(spark, base_dir), read_table(spark, base_dir, "area_exclusions"))
 
 
+def exercise_break_even(
+    spark: SparkSession, base_dir: str, min_count: int = params.MIN_COVERAGE, factor: float = params.CLASS_FACTOR
+) -> DataFrame:
+    """How each user's burn rises with active minutes, and how many make a day globally unsustainable."""
+    baseline = world_baseline(spark, base_dir, min_count)
+    return trends.exercise_break_even(staged_activity(spark, base_dir), baseline, factor)
+
+
+def world_share_passed_at(
+    spark: SparkSession, base_dir: str, min_count: int = params.MIN_COVERAGE, tz: str = params.LOCAL_TZ
+) -> DataFrame:
+    """The time of each local day at which a user has burned what the world supplies per person."""
+    return trends.world_share_passed_at(points(spark, base_dir), world_baseline(spark, base_dir, min_count), tz)
+
+
+def toxic_span_truth(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The words that most readers of a comment marked as toxic."""
+    return toxic_words(read_table(spark, base_dir, "comments"), read_table(spark, base_dir, "comment_marks"))
+
+
 def day_bounds(spark: SparkSession, base_dir: str, tz: str = params.LOCAL_TZ) -> DataFrame:
     """Local-midnight request window of every stored date, in epoch milliseconds."""
     return activity.day_bounds_table(staged_activity(spark, base_dir), tz)

@@ -9,6 +9,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,7 @@ from burnline.operators.upsert import (
     write_daily_table,
 )
 from burnline.plans import activity, jobs, loads, quality, supply
+from burnline.plans.erasure import checked_users, is_listed, write_without_users
 from burnline.schemas import FOOD_BALANCE
 from burnline.session import run_folder
 from burnline.sources import csv_chunks
@@ -219,3 +221,35 @@ def relation_profile(
     )
     publish_views(relations)
     return quality.column_profiles({name: spark.table(name) for name in VIEWS.values()})
+
+
+PERSONAL_TABLES = ["activity_points", "activity_responses", "daily_activity", "user_homes"]
+
+
+def forget_users(
+    spark: SparkSession,
+    base_dir: str,
+    user_ids: Sequence[int],
+    min_count: int = params.MIN_COVERAGE,
+    factor: float = params.CLASS_FACTOR,
+    tables_dir: str | None = None,
+) -> DataFrame:
+    """Erase users who withdraw from all personal tables and the published fact; report what was removed.
+
+    The tables are written anew into ``tables_dir`` (default: a fresh folder), beside copies of the two supply
+    tables, so that folder can take the place of ``base_dir`` in every job. It never holds the users' rows, not even in
+    earlier versions. Remove the old folder and other published facts once readers have moved: this job
+    deletes nothing that it did not make.
+    """
+    users = checked_users(user_ids)
+    folder = tables_dir or run_folder(spark, "without-users")
+    tables = {name: read_table(spark, base_dir, name) for name in PERSONAL_TABLES}
+    split = {name: (rows.where(~is_listed(users)), rows.where(is_listed(users))) for name, rows in tables.items()}
+    for name in ("food_balance", "area_exclusions"):
+        read_table(spark, base_dir, name).write.parquet(f"{folder}/{name}.parquet")
+    country_year = jobs.country_years(spark, folder)
+    baseline = supply.world_baseline(country_year, min_count)
+    stay, go = (activity.personal_vs_world(activity.stage_activity(d), country_year, baseline, factor) for d in split["daily_activity"])
+    report = write_without_users(spark, {**split, "personal_vs_world": (stay, go)}, users, folder)
+    log.warning("tables without %d users are in %s", len(users), folder)
+    return report

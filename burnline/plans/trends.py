@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from burnline import params
-from burnline.functions.columns import code_text, safe_ratio, signed_excess
+from burnline.functions.columns import code_text, metric_of, safe_ratio, signed_excess
+from burnline.functions.dates import local_date
 from burnline.operators.relational import one_row
 from burnline.plans.activity import CALORIES
 from burnline.plans.supply import KCAL, POPULATION, checked_population, complete_rows, world_totals
+from burnline.schemas import DAILY_KEY
 
 CLASSES = [params.CLASS_WITHIN, params.CLASS_ABOVE, params.CLASS_UNSUSTAINABLE, params.CLASS_UNKNOWN]
 
@@ -197,3 +199,71 @@ def food_item_sum_drift(
     )
     drift = safe_ratio(F.col("item_sum_kcal") - F.col("grand_total_kcal"), F.col("grand_total_kcal"))
     return sums.withColumn("drift", drift)
+
+
+def exercise_break_even(daily: DataFrame, baseline: DataFrame, factor: float = params.CLASS_FACTOR) -> DataFrame:
+    """Per user, the straight line of daily burn over active minutes, and where it becomes unsustainable.
+
+    The line needs days with different minutes. The break-even needs a burn that rises with them; a slope
+    that is zero but for rounding does not count as rising. One grouped pass, combined map-side.
+    """
+    world = one_row(baseline, "world_avg_kcal_per_capita_per_day")
+    c, m = F.col(CALORIES), F.col("active_zone_minutes")
+    lines = daily.where(c.isNotNull() & m.isNotNull()).groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("days_measured"),
+        F.when(F.min(m) < F.max(m), F.regr_intercept(c, m)).alias("rest_burn_kcal"),
+        F.when(F.min(m) < F.max(m), F.regr_slope(c, m)).alias("kcal_per_active_minute"),
+        ((F.min(c) < F.max(c)) & (F.regr_slope(c, m) > 0) & (F.regr_r2(c, m) > 1e-20)).alias("_rises"),
+    )
+    bound = F.lit(float(factor)) * F.col("_world.world_avg_kcal_per_capita_per_day")
+    minutes = (bound - F.col("rest_burn_kcal")) / F.col("kcal_per_active_minute")
+    return lines.select("*", world.alias("_world")).where("_world IS NOT NULL").select(
+        "user_id",
+        "days_measured",
+        "rest_burn_kcal",
+        "kcal_per_active_minute",
+        F.when(F.col("_rises"), minutes).alias("break_even_minutes"),
+    )
+
+
+def world_share_passed_at(points: DataFrame, baseline: DataFrame, tz: str = params.LOCAL_TZ) -> DataFrame:
+    """When in each local day a user has burned more than the world supplies per person, if ever.
+
+    The burn is summed within each minute first, and over the minutes of a day next. So even a day that holds
+    a large share of all points is summed by many tasks, and no task orders more than the minutes of a day.
+    """
+    average = "world_avg_kcal_per_capita_per_day"
+    local_day = local_date(F.col("ts"), tz)
+    midnight = F.convert_timezone(F.lit(tz), F.lit("UTC"), F.col("activity_date").cast("timestamp_ntz"))
+    burned = (
+        points.where((metric_of(F.col("data_type")) == "calories") & F.col("value").isNotNull())
+        .select("user_id", "source_family", local_day.alias("activity_date"), "ts", "value")
+        .withColumn("minute", (F.col("ts") - midnight).cast("interval minute").cast("int"))
+        .groupBy(*DAILY_KEY, "minute", "ts")
+        .agg(F.sum("value").alias("kcal"))
+    )
+    within = Window.partitionBy(*DAILY_KEY, "minute").orderBy("ts").rowsBetween(Window.unboundedPreceding, 0)
+    running = burned.withColumn("so_far", F.sum("kcal").over(within))
+    minutes = running.groupBy(*DAILY_KEY, "minute").agg(F.sum("kcal").alias("kcal"), F.max("so_far").alias("peak"))
+    earlier = Window.partitionBy(*DAILY_KEY).orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
+    days = (
+        minutes.withColumn("before", F.coalesce(F.sum("kcal").over(earlier), F.lit(0.0)))
+        .withColumn("_world", one_row(baseline, average))
+        .where("_world IS NOT NULL")
+        .groupBy(*DAILY_KEY)
+        .agg(
+            F.sum("kcal").alias("calories_burned_kcal"),
+            F.max(f"_world.{average}").alias(average),
+            F.min(F.when(F.col("before") + F.col("peak") > F.col(f"_world.{average}"), F.struct("minute", "before"))).alias("passing"),
+        )
+    )
+    # Within the minute of passing, the first instant at which the burn exceeds the average.
+    points_then = running.select(*[F.col(k).alias(f"_{k}") for k in DAILY_KEY], F.col("minute").alias("_minute"), "ts", "so_far")
+    same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in DAILY_KEY]
+    exceeds = F.col("passing.before") + F.col("so_far") > F.col(average)
+    return (
+        days.join(points_then, [*same, F.col("passing.minute") == F.col("_minute"), exceeds], "left")
+        .groupBy("user_id", "source_family", "activity_date", "calories_burned_kcal", average, F.col("passing.minute").alias("minutes_into_day"))
+        .agg(F.min("ts").alias("passed_at"))
+        .select("user_id", "source_family", "activity_date", "calories_burned_kcal", average, "passed_at", "minutes_into_day")
+    )
