@@ -1,235 +1,222 @@
 """Masked pseudo-likelihood of documents under a bidirectional window network.
 
-The network sees the two words on either side of a masked word and predicts it: first its class, then
-the word within the class. Classes hold words of similar frequency and about equal weight, counted over
-the whole corpus; the more distinct words it has, the more classes there are. The sum of the log probabilities of all words, each masked in turn, scores a document.
+Texts are read as tokens of a public vocabulary. The network sees the two tokens on either side of a masked
+one and predicts it as a path through a binary tree over the whole vocabulary: every fork is one yes-or-no
+question to the context. So the probabilities of all tokens add up to 1, and frequent tokens have short paths.
+Without its context the tree gives each token its share of the corpus. The sum of the log probabilities of all
+tokens, each masked in turn, scores a document.
 
-Training covers the corpus as well. After a short start on a bounded sample, every task trains on masked
-words of all its documents, and the tasks' weights are averaged.
+Every task trains on all tokens of its documents from one common start, and the tasks' weights are averaged.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterator
+import heapq
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from burnline.llm.common import stored
+from burnline.llm.common import stored, tokenizer_file
+from burnline.llm.packing import WordTokens
 
-LEAST_CLASSES = 64
 AROUND = (-2, -1, 1, 2)
-UNITS = 24
-STEP = 4096  # words per training step
-BLOCK = 500_000  # words that share one list of distinct words
-PARTS = ("near", "out", "bias")
-BLOCKS = "block long, ids array<long>, sizes array<long>, places binary, words array<struct<word:string,n:long>>"
-WORDS = pa.list_(pa.struct([("word", pa.string()), ("n", pa.int64())]))
-
-
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Texts in lower case, cut at white space, as places in their block's list of distinct words."""
-    number = TaskContext.get().partitionId() << 32
-    ids, sizes, words = [], [], []
-
-    def block() -> pa.RecordBatch:
-        counts = Counter(words)
-        place = dict(zip(counts, range(len(counts)), strict=True))
-        places = np.fromiter(map(place.__getitem__, words), "<u4", len(words)).tobytes()
-        found = [{"word": w, "n": n} for w, n in counts.items()]
-        columns = [[number], [ids], [sizes], [places], [found]]
-        kinds = [pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary(), WORDS]
-        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=["block", "ids", "sizes", "places", "words"])
-
-    for batch in batches:
-        for i, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-            own = text.lower().split()
-            ids.append(i), sizes.append(len(own)), words.extend(own)
-            if len(words) >= BLOCK:
-                yield block()
-                number += 1
-                ids, sizes, words = [], [], []
-    if ids:
-        yield block()
-
-
-def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each document of a block as its words' classes and the sum of their log shares."""
-    for batch in batches:
-        for row in range(batch.num_rows):
-            ids, sizes, places, classes = (batch.column(c)[row].as_py() for c in ("ids", "sizes", "places", "classes"))
-            known = batch.column("known")[row].values
-            place, number, log_share = (c.to_numpy() for c in known.flatten()) if known is not None else ([], [], [])
-            kind, share = np.zeros(len(place), "<u2"), np.zeros(len(place))
-            if len(place):
-                kind[place], share[place] = number, log_share
-            places = np.frombuffer(places, "<u4")
-            ends = np.cumsum([0, *sizes])
-            sums = np.append(0.0, np.cumsum(share[places]))
-            words = [kind[places[a:b]].tobytes() for a, b in zip(ends, ends[1:], strict=False)]
-            columns = [pa.array(ids, pa.int64()), pa.array(words, pa.binary()), pa.array(sums[ends[1:]] - sums[ends[:-1]]), pa.array([classes] * len(ids), pa.int32())]
-            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "words", "shares", "classes"])
-
-
-def word_classes(counts: DataFrame) -> tuple[DataFrame, int]:
-    """(word, class, share) of every word in ``counts`` (word, n), and the number of classes.
-
-    Classes have equal weight by falling frequency; equally frequent words are dealt by a hash.
-    ``share`` is the log of the word's share of its class.
-    """
-    levels = sorted(((r[0], r[1]) for r in counts.groupBy("n").count().collect()), reverse=True)
-    total = sum(n * m for n, m in levels)
-    classes = max(LEAST_CLASSES, int(sum(m for _, m in levels) ** 0.4))
-    before, rows = 0, []
-    for n, m in levels:
-        rows.append((n, before / total, n * m / total, m))
-        before += n * m
-    level = counts.sparkSession.createDataFrame(rows, "n long, before double, weight double, ties long")
-    within = F.when(F.col("ties") == 1, 0.5).otherwise(F.pmod(F.xxhash64("word"), F.lit(1 << 20)) / (1 << 20))
-    number = F.least(F.floor((F.col("before") + F.col("weight") * within) * classes), F.lit(classes - 1)).cast("int")
-    dealt = counts.join(F.broadcast(level), "n").select("word", "n", number.alias("class"))
-    weights = dealt.groupBy("class").agg(F.sum("n").alias("all"))
-    return dealt.join(F.broadcast(weights), "class").select("word", "class", F.log(F.col("n") / F.col("all")).alias("share")), classes
+UNITS = 16
+STEP = 16_384  # tokens per training step
+HELD = 1 << 20  # tokens of whole documents laid end to end at once
+VOCABULARY = "word_bpe_49k.json"
 
 
 @dataclass
 class WindowNetwork:
-    weights: dict[str, np.ndarray]
+    depth: np.ndarray  # forks on the path to each token
+    forks: np.ndarray  # the fork by level and token
+    turns: np.ndarray  # 1 or -1, the way taken there
+    bias: np.ndarray  # log odds of each fork without context
+    before: np.ndarray  # what a token says about those after it; the last row stands for no token
+    after: np.ndarray
+    out: np.ndarray  # what each fork asks of the context
+
+    @classmethod
+    def from_counts(cls, counts: np.ndarray) -> WindowNetwork:
+        """The untrained network: a Huffman tree over the tokens, which ignores the context."""
+        size = len(counts)
+        weight = [*(counts + 1.0).tolist(), *[0.0] * (size - 1)]
+        parent, turn = np.full(2 * size - 1, -1), np.zeros(2 * size - 1, np.float32)
+        bias = np.zeros(size - 1, np.float32)
+        heap = [(w, i) for i, w in enumerate(weight[:size])]
+        heapq.heapify(heap)
+        for fork in range(size - 1):
+            (a, left), (b, right) = heapq.heappop(heap), heapq.heappop(heap)
+            parent[[left, right]], turn[[left, right]] = size + fork, (1, -1)
+            bias[fork] = np.log(a / b)
+            heapq.heappush(heap, (a + b, size + fork))
+        depth, at = np.zeros(size, np.int64), np.arange(size)
+        forks, turns = [], []
+        while (going := parent[at] >= 0).any():
+            forks.append(np.where(going, parent[at] - size, 0).astype(np.int32))
+            turns.append(turn[at])
+            depth += going
+            at = np.where(going, parent[at], at)
+        rng = np.random.default_rng(1)
+        before, after = rng.normal(0, 0.3, (2, size + 1, UNITS)).astype(np.float32)
+        return cls(depth, np.stack(forks), np.stack(turns), bias, before, after, np.zeros((size - 1, UNITS), np.float32))
 
     def windows(self, docs: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """(classes, classes around each word, words per document) of documents laid end to end."""
+        """(tokens, tokens around each, tokens per document) of documents laid end to end."""
         sizes = np.array([len(d) // 2 for d in docs], np.int64)
-        own = np.frombuffer(b"".join(docs), "<u2").astype(np.int64)
+        own = np.frombuffer(b"".join(docs), "<u2").astype(np.int32)
         edge = max(AROUND)
-        # Documents stand apart by empty places, which have a class of their own.
         at = np.arange(len(own)) + np.repeat(np.arange(1, len(docs) + 1) * edge, sizes)
-        line = np.full(len(own) + (len(docs) + 1) * edge, len(self.weights["bias"]))
+        line = np.full(len(own) + (len(docs) + 1) * edge, len(self.depth), np.int32)
         line[at] = own
         return own, np.stack([line[at + d] for d in AROUND]), sizes
 
-    def _layers(self, around: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        hidden = self.weights["near"][0][around[0]]
-        for k in range(1, len(AROUND)):
-            hidden += self.weights["near"][k][around[k]]
-        np.tanh(hidden, out=hidden)
-        logits = hidden @ self.weights["out"] + self.weights["bias"]
-        logits -= logits.max(axis=1, keepdims=True)
-        return hidden, logits
-
-    def log_probs(self, classes: np.ndarray, around: np.ndarray) -> np.ndarray:
-        out = np.empty(len(classes))
-        for i in range(0, len(classes), STEP):
-            part = slice(i, i + STEP)
-            _, logits = self._layers(around[:, part])
-            own = classes[part]
-            out[part] = logits[np.arange(len(own)), own] - np.log(np.exp(logits).sum(axis=1))
+    def _steps(self, own: np.ndarray, around: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+        """(places, tokens, tokens around, contexts) of some tokens at a time, those with long paths first."""
+        tables = (self.before, self.before, self.after, self.after)
+        for i in range(0, len(own), STEP):
+            order = i + np.argsort(-self.depth[own[i : i + STEP]], kind="stable")
+            near = around[:, order]
+            hidden = np.tanh(sum(table.take(n, axis=0) for table, n in zip(tables, near, strict=True)))
+            yield order, own[order], near, hidden
+
+    def _levels(self, tokens: np.ndarray, hidden: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+        """(forks, turns, questions, exp of minus the log odds of the turns) at every level of the tree."""
+        going = len(tokens) - np.cumsum(np.bincount(self.depth[tokens]))
+        for level, n in enumerate(going[:-1].tolist()):
+            forks, turns = self.forks[level].take(tokens[:n]), self.turns[level].take(tokens[:n])
+            asked = self.out.take(forks, axis=0)
+            odds = (np.einsum("ij,ij->i", hidden[:n], asked) + self.bias.take(forks)) * turns
+            yield forks, turns, asked, np.exp(np.minimum(-odds, 60))
+
+    def log_probs(self, own: np.ndarray, around: np.ndarray) -> np.ndarray:
+        out = np.empty(len(own))
+        for places, tokens, _, hidden in self._steps(own, around):
+            sums = np.zeros(len(tokens))
+            for forks, _, _, against in self._levels(tokens, hidden):
+                sums[: len(forks)] -= np.log(1 + against)
+            out[places] = sums
         return out
 
-    def learn(self, classes: np.ndarray, around: np.ndarray, rate: float) -> None:
-        """Steps of gradient descent on the class of each masked word."""
-        w = self.weights
-        for i in range(0, len(classes), STEP):
-            near = around[:, i : i + STEP]
-            own = classes[i : i + STEP]
-            hidden, logits = self._layers(near)
-            error = np.exp(logits)
-            error /= error.sum(axis=1, keepdims=True)
-            error[np.arange(len(own)), own] -= 1
-            error *= rate / np.sqrt(len(own))
-            back = (error @ w["out"].T) * (1 - hidden**2)
-            w["out"] -= hidden.T @ error
-            w["bias"] -= error.sum(axis=0)
-            for k in range(len(AROUND)):
-                chosen = np.zeros((len(own), len(w["bias"]) + 1), np.float32)
-                chosen[np.arange(len(own)), near[k]] = 1
-                w["near"][k] -= chosen.T @ back
-
-
-def _masked(classes: np.ndarray, around: np.ndarray, every: int, turn: int) -> tuple[np.ndarray, np.ndarray]:
-    return classes[turn % every :: every], around[:, turn % every :: every]
-
-
-def train(encoded: DataFrame, start_docs: int = 400, mask_every: int = 5, rate: float = 0.05) -> WindowNetwork:
-    """Fit on ``encoded`` of ``encode``: the weights come from all of its rows.
-
-    ``start_docs`` documents, chosen by a hash, give all tasks a common start. One word in
-    ``mask_every`` is masked for training. The driver receives one number per weight.
-    """
-    classes = encoded.agg(F.max("classes")).first()[0] or LEAST_CLASSES
-    shapes = {"near": (len(AROUND), classes + 1, UNITS), "out": (UNITS, classes), "bias": (classes,)}
-    rng = np.random.default_rng(1)
-    weights = {k: (rng.normal(0, 0.1, shape) if k != "bias" else np.zeros(shape)).astype(np.float32) for k, shape in shapes.items()}
-    network = WindowNetwork(weights)
-    first = [r["words"] for r in encoded.where("length(words) > 0").orderBy(F.xxhash64("doc_id"), "doc_id").limit(start_docs).collect()]
-    if not first:
-        return network
-    own, around, _ = network.windows([bytes(w) for w in first])
-    for turn in range(mask_every):
-        network.learn(*_masked(own, around, mask_every, turn), rate)
-
-    def everywhere(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = 0
-        for turn, batch in enumerate(batches):
-            own, around, _ = network.windows(batch.column(0).to_pylist())
-            network.learn(*_masked(own, around, mask_every, turn), rate)
-            seen += len(own)
-        flat = np.concatenate([network.weights[k].ravel() for k in PARTS]).astype(float)
-        if seen:
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.arange(len(flat))), pa.array(flat * seen), pa.array(np.full(len(flat), float(seen)))],
-                names=["i", "weighted", "seen"],
-            )
-
-    parts = encoded.select("words").mapInArrow(everywhere, "i long, weighted double, seen double")
-    mean = np.array([r[1] for r in sorted(parts.groupBy("i").agg(F.sum("weighted") / F.sum("seen")).collect())], np.float32)
-    at = 0
-    for k, shape in shapes.items():
-        size = int(np.prod(shape))
-        network.weights[k] = mean[at : at + size].reshape(shape).copy()
-        at += size
-    return network
+    def learn(self, own: np.ndarray, around: np.ndarray, rate: float) -> None:
+        """Steps of gradient ascent on the log probability of every token."""
+        for _, tokens, near, hidden in self._steps(own, around):
+            back, forks, errors = np.zeros_like(hidden), [], []
+            for met, turns, asked, against in self._levels(tokens, hidden):
+                error = turns * against / (1 + against)
+                back[: len(met)] += error[:, None] * asked
+                forks.append(met)
+                errors.append(error)
+            back = np.ascontiguousarray((back * (1 - hidden**2)).T)
+            units, error = np.ascontiguousarray(hidden.T), np.concatenate(errors)
+            _add(self.out, np.concatenate(forks), (error * np.concatenate([u[: len(e)] for e in errors]) for u in units), rate)
+            _add(self.before, near[:2].ravel(), (np.tile(u, 2) for u in back), rate)
+            _add(self.after, near[2:].ravel(), (np.tile(u, 2) for u in back), rate)
+
+
+def _add(table: np.ndarray, rows: np.ndarray, steps: Iterable[np.ndarray], rate: float) -> None:
+    """Add to each row its steps, given unit by unit; they count less the more there are."""
+    times = np.bincount(rows, minlength=len(table))
+    met = np.flatnonzero(times)
+    sums = np.stack([np.bincount(rows, unit, minlength=len(table))[met] for unit in steps], axis=1)
+    table[met] += rate * sums / np.sqrt(times[met])[:, None]
+
+
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches in parts of whole documents with about ``HELD`` tokens at most, unless one is longer."""
+    for batch in batches:
+        sizes = pc.binary_length(batch.column("tokens")).to_numpy(zero_copy_only=False) // 2
+        part = np.cumsum(sizes) // HELD
+        for a, b in zip(edges := np.flatnonzero(np.diff(part, prepend=-1)), [*edges[1:], len(part)], strict=True):
+            yield batch.slice(a, b - a)
+
+
+def encode(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", vocabulary: str | None = None) -> DataFrame:
+    """(doc_id, tokens): each whole text once as its tokens' numbers, two bytes each."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = WordTokens(vocabulary or tokenizer_file(VOCABULARY))
+        for batch in batches:
+            tokens = [np.frombuffer(words.document(t.as_py()), "<u4").astype("<u2").tobytes() for t in batch.column(1)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(tokens, pa.binary())], names=["doc_id", "tokens"])
 
+    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    return stored(rows.mapInArrow(run, "doc_id long, tokens binary"), "encoded-texts")
 
-def encode(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(doc_id, words, shares, classes): each text once as its words' classes, for training and scoring.
 
-    ``shares`` adds up the log shares that the words have of their classes, counted over all of ``docs``.
+def token_counts(encoded: DataFrame, size: int) -> np.ndarray:
+    """How often each token of the vocabulary occurs in all of ``encoded``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n = np.zeros(size, np.int64)
+        for part in _runs(batches):
+            n += np.bincount(np.frombuffer(b"".join(part.column("tokens").to_pylist()), "<u2"), minlength=size)
+        found = np.flatnonzero(n)
+        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(n[found])], names=["token", "n"])
+
+    counts = np.zeros(size)
+    for token, n in encoded.select("tokens").mapInArrow(run, "token long, n long").groupBy("token").agg(F.sum("n")).collect():
+        counts[token] = n
+    return counts
+
+
+def train(encoded: DataFrame, rate: float = 0.05, vocabulary: str | None = None) -> WindowNetwork:
+    """Fit on all tokens of ``encoded``.
+
+    A weight's average counts each task by how often it met the weight's token or fork. The driver receives one
+    row per token and fork of the vocabulary, whatever the size of the corpus.
     """
-    rows = docs.select(F.col(id_col).cast("long"), F.coalesce(F.col(text_col), F.lit("")))
-    blocks = stored(rows.mapInArrow(_blocks, BLOCKS), "word-blocks")
-    counts = blocks.select(F.inline("words")).groupBy("word").agg(F.sum("n").alias("n"))
-    known, classes = word_classes(stored(counts, "word-counts"))
-    listed = blocks.select("block", F.posexplode("words").alias("place", "w")).select("block", "place", F.col("w.word").alias("word"))
-    found = listed.join(known, "word").groupBy("block").agg(F.collect_list(F.struct("place", "class", "share")).alias("known"))
-    whole = blocks.select("block", "ids", "sizes", "places").join(found, "block", "left")
-    whole = whole.select("ids", "sizes", "places", "known", F.lit(classes).alias("classes"))
-    return stored(whole.mapInArrow(_documents, "doc_id long, words binary, shares double, classes int"), "encoded-words")
+    from tokenizers import Tokenizer
+
+    size = Tokenizer.from_file(vocabulary or tokenizer_file(VOCABULARY)).get_vocab_size()
+    network = WindowNetwork.from_counts(token_counts(encoded, size))
+    units = [f"w{k}" for k in range(UNITS)]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros(size + 1)
+        for part in _runs(batches):
+            own, around, _ = network.windows(part.column("tokens").to_pylist())
+            network.learn(own, around, rate)
+            seen += np.bincount(own, minlength=size + 1)
+        met = sum(np.bincount(f, seen[:-1] * (t != 0), minlength=size - 1) for f, t in zip(network.forks, network.turns, strict=True))
+        weights = np.concatenate([network.before, network.after, network.out])
+        times = np.concatenate([seen, seen, met])
+        times[[size, 2 * size + 1]] = seen.any()
+        rows = np.flatnonzero(times)
+        columns = [rows, times[rows], *(weights[rows] * times[rows, None]).T.astype(np.float64)]
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["row", "times", *units])
+
+    schema = "row long, times double, " + ", ".join(f"{u} double" for u in units)
+    sums = encoded.select("tokens").mapInArrow(run, schema).groupBy("row").agg(*[(F.sum(u) / F.sum("times")).cast("float").alias(u) for u in units])
+    found = sums.toArrow()
+    weights = np.concatenate([network.before, network.after, network.out])
+    weights[found["row"].to_numpy()] = np.stack([found[u].to_numpy() for u in units], axis=1)
+    network.before, network.after, network.out = np.split(weights, [size + 1, 2 * size + 2])
+    return network
 
 
 def score(encoded: DataFrame, network: WindowNetwork) -> DataFrame:
-    """One row per encoded row: doc_id, n_words, log_likelihood (sum), per_word (mean).
+    """One row per encoded row: doc_id, n_tokens, log_likelihood (sum), per_token (mean).
 
-    A null or empty text has no words, log likelihood 0 and a null mean. Repeated rows get equal
+    A null or empty text has no tokens, log likelihood 0 and a null mean. Repeated rows get equal
     results; an empty table gives an empty result.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            own, around, sizes = network.windows(batch.column(1).to_pylist())
+        for part in _runs(batches):
+            own, around, sizes = network.windows(part.column("tokens").to_pylist())
             sums = np.append(0.0, np.cumsum(network.log_probs(own, around)))
             ends = np.cumsum(sizes)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes), pa.array(sums[ends] - sums[ends - sizes] + batch.column("shares").to_numpy())],
-                names=["doc_id", "n_words", "log_likelihood"],
-            )
+            columns = [part.column("doc_id"), pa.array(sizes), pa.array(sums[ends] - sums[ends - sizes])]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_tokens", "log_likelihood"])
 
-    scored = encoded.mapInArrow(run, "doc_id long, n_words long, log_likelihood double")
-    return scored.withColumn("per_word", F.expr("try_divide(log_likelihood, n_words)"))
+    scored = encoded.mapInArrow(run, "doc_id long, n_tokens long, log_likelihood double")
+    return scored.withColumn("per_token", F.expr("try_divide(log_likelihood, n_tokens)"))
 
 
 def document_likelihoods(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -409,19 +409,47 @@ def test_window_network_prefers_texts_like_its_corpus(spark, empty):
     df = spark.createDataFrame([*texts, (1000, " ".join(mixed)), (1001, None), (1002, "")], "doc_id long, text string")
     encoded = pseudo_likelihood.encode(df)
     got = {r.doc_id: r for r in pseudo_likelihood.score(encoded, pseudo_likelihood.train(encoded, rate=0.2)).collect()}
-    assert got[0].n_words == got[1000].n_words and got[0].log_likelihood > got[1000].log_likelihood
-    assert (got[1001].log_likelihood, got[1001].per_word) == (0.0, None)
+    assert got[0].n_tokens == got[1000].n_tokens and got[0].log_likelihood > got[1000].log_likelihood
+    assert (got[1001].log_likelihood, got[1001].per_token) == (0.0, None)
     none = pseudo_likelihood.encode(empty)
     assert pseudo_likelihood.score(none, pseudo_likelihood.train(none)).count() == 0
 
 
-def test_every_word_has_its_own_share_of_a_class(spark):
-    counts = {f"word{i}": 1 + 100_000 // (i + 1) for i in range(100_000)}
-    known, classes = pseudo_likelihood.word_classes(spark.createDataFrame(list(counts.items()), "word string, n long"))
-    got = known.toPandas()
-    assert len(got) == len(counts) and classes == 100
-    n = got.word.map(counts)
-    assert np.allclose(np.exp(got.share), n / n.groupby(got["class"]).transform("sum"))
+def test_every_token_is_predicted_from_both_sides():
+    """Against a plain walk over the tree, one token and one fork at a time."""
+    rng = np.random.default_rng(3)
+    counts = np.array([50, 20, 9, 0, 4, 1, 1])
+    network = pseudo_likelihood.WindowNetwork.from_counts(counts)
+    blank = np.full((4, 7), 7)
+    shares = (counts + 1) / (counts + 1).sum()
+    assert np.allclose(np.exp(network.log_probs(np.arange(7), blank)), shares, atol=1e-5)
+    doc = rng.integers(0, 7, 60)
+    network.learn(*network.windows([doc.astype("<u2").tobytes()])[:2], rate=0.3)
+
+    def probability(token, near):
+        context = np.tanh(network.before[near[0]] + network.before[near[1]] + network.after[near[2]] + network.after[near[3]])
+        p = 1.0
+        for level in range(network.depth[token]):
+            fork = network.forks[level][token]
+            p /= 1 + np.exp(-network.turns[level][token] * (context @ network.out[fork] + network.bias[fork]))
+        return p
+
+    padded = [7, 7, *doc, 7, 7]
+    near = [(padded[i], padded[i + 1], padded[i + 3], padded[i + 4]) for i in range(len(doc))]
+    assert sum(probability(t, near[5]) for t in range(7)) == pytest.approx(1, abs=1e-5)
+    plain = [np.log(probability(t, n)) for t, n in zip(doc, near, strict=True)]
+    own, around, _ = network.windows([doc.astype("<u2").tobytes()])
+    assert np.allclose(network.log_probs(own, around), plain, atol=1e-4)
+
+
+def test_context_tells_more_than_counts_on_held_out_texts(spark, data_dir):
+    encoded = pseudo_likelihood.encode(spark.read.parquet(str(data_dir / "sf0.01/documents.parquet")).repartition(3))
+    held = [r.tokens for r in encoded.where("doc_id % 5 = 0").select("tokens").collect()]
+    network = pseudo_likelihood.train(encoded.where("doc_id % 5 > 0"))
+    own, around, _ = network.windows([bytes(h) for h in held])
+    trained = network.log_probs(own, around).mean()
+    network.out[:] = 0  # what is left are the tokens' shares
+    assert trained > network.log_probs(own, around).mean() + 0.5
 
 
 @pytest.fixture(scope="module")
