@@ -54,6 +54,7 @@ SENTENCES = {
     "mit-title": "the mit license",
     "mit-title-2": "mit license",
     "mit-grant": "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files the software to deal in the software without restriction including without limitation the rights to use copy modify merge publish distribute sublicense and or sell copies of the software and to permit persons to whom the software is furnished to do so subject to the following conditions",
+    "mit-0-grant": "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files the software to deal in the software without restriction including without limitation the rights to use copy modify merge publish distribute sublicense and or sell copies of the software and to permit persons to whom the software is furnished to do so",
     "mit-condition": "the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software",
     "mit-warranty": "the software is provided as is without warranty of any kind express or implied including but not limited to the warranties of merchantability fitness for a particular purpose and noninfringement",
     "isc-grant": "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted provided that the above copyright notice and this permission notice appear in all copies",
@@ -68,7 +69,19 @@ SENTENCES = {
     "apache-copy": "you may obtain a copy of the license at",
     "gpl3-or-later": "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 3 of the license or at your option any later version",
     "gpl2-or-later": "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 2 of the license or at your option any later version",
-    "gpl-warranty": "this program is distributed in the hope that it will be useful but without any warranty without even the implied warranty of merchantability or fitness for a particular purpose",
+    "gpl-warranty": [
+        f"this {work} is distributed in the hope that it will be useful but without any warranty without even the implied warranty of merchantability or fitness for a particular purpose"
+        for work in ("program", "library", "software")
+    ],
+    **{
+        name: [
+            f"this {work} is free software you can redistribute it and or modify it under the terms of the gnu {kind} general public license as published by the free software foundation either version {version} of the license or at your option any later version"
+            for work in ("program", "library", "software")
+        ]
+        for name, kind, version in (("lgpl2-1-or-later", "lesser", "2 1"), ("lgpl3-or-later", "lesser", "3"), ("agpl3-or-later", "affero", "3"))
+    },
+    "mpl2-copy": [f"if a copy of the mpl was not distributed with this file you can obtain one at {scheme} mozilla org mpl 2 0" for scheme in ("http", "https")],
+    "unlicense": "this is free and unencumbered software released into the public domain",
 }
 
 # (licence, its sentences in order). Of rules that match at one place, the longest counts.
@@ -77,7 +90,7 @@ RULES = [
     ("MIT", ["mit-grant", "mit-condition", "mit-warranty"]),
     ("MIT", ["mit-title", "mit-grant", "mit-condition", "mit-warranty"]),
     ("MIT", ["mit-title-2", "mit-grant", "mit-condition", "mit-warranty"]),
-    ("MIT-0", ["mit-grant", "mit-warranty"]),
+    ("MIT-0", ["mit-0-grant", "mit-warranty"]),
     ("ISC", ["isc-grant", "isc-warranty"]),
     ("BSD-2-Clause", ["bsd-grant", "bsd-source", "bsd-binary"]),
     ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-endorse"]),
@@ -86,12 +99,20 @@ RULES = [
     ("Apache-2.0", ["apache-header-comply", "apache-copy"]),
     ("GPL-3.0-or-later", ["gpl3-or-later", "gpl-warranty"]),
     ("GPL-2.0-or-later", ["gpl2-or-later", "gpl-warranty"]),
+    ("LGPL-2.1-or-later", ["lgpl2-1-or-later", "gpl-warranty"]),
+    ("LGPL-3.0-or-later", ["lgpl3-or-later", "gpl-warranty"]),
+    ("AGPL-3.0-or-later", ["agpl3-or-later", "gpl-warranty"]),
+    ("MPL-2.0", ["mpl2-copy"]),
+    ("Unlicense", ["unlicense"]),
 ]
 
 # Sentences run on over line breaks, colons and semicolons.
 SENTENCE_END = r"(?<=[.!?])\s+|\s*\R\s*\R\s*|\R(?=\s*(?:\(?(?:\d{1,2}|[a-z])[.)]|[*-])\s)"
 # Titles and short notices often lack a full stop, so the parts between these places are looked up as well.
 PART_END = r"(?<=[:;])\s+|\R(?=\s*[\p{Lu}\d*(-])"
+# What source code puts in front of every line of a comment. Stars are list marks in other texts.
+COMMENT_MARK = r"(?m)^[ \t]*(?:#+|//+)[ \t]?"
+STARRED_MARK = r"(?m)^[ \t]*(?:#+|//+|/?\*+/?)[ \t]?"
 LIST_MARK = r"^\s*(?:\(?(?:\d{1,2}|[a-z])[.)]|[*-])\s+"
 
 
@@ -109,6 +130,16 @@ LEAD_IN = (
 POINTER = r" (?:(?:please )?see|(?:that|which) can be found in) (?:\S+ ){0,6}?(?:license|copying|notice)\b.*$"
 
 
+# Words that differ between copies of one licence: whose name may not be used, and an optional remark.
+OWN_WORDS = r"^neither the name of (?:\S+ ){1,20}?(?=nor the names of its contributors )| including the next paragraph(?= )"
+
+
+def uncommented(text: Column) -> Column:
+    """The text without the marks that make its lines a comment."""
+    starred = F.when(F.contains(text, F.lit("/*")), F.regexp_replace(text, STARRED_MARK, ""))
+    return starred.when(text.rlike(COMMENT_MARK), F.regexp_replace(text, COMMENT_MARK, "")).otherwise(text)
+
+
 def normalised(sentence: Column) -> Column:
     """Lower-case words of letters and digits with single spaces, without a list mark in front.
 
@@ -117,7 +148,8 @@ def normalised(sentence: Column) -> Column:
     later = F.when(F.contains(sentence, F.lit("+")), F.regexp_replace(sentence, r"(?<=\d)\+", " or later ")).otherwise(sentence)
     words = F.trim(F.regexp_replace(F.lower(F.regexp_replace(later, LIST_MARK, "")), r"[^\p{L}\p{N}]+", " "))
     notice = F.regexp_replace(F.regexp_replace(F.regexp_replace(words, r"\blicence", "license"), LEAD_IN, "licensed under "), POINTER, "")
-    return F.when(words.rlike(r" (?:under|by) |^(?:spdx )?licen[cs]e "), notice).otherwise(words)
+    own = F.when(words.rlike(OWN_WORDS), F.regexp_replace(words, OWN_WORDS, ""))
+    return own.when(words.rlike(r" (?:under|by) |^(?:spdx )?licen[cs]e "), notice).otherwise(words)
 
 
 def scan_licenses(
@@ -132,7 +164,7 @@ def scan_licenses(
     A rule matches where its sentences follow each other; sentences without identifier may stand
     between them. A null or empty text, and one that matches no rule, gives no row. Repeated rows
     give one result; different texts under one id, or without id, are scanned apart. Other columns are
-    ignored.
+    ignored. An empty table gives an empty result.
 
     Only sentences with an identifier leave the scan, so the shuffle holds licence notices alone.
     ``sentences`` and ``rules`` are the fixed tables above or a user's own, broadcast with the plan.
@@ -142,7 +174,7 @@ def scan_licenses(
     known = spark.createDataFrame(wordings, "words string, name string").select(normalised(F.col("words")).alias("words"), "name").distinct()
     longest = max(len(text) for text, _ in wordings) * 2
     cut = docs.select(
-        F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("text_key"), F.posexplode(F.split(F.col(text_col), SENTENCE_END)).alias("at", "whole")
+        F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("text_key"), F.posexplode(F.split(uncommented(F.col(text_col)), SENTENCE_END)).alias("at", "whole")
     )
     # Part 0 is the whole sentence.
     parts = F.when(F.col("whole").rlike(PART_END), F.concat(F.array("whole"), F.split("whole", PART_END))).otherwise(F.array("whole"))

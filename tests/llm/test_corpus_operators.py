@@ -284,6 +284,47 @@ def test_licence_texts_as_they_are_wrapped(spark):
     assert got == list(enumerate(texts.values()))
 
 
+MIT_START = """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so"""
+AS_IS = """THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR
+IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY,
+FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT."""
+MIT_WITH_REMARK = f"""{MIT_START}, subject to the following conditions:
+
+The above copyright notice and this permission notice (including the next
+paragraph) shall be included in all copies or substantial portions of the
+Software.
+
+{AS_IS}"""
+BSD_WITH_OWNER = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+3. Neither the name of Example Works Inc. nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission."""
+MPL_TEXT = """This Source Code Form is subject to the terms of the Mozilla Public
+License, v. 2.0. If a copy of the MPL was not distributed with this
+file, You can obtain one at https://mozilla.org/MPL/2.0/."""
+
+
+@pytest.mark.parametrize("mark", ["", "# ", "// ", " * "])
+def test_licence_texts_in_source_comments(spark, mark):
+    texts = {"MIT": MIT_WITH_REMARK, "MIT-0": f"{MIT_START}.\n\n{AS_IS}", "BSD-3-Clause": BSD_WITH_OWNER, "MPL-2.0": MPL_TEXT}
+    as_comment = lambda t: "".join(f"{mark}{line}".rstrip() + "\n" for line in t.split("\n"))
+    rows = [(n, "/*\n" + as_comment(t) + " */\nint x;" if "*" in mark else as_comment(t)) for n, t in enumerate(texts.values())]
+    got = licenses.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.license) for r in got) == list(enumerate(texts))
+
+
 def test_licence_notices_in_usual_wordings(spark):
     texts = {
         "This project is licensed under the MIT License.": "MIT",
