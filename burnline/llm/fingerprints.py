@@ -25,7 +25,8 @@ PLACE_BITS = 28  # low bits that hold a k-mer's place in the text; the hash has
 PLACE = (1 << PLACE_BITS) - 1
 BUCKET_BITS = 6
 VALUE_BITS = 33  # hash bits of each bucket's value; the bucket's number stands above them
-UNIT = r"(\S{1,16})"  # a word; longer ones are cut, as in scripts without spaces
+# A word. Where 24 or more characters follow without a space, as in Chinese, every run of four counts as one.
+UNIT = r"(?=(\S{4}(?=\S{20})|\S+))(?:\S(?=\S{23})|\S+)"
 SHORT = 400  # characters; texts below it are also signed by triples
 TRIPLES = 1 << BUCKET_BITS  # number of the first bucket of triples; those of words stand before it
 TRIPLE = r"(?s)(?=(.{1,3}))"

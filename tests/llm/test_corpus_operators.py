@@ -7,10 +7,11 @@ from __future__ import annotations
 
 import datetime as dt
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -197,6 +198,53 @@ def test_order_matters_to_fingerprints(spark):
     assert 0.1 < moved < 0.45 and other < 0.1
 
 
+def plain_signature(text: str) -> list[int]:
+    """The buckets of words, computed one k-mer at a time."""
+    signed = lambda x: x - (1 << 64) if x >> 63 else x
+    mix = lambda data, seed: xxhash.xxh64_intdigest(data, seed)
+    longs = lambda x: x.to_bytes(8, "little", signed=True)
+    units = []
+    for run in text.split():
+        units += [run[i : i + 4] for i in range(len(run) - 23)] + [run[max(0, len(run) - 23) :]]
+    seen, numbered = Counter(), []
+    for place in range(max(1, len(units) - 1) if units else 0):
+        seed = 42
+        for unit in units[place : place + 2]:
+            seed = mix(unit.encode(), seed)
+        kmer = signed(seed) >> 28
+        hashed = signed(mix(seen[kmer].to_bytes(4, "little"), mix(longs(kmer), 42))) >> 28
+        numbered.append((hashed, place))
+        seen[kmer] += 1
+    out = []
+    for bucket in range(64):
+        least = sorted(x for x in numbered if (x[0] >> 30) + 32 == bucket)[:2]
+        together = 42
+        for hashed, _ in sorted(least, key=lambda x: x[1]):
+            together = mix(longs(hashed), together)
+        if least:
+            out.append(bucket << 33 | together >> 31)
+    return out
+
+
+def test_signatures_equal_a_plain_computation(spark):
+    unspaced = "".join(chr(0x4E00 + i * i % 997) for i in range(700))
+    texts = [text_of(3, 200), "one two " * 300, unspaced, f"{unspaced[:24]} {unspaced[:23]} {text_of(4, 90)}"]
+    assert all(len(t) >= fingerprints.SHORT for t in texts)
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = df.select("i", fingerprints.signature(F.col("t")).alias("s")).collect()
+    assert {r.i: r.s for r in got} == {i: plain_signature(t) for i, t in enumerate(texts)}
+
+
+def test_an_inserted_character_changes_little_without_spaces(spark):
+    draw = random.Random(1)
+    chinese, other = ("".join(chr(0x4E00 + draw.randrange(3000)) for _ in range(4000)) for _ in range(2))
+    letters = "".join(draw.choice("ACGT") for _ in range(4000))
+    pairs = [(chinese, "X" + chinese), (letters, "T" + letters), (chinese, other)]
+    df = spark.createDataFrame(pairs, "x string, y string")
+    near = [r[0] for r in df.select(fingerprints.likeness(fingerprints.signature(F.col("x")), fingerprints.signature(F.col("y")))).collect()]
+    assert near[0] > 0.8 and near[1] > 0.8 and near[2] < 0.1
+
+
 def test_licence_rules_need_their_order(spark, empty):
     s = licenses.SENTENCES
     mit = ". ".join(["MIT License", s["mit-grant"], s["mit-condition"], s["mit-warranty"]]) + "."
