@@ -27,6 +27,7 @@ from burnline.operators.upsert import (
 )
 from burnline.plans import activity, jobs, loads, quality, supply
 from burnline.plans.erasure import checked_users, is_listed, write_without_users
+from burnline.plans.sql_functions import BASELINES_BY_COVERAGE, publish_functions
 from burnline.schemas import FOOD_BALANCE
 from burnline.session import run_folder
 from burnline.sources import csv_chunks
@@ -49,9 +50,13 @@ FACT_KEY = ["user_id", "activity_date"]
 
 
 def publish_views(relations: dict[str, DataFrame]) -> None:
-    """Make the relations of the model readable by name in SQL, without storing them."""
+    """Make the relations of the model readable by name in SQL, without storing them.
+
+    The baseline and the daily fact can also be called like functions, with other parameters than the build's.
+    """
     for relation, name in VIEWS.items():
         relations[relation].createOrReplaceTempView(name)
+    publish_functions(relations["daily_fact"].sparkSession)
 
 
 def report_failures(tests: DataFrame) -> int:
@@ -223,6 +228,19 @@ def relation_profile(
     return quality.column_profiles({name: spark.table(name) for name in VIEWS.values()})
 
 
+def coverage_sensitivity(
+    spark: SparkSession, base_dir: str, min_counts: Sequence[int] = (1, 10, 25, 50, 100, 150, 200)
+) -> DataFrame:
+    """How far the comparison depends on the number of complete countries that a baseline year must have.
+
+    One row per entry of ``min_counts``: the baseline it leads to (null if no year has as many countries), the days
+    with a measured burn, and those above that baseline.
+    """
+    exclusions = read_table(spark, base_dir, "area_exclusions")
+    publish_views(jobs.model_relations(jobs.raw_supply(spark, base_dir), exclusions, jobs.staged_activity(spark, base_dir)))
+    return spark.sql(BASELINES_BY_COVERAGE, {"min_counts": F.array(*[F.lit(int(n)) for n in sorted(set(min_counts))])})
+
+
 PERSONAL_TABLES = ["activity_points", "activity_responses", "daily_activity", "user_homes"]
 
 

@@ -190,3 +190,26 @@ def test_profiles_equal_direct_counts(spark, data_dir):
         column = tables[r.relation_name].iloc[:, r.position - 1]
         assert column.name == r.column_name
         assert (r.row_count, r.null_count, r.distinct_count) == (len(column), column.isna().sum(), column.nunique())
+
+
+def test_sql_functions_take_the_parameters_of_a_build(spark, data_dir, scratch_dir):
+    base = str(data_dir / "odd")
+    operations.relation_profile(spark, base)
+    for min_count, factor in ((1, 1.1), (3, 2.0), (10_000, 1.25)):
+        built = jobs.personal_vs_world(spark, base, min_count=min_count, factor=factor, table_path=str(scratch_dir / f"fact{min_count}"))
+        asked = spark.sql(f"SELECT * FROM personal_vs_world(min_count => {min_count}, factor => {factor}D)")
+        assert asked.columns == built.columns
+        assert rows(asked) == rows(built) and bool(rows(built)) == (min_count < 10_000)
+    assert rows(spark.sql("SELECT * FROM world_baseline()")) == rows(spark.table("world_baseline"))
+
+
+def test_coverage_report_equals_one_baseline_at_a_time(spark, data_dir):
+    base = str(data_dir / "sf0.01")
+    counts = [1, 25, 10_000]
+    got = {r.min_count: tuple(r)[1:] for r in operations.coverage_sensitivity(spark, base, counts + counts).collect()}
+    assert sorted(got) == counts
+    burned = [r[0] for r in spark.table("stage_activity").select("calories_burned_kcal").collect() if r[0] is not None]
+    for n in counts:
+        year, mean = supply.world_baseline(spark.table("country_year_supply"), n).first() or (None, None)
+        above = None if year is None else sum(c > mean for c in burned)
+        assert got[n] == (year, pytest.approx(mean) if year else None, len(burned), above)
