@@ -97,8 +97,10 @@ def near_pairs(prints: DataFrame, max_bits: int = 3) -> DataFrame:
 
     first = "CASE " + " ".join(f"WHEN {chain(i)} THEN {i}" for i in range(parts)) + " END"
     # Each pair is met from both sides and maybe at several starts; one of these meetings counts.
+    # Spark takes either side for as small as ``prints``, not seeing that each print becomes many keys. Without
+    # the hint it may broadcast one of them, which then has to fit into the driver whole.
     return (
-        left.join(right, ["start", "key"])
+        left.join(right.hint("merge"), ["start", "key"])
         .where(f"p < q AND bit_count(p ^ q) <= {max_bits} AND start = {first}")
         .select("a", "b")
     )

@@ -136,6 +136,13 @@ def test_ring_of_segments_loses_no_pair(spark, max_bits):
     assert {(max(r), min(r)) for r in got} == want and len(got) == len(want)
 
 
+def test_fingerprints_are_not_broadcast_to_be_paired(spark, tmp_path):
+    """A stored table of prints is small, but the keys made of it are many."""
+    spark.range(1000).selectExpr("id AS node", "xxhash64(id) AS print").write.parquet(str(tmp_path / "prints"))
+    pairs = simhash.near_pairs(spark.read.parquet(str(tmp_path / "prints")))
+    assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     edges = [(i, i + 1) for i in range(50)] + [(100, 100 + i) for i in range(1, 60)]
     got = dict(connected_components(spark.createDataFrame(edges, "a long, b long")).collect())
