@@ -143,6 +143,18 @@ def test_fingerprints_are_not_broadcast_to_be_paired(spark, tmp_path):
     assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
 
 
+def test_pipeline_pairs_fingerprints_without_broadcast(spark, docs, monkeypatch):
+    plans = []
+
+    def seen(pairs):
+        plans.append(pairs._jdf.queryExecution().executedPlan().toString())
+        return connected_components(pairs)
+
+    monkeypatch.setattr(simhash, "connected_components", seen)
+    corpus_pipeline.without_near_copies(spark, docs, "")
+    assert len(plans) == 1 and "Broadcast" not in plans[0]
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     edges = [(i, i + 1) for i in range(50)] + [(100, 100 + i) for i in range(1, 60)]
     got = dict(connected_components(spark.createDataFrame(edges, "a long, b long")).collect())
