@@ -27,6 +27,15 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def shuffled(df: DataFrame) -> DataFrame:
+    """``df`` as one side of a join in which neither side is broadcast.
+
+    Tables with a short row per document compress so well that Spark takes them for small. A broadcast
+    would gather one of them in the driver, whose memory must not grow with the corpus.
+    """
+    return df.hint("merge")
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once per row.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from burnline.llm.common import stored
+from burnline.llm.common import shuffled, stored
 
 
 def _hang_on_least(edges: DataFrame, larger_only: bool) -> DataFrame:
@@ -13,7 +13,7 @@ def _hang_on_least(edges: DataFrame, larger_only: bool) -> DataFrame:
     least = stored(
         edges.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("least")), "least-neighbours"
     )
-    joined = edges.join(least, "a")
+    joined = edges.join(shuffled(least), "a")
     links = joined.where("b > a" if larger_only else "b != least").select(
         F.col("b").alias("a"), F.col("least").alias("b")
     )

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from burnline.llm.common import stored
+from burnline.llm.common import shuffled, stored
 
 WORD = r"[^\\x20\\x09-\\x0D]+"
 ROWS_PER_SLICE = 50_000
@@ -95,7 +95,7 @@ def mixed_queue(
     in_slice = W.partitionBy("source", "slice").orderBy("place", "doc_id", "size").rowsBetween(W.unboundedPreceding, 0)
     queue = stored(
         queued.withColumn("sent", F.sum("size").over(in_slice))
-        .join(plan, F.col("source").eqNullSafe(F.col("s")) & (F.col("slice") == F.col("k")))
+        .join(shuffled(plan), F.col("source").eqNullSafe(F.col("s")) & (F.col("slice") == F.col("k")))
         .select("doc_id", "source", "place", "size", "source_size", "target", (F.col("offset") + F.col("sent")).alias("sent")),
         "queue",
     )

@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from burnline.llm.common import stored
+from burnline.llm.common import shuffled, stored
 from burnline.llm.components import connected_components
 
 BITS = 64
@@ -100,7 +100,7 @@ def near_pairs(prints: DataFrame, max_bits: int = 3) -> DataFrame:
     # Spark takes either side for as small as ``prints``, not seeing that each print becomes many keys. Without
     # the hint it may broadcast one of them, which then has to fit into the driver whole.
     return (
-        left.join(right.hint("merge"), ["start", "key"])
+        left.join(shuffled(right), ["start", "key"])
         .where(f"p < q AND bit_count(p ^ q) <= {max_bits} AND start = {first}")
         .select("a", "b")
     )
@@ -129,10 +129,10 @@ def near_duplicates(
     distinct = stored(prints.groupBy("print").agg(F.min("doc_id").alias("node")), "distinct-simhash")
     linked = connected_components(near_pairs(distinct, max_bits))
     groups = stored(
-        distinct.join(linked, "node", "left").select("print", F.coalesce("component", "node").alias("component_id")),
+        distinct.join(shuffled(linked), "node", "left").select("print", F.coalesce("component", "node").alias("component_id")),
         "simhash-groups",
     )
-    return prints.join(groups, "print").select(
+    return prints.join(shuffled(groups), "print").select(
         "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id"
     )
 
@@ -144,5 +144,5 @@ def drop_near_copies(docs: DataFrame) -> DataFrame:
     """
     first = near_duplicates(docs).where("doc_id = component_id").select(F.col("doc_id").alias("_first"))
     rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("_id"))
-    kept = rows.join(first, F.col("_id") == F.col("_first"), "left_semi").dropDuplicates(["_id"])
+    kept = rows.join(shuffled(first), F.col("_id") == F.col("_first"), "left_semi").dropDuplicates(["_id"])
     return kept.select("row.*").unionByName(docs.where(F.col("doc_id").isNull()))

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from burnline.llm.common import in_training_part, sample_by_label, stored
+from burnline.llm.common import in_training_part, sample_by_label, shuffled, stored
 
 WORD = re.compile(r"\w+")
 BEGINNINGS = (10, 9, 8, 7, 6, 5, 4)  # letters
@@ -238,7 +238,7 @@ def train(docs: DataFrame, labels: DataFrame, per_label: int = 1000) -> ToxicSpa
     """
     known = labels.where(F.col("toxic").isNotNull()).select(F.col("doc_id").alias("_id"), F.col("toxic").cast("int").alias("_toxic"))
     hashes = docs.select(F.col("doc_id").alias("_id"), F.xxhash64("text").alias("_text"))
-    labelled = known.where(in_training_part(F.col("_id"))).join(hashes, "_id")
+    labelled = known.where(in_training_part(F.col("_id"))).join(shuffled(hashes), "_id")
     distinct = stored(labelled.groupBy("_toxic", "_text").agg(F.min("_id").alias("_id")), "labelled-texts")
     chosen = sample_by_label(distinct.select("_id", "_toxic"), "_toxic", "_id", per_label).distinct()
     # The sample's ids are few whatever the size of the tables; broadcasting them leaves the texts unshuffled.

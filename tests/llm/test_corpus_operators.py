@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from burnline.llm import (
+    components,
     exact_dedup,
     fingerprints,
     language_id,
@@ -27,7 +29,7 @@ from burnline.llm import (
     simhash,
     toxicity,
 )
-from burnline.llm.common import tokenizer_file
+from burnline.llm.common import stored, tokenizer_file
 from burnline.llm.components import connected_components
 
 SCHEMA = "doc_id long, text string, lang string, source string, entry_id long, row string"
@@ -155,6 +157,27 @@ def test_pipeline_pairs_fingerprints_without_broadcast(spark, docs, monkeypatch)
     assert len(plans) == 1 and "Broadcast" not in plans[0]
 
 
+def test_pipeline_broadcasts_no_table_of_all_documents(spark, scratch_dir, monkeypatch):
+    """Such tables are small files, but the driver would have to hold them whole."""
+    rows = spark.range(3000).selectExpr("id AS doc_id", "concat_ws(' ', transform(sequence(1, 30), i -> hex(hash(id, i)))) AS text")
+    rows.selectExpr("*", "'en' AS lang", "concat('s', doc_id % 3) AS source").write.parquet(f"{scratch_dir}/documents.parquet")
+    rows.selectExpr("doc_id", "1 AS quality", "0 AS toxic").write.parquet(f"{scratch_dir}/labels.parquet")
+    broadcast = []
+
+    def seen(df, label):
+        df.collect()
+        plan = spark._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+        broadcast.extend((label, float(n)) for n in re.findall(r"BroadcastQueryStage .*rowCount=([\dE.+]+)", plan))
+        return stored(df, label)
+
+    for module in (toxicity, exact_dedup, simhash, components, mixing):
+        monkeypatch.setattr(module, "stored", seen)
+    docs = spark.read.parquet(f"{scratch_dir}/documents.parquet")
+    for name, stage in corpus_pipeline.STAGES[:4]:
+        docs = seen(stage(spark, docs, str(scratch_dir)), name.replace(" ", "-"))
+    assert broadcast and [b for b in broadcast if b[1] >= 1000] == []
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     edges = [(i, i + 1) for i in range(50)] + [(100, 100 + i) for i in range(1, 60)]
     got = dict(connected_components(spark.createDataFrame(edges, "a long, b long")).collect())
