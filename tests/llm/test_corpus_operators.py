@@ -573,6 +573,39 @@ def test_every_token_is_predicted_from_both_sides():
     assert np.allclose(network.log_probs(own, around), plain, atol=1e-4)
 
 
+def test_few_forks_are_looked_up_token_by_token():
+    """Tokens of a large vocabulary share most of their paths. A step of training equals one made fork by fork."""
+    size, rate = 3000, 0.3
+    counts = 1_000_000 // np.arange(1, size + 1)
+    network = pseudo_likelihood.WindowNetwork.from_counts(counts)
+    assert (network.rare * counts).sum() < 0.35 * (network.depth * counts).sum()
+    rng = np.random.default_rng(5)
+    docs = [rng.choice(size, n, p=counts / counts.sum()).astype("<u2").tobytes() for n in (900, 1, 0, 600)]
+    own, around, _ = network.windows(docs)
+    network.out += rng.normal(0, 0.3, network.out.shape).astype(np.float32)
+    tables = {k: getattr(network, k).astype(float) for k in ("before", "after", "out")}
+    steps, times = {k: np.zeros_like(t) for k, t in tables.items()}, {k: np.zeros(len(t)) for k, t in tables.items()}
+    logs = []
+    for token, near in zip(own, around.T, strict=True):
+        sides = list(zip(("before", "before", "after", "after"), near, strict=True))
+        context, back, log = np.tanh(sum(tables[k][n] for k, n in sides)), np.zeros(pseudo_likelihood.UNITS), 0.0
+        for level in range(network.depth[token]):
+            fork, turn = network.forks[level][token], network.turns[level][token]
+            p = 1 / (1 + np.exp(-turn * (context @ tables["out"][fork] + network.bias[fork])))
+            log += np.log(p)
+            back += turn * (1 - p) * tables["out"][fork]
+            steps["out"][fork] += turn * (1 - p) * context
+            times["out"][fork] += 1
+        for k, n in sides:
+            steps[k][n] += back * (1 - context**2)
+            times[k][n] += 1
+        logs.append(log)
+    assert np.allclose(network.log_probs(own, around), logs, atol=1e-4)
+    network.learn(own, around, rate)
+    for k, table in tables.items():
+        assert np.allclose(getattr(network, k), table + rate * steps[k] / np.sqrt(np.maximum(times[k], 1))[:, None], atol=1e-4)
+
+
 def test_context_tells_more_than_counts_on_held_out_texts(spark, data_dir):
     encoded = pseudo_likelihood.encode(spark.read.parquet(str(data_dir / "sf0.01/documents.parquet")).repartition(3))
     held = [r.tokens for r in encoded.where("doc_id % 5 = 0").select("tokens").collect()]
