op6_simhash_near_dedup: pair fingerprints by fewer keys, shuffled once

Symptom: The shuffle of the near-duplicate search grew faster than the documents, as the input to the power 1.22.
Evidence: Each distinct fingerprint became 72 join rows, one for every bit that may differ. These compress well only while few partitions hold them: 13 bytes a row with 12 partitions, 23 with 400.
Fix: Keys leave out the quarter of a segment that may hold the differing bit. That makes 16 rows for each fingerprint, the same for both sides of the join, so Spark shuffles them once.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 490 -> 360 s, shuffle 0.57 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 22 -> 18 s, peak JVM execution memory of a task 239 -> 84 MB; at 6 GB of input CPU 2634 -> 1554 s, shuffle 5.72 -> 2.25 GB, spill 0.00 -> 0.00 GB, read 6.32 -> 6.32 GB, longest task 42 -> 37 s, peak JVM execution memory of a task 273 -> 235 MB; with hot keys, at 0.6 GB of input CPU 365 -> 233 s, shuffle 0.46 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 204 -> 118 MB.

@@ -3,8 +3,8 @@
 Two 64-bit fingerprints within ``d`` bits are cut into ``d + 1`` segments on a ring. Some segment
 then starts a chain whose first ``l`` segments differ in at most ``l * d / (d + 1)`` bits, for every
 ``l``: the first segment is equal, the first two differ in one bit at most, and so on. The join key
-holds the first two segments of a chain, so that only pairs within that budget ever meet. The rest of
-the chain and then the whole distance are checked on each pair that does.
+holds the first two segments of a chain, without the piece of the second that may hold the differing
+bit. The whole chain and the whole distance are checked on each pair that meets.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ from burnline.llm.components import connected_components
 BITS = 64
 HASH = partial(xxhash.xxh64_intdigest, seed=42)
 AT_ONCE = 1 << 16  # shingles whose bits are counted together
+PIECES = 4  # of a segment that may differ in one bit; more of them make longer keys, but more keys for each print
 
 
 def simhash(text: bytes, words_per_shingle: int = 3) -> int:
@@ -63,45 +64,52 @@ def _segments(parts: int) -> list[tuple[int, int]]:
     return [(a, b - a) for a, b in zip(edges, edges[1:], strict=False)]
 
 
+def _bits(at: int, width: int) -> int:
+    """Unsigned mask of ``width`` bits from bit ``at``."""
+    return ((1 << width) - 1) << at
+
+
+def _masks(ring: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """(start, signed mask) of the bits in which two prints agree if a chain starts at that segment.
+
+    The second segment may differ in one bit. Cut into pieces, it then differs in one piece at most, so
+    there is one mask for each piece left out.
+    """
+    masks = []
+    for i, first in enumerate(ring):
+        at, width = ring[(i + 1) % len(ring)]
+        pieces = min(PIECES, width)
+        edges = [at + width * k // pieces for k in range(pieces + 1)]
+        for a, b in zip(edges, edges[1:], strict=False):
+            mask = _bits(*first) | _bits(at, width) & ~_bits(a, b - a)
+            masks.append((i, mask - (1 << BITS) if mask >> (BITS - 1) else mask))
+    return masks
+
+
 def near_pairs(prints: DataFrame, max_bits: int = 3) -> DataFrame:
     """(a, b) nodes of all pairs in ``prints`` (node, print), distinct prints, within ``max_bits``."""
     parts = max_bits + 1
     ring = _segments(parts)
-
-    def segment(column: str, i: int) -> str:
-        at, width = ring[i % parts]
-        return f"(shiftrightunsigned({column}, {at}) & {(1 << width) - 1}L)"
-
-    def key(first: str, second: str, i: int) -> str:
-        return f"({first} << {ring[(i + 1) % parts][1]}) | {second}"
-
     if parts == 1:  # equal prints only, and prints are distinct
         return prints.select(F.col("node").alias("a"), F.col("node").alias("b")).where(F.lit(False))
-    exact = [f"struct({i} AS start, {key(segment('print', i), segment('print', i + 1), i)} AS key)" for i in range(parts)]
-    # With one bit of budget, the second segment of one side may have any single bit flipped.
-    flips = [
-        f"transform(array(0L, {', '.join(f'{1 << b}L' for b in range(ring[(i + 1) % parts][1]))}), "
-        f"m -> struct({i} AS start, {key(segment('print', i), '(' + segment('print', i + 1) + ' ^ m)', i)} AS key))"
-        for i in range(parts)
-    ]
-    left = prints.selectExpr("node AS a", "print AS p", f"inline(array({', '.join(exact)}))")
-    right = prints.selectExpr("node AS b", "print AS q", f"inline(flatten(array({', '.join(flips)})))")
+    masks = _masks(ring)
+    keys = prints.selectExpr("*", f"explode(array({', '.join(f'{m}L' for _, m in masks)})) AS mask")
+    # Both sides are the same rows under other names, so Spark shuffles them once.
+    left = keys.selectExpr("node AS a", "print AS p", "mask", "print & mask AS key")
+    right = keys.selectExpr("node AS b", "print AS q", "mask", "print & mask AS key")
 
     def chain(i: int) -> str:
         """All prefixes of the chain that starts at segment i keep within their budgets."""
-        sums = [
-            " + ".join(f"bit_count({segment('(p ^ q)', i + k)})" for k in range(length)) + f" <= {length - 1}"
-            for length in range(1, parts + 1)
-        ]
-        return "(" + " AND ".join(sums) + ")"
-
-    first = "CASE " + " ".join(f"WHEN {chain(i)} THEN {i}" for i in range(parts)) + " END"
-    # Each pair is met from both sides and maybe at several starts; one of these meetings counts.
+        differing = [f"bit_count(shiftrightunsigned(p ^ q, {at}) & {_bits(0, width)}L)" for at, width in ring[i:] + ring[:i]]
+        return " AND ".join(f"{' + '.join(differing[:length])} <= {length - 1}" for length in range(1, parts + 1))
+
+    first = "CASE " + " ".join(f"WHEN (p ^ q) & {m}L = 0 AND {chain(i)} THEN {m}L" for i, m in masks) + " END"
+    # Each pair is met from both sides and maybe under several masks; one of these meetings counts.
     # Spark takes either side for as small as ``prints``, not seeing that each print becomes many keys. Without
     # the hint it may broadcast one of them, which then has to fit into the driver whole.
     return (
-        left.join(shuffled(right), ["start", "key"])
-        .where(f"p < q AND bit_count(p ^ q) <= {max_bits} AND start = {first}")
+        left.join(shuffled(right), ["key", "mask"])
+        .where(f"p < q AND bit_count(p ^ q) <= {max_bits} AND mask = {first}")
         .select("a", "b")
     )
 
