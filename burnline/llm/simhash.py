op6_simhash_near_dedup: let near fingerprints meet once per chain start

Symptom: Since the last change, large groups of near fingerprints took longer to pair: 60 CPU seconds instead of 23 for 50,000 fingerprints, 10,000 of them near each other.
Evidence: Two fingerprints with two equal segments met under four keys each time, and the join condition had a branch for every key.
Fix: Equal segments have a key of their own. Keys that leave bits out join fingerprints with an even number of ones to those with an odd number, as one differing bit implies. The condition is short again.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 490 -> 360 s, shuffle 0.57 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 22 -> 18 s, peak JVM execution memory of a task 239 -> 84 MB; at 6 GB of input CPU 2634 -> 1554 s, shuffle 5.72 -> 2.25 GB, spill 0.00 -> 0.00 GB, read 6.32 -> 6.32 GB, longest task 42 -> 37 s, peak JVM execution memory of a task 273 -> 235 MB; with hot keys, at 0.6 GB of input CPU 365 -> 233 s, shuffle 0.46 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 204 -> 118 MB.

@@ -69,20 +69,21 @@ def _bits(at: int, width: int) -> int:
     return ((1 << width) - 1) << at
 
 
-def _masks(ring: list[tuple[int, int]]) -> list[tuple[int, int]]:
-    """(start, signed mask) of the bits in which two prints agree if a chain starts at that segment.
+def _masks(ring: list[tuple[int, int]]) -> list[tuple[int, int, int]]:
+    """(number, mask, both): signed masks of the bits in which two prints agree if a chain starts there.
 
-    The second segment may differ in one bit. Cut into pieces, it then differs in one piece at most, so
-    there is one mask for each piece left out.
+    ``both`` covers the chain's first two segments. The second may differ in one bit: cut into pieces, it
+    then differs in one piece only, so besides ``both`` there is one mask for each piece left out.
+    Those of segment i are numbered from ``i * (PIECES + 1)``, ``both`` first.
     """
     masks = []
     for i, first in enumerate(ring):
         at, width = ring[(i + 1) % len(ring)]
         pieces = min(PIECES, width)
         edges = [at + width * k // pieces for k in range(pieces + 1)]
-        for a, b in zip(edges, edges[1:], strict=False):
-            mask = _bits(*first) | _bits(at, width) & ~_bits(a, b - a)
-            masks.append((i, mask - (1 << BITS) if mask >> (BITS - 1) else mask))
+        both = _bits(*first) | _bits(at, width)
+        for k, mask in enumerate([both] + [both & ~_bits(a, b - a) for a, b in zip(edges, edges[1:], strict=False)]):
+            masks.append((i * (PIECES + 1) + k, *(m - (1 << BITS) if m >> (BITS - 1) else m for m in (mask, both))))
     return masks
 
 
@@ -93,23 +94,26 @@ def near_pairs(prints: DataFrame, max_bits: int = 3) -> DataFrame:
     if parts == 1:  # equal prints only, and prints are distinct
         return prints.select(F.col("node").alias("a"), F.col("node").alias("b")).where(F.lit(False))
     masks = _masks(ring)
-    keys = prints.selectExpr("*", f"explode(array({', '.join(f'{m}L' for _, m in masks)})) AS mask")
-    # Both sides are the same rows under other names, so Spark shuffles them once.
-    left = keys.selectExpr("node AS a", "print AS p", "mask", "print & mask AS key")
-    right = keys.selectExpr("node AS b", "print AS q", "mask", "print & mask AS key")
+    keys = prints.selectExpr("*", f"inline(array({', '.join(f'struct({n} AS number, {m}L AS mask, {both}L AS both)' for n, m, both in masks)}))")
+    # Prints that differ in one bit of two segments have an even number of ones there on one side, an odd one on
+    # the other. So a pair meets under one mask at most for each start, however many prints are alike.
+    ones = "bit_count(print & both) % 2"
+    left = keys.where(f"mask = both OR {ones} = 0").selectExpr("node AS a", "print AS p", "number", "print & mask AS key")
+    right = keys.where(f"mask = both OR {ones} = 1").selectExpr("node AS b", "print AS q", "number", "print & mask AS key")
 
     def chain(i: int) -> str:
         """All prefixes of the chain that starts at segment i keep within their budgets."""
         differing = [f"bit_count(shiftrightunsigned(p ^ q, {at}) & {_bits(0, width)}L)" for at, width in ring[i:] + ring[:i]]
         return " AND ".join(f"{' + '.join(differing[:length])} <= {length - 1}" for length in range(1, parts + 1))
 
-    first = "CASE " + " ".join(f"WHEN (p ^ q) & {m}L = 0 AND {chain(i)} THEN {m}L" for i, m in masks) + " END"
-    # Each pair is met from both sides and maybe under several masks; one of these meetings counts.
+    # Pairs may meet at several starts, and from both sides where two segments are equal; one meeting counts.
+    first = "CASE " + " ".join(f"WHEN {chain(i)} THEN {i}" for i in range(parts)) + " END"
+    once = f"(p < q OR number % {PIECES + 1} > 0) AND number div {PIECES + 1} = {first}"
     # Spark takes either side for as small as ``prints``, not seeing that each print becomes many keys. Without
     # the hint it may broadcast one of them, which then has to fit into the driver whole.
     return (
-        left.join(shuffled(right), ["key", "mask"])
-        .where(f"p < q AND bit_count(p ^ q) <= {max_bits} AND mask = {first}")
+        left.join(shuffled(right), ["key", "number"])
+        .where(f"bit_count(p ^ q) <= {max_bits} AND {once}")
         .select("a", "b")
     )
 
